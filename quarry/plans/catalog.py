@@ -239,3 +239,292 @@ def search_bulk_export(
     path = output_dir or f"{new_run_dir(spark, 'search_bulk_export')}/bulk"
     write_bulk(docs, path)
     return docs
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests as an independent check.
+
+_TOKENS_SQL = "('NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>')"
+_WS = r"[\s\x{0B}\x{85}\p{Z}]"
+
+
+def _blank_sql(c: str) -> str:
+    return f"CASE WHEN {c} IS NULL OR {c} IN {_TOKENS_SQL} THEN '' ELSE {c} END AS {c}"
+
+
+def _strip_sql(c: str) -> str:
+    return f"regexp_replace({c}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _staged_sql(source: str) -> str:
+    return f"""
+    SELECT c.row_id, c.platform, p.source_rank, c.platform || '_' || c.show_id AS show_id,
+           {_blank_sql('type')}, {_blank_sql('title')}, {_blank_sql('director')},
+           {_blank_sql('"cast"')}, {_blank_sql('country')},
+           coalesce(TRY_CAST(trunc(TRY_CAST({_strip_sql('release_year')} AS DOUBLE)) AS INTEGER), 0)
+               AS release_year,
+           {_blank_sql('duration')}, {_blank_sql('listed_in')},
+           c.platform = 'netflix' AS in_netflix, c.platform = 'disney' AS in_disney,
+           c.platform = 'hulu' AS in_hulu, c.platform = 'prime' AS in_prime
+    FROM {source} c JOIN platforms p USING (platform)
+    """
+
+
+def _first_filled_sql(c: str) -> str:
+    return f"coalesce(first({c} ORDER BY source_rank, row_id) FILTER (WHERE {c} <> ''), '') AS {c}"
+
+
+_MERGED_SQL = f"""
+keyed AS (SELECT *, lower({_strip_sql('title')}) AS merge_key FROM staged),
+merged AS (
+    SELECT first(show_id ORDER BY source_rank, row_id) AS show_id,
+           first(type ORDER BY source_rank, row_id) AS type,
+           first(title ORDER BY source_rank, row_id) AS title,
+           {_first_filled_sql('director')}, {_first_filled_sql('"cast"')},
+           {_first_filled_sql('country')},
+           CASE WHEN first(release_year ORDER BY source_rank, row_id) <> 0
+                THEN first(release_year ORDER BY source_rank, row_id)
+                ELSE coalesce(first(release_year ORDER BY source_rank, row_id)
+                              FILTER (WHERE release_year > 0), 0) END AS release_year,
+           {_first_filled_sql('duration')}, {_first_filled_sql('listed_in')},
+           bool_or(in_netflix) AS in_netflix, bool_or(in_disney) AS in_disney,
+           bool_or(in_hulu) AS in_hulu, bool_or(in_prime) AS in_prime,
+           first(source_rank ORDER BY source_rank, row_id) AS first_source_rank,
+           first(row_id ORDER BY source_rank, row_id) AS first_row_id,
+           in_netflix::INT + in_disney::INT + in_hulu::INT + in_prime::INT AS platform_count
+    FROM keyed GROUP BY merge_key
+)
+"""
+
+# The aggregate above cannot name the flag sum before the flags exist; fix it up in a view.
+_MERGED_SQL = _MERGED_SQL.replace(
+    """,
+           in_netflix::INT + in_disney::INT + in_hulu::INT + in_prime::INT AS platform_count
+    FROM keyed GROUP BY merge_key
+)""",
+    """
+    FROM keyed GROUP BY merge_key
+),
+unified AS (
+    SELECT *, (in_netflix::INT + in_disney::INT + in_hulu::INT + in_prime::INT) AS platform_count,
+           concat_ws(', ', CASE WHEN in_netflix THEN 'Netflix' END,
+                     CASE WHEN in_disney THEN 'Disney+' END, CASE WHEN in_hulu THEN 'Hulu' END,
+                     CASE WHEN in_prime THEN 'Prime Video' END) AS platforms
+    FROM merged
+)""",
+)
+
+_CURRENT_SQL = f"""
+WITH latest AS (SELECT platform, max(snapshot_date) AS sd FROM catalog_titles GROUP BY 1),
+cur AS (
+    SELECT t.* FROM catalog_titles t
+    JOIN latest l ON t.platform = l.platform AND t.snapshot_date = l.sd
+),
+staged AS ({_staged_sql('cur')}),
+{_MERGED_SQL}
+"""
+
+_CATALOG = (
+    "show_id, type, title, director, \"cast\", country, release_year, duration, listed_in, "
+    "in_netflix, in_disney, in_hulu, in_prime"
+)
+
+CATALOG_STAGING_SQL = f"{_CURRENT_SQL} SELECT * FROM staged"
+
+CATALOG_SOURCE_LOAD_SQL = (
+    f"{_CURRENT_SQL} SELECT * EXCLUDE (platform, source_rank) FROM staged WHERE platform = 'netflix'"
+)
+
+CATALOG_CONSOLIDATION_JOB_SQL = f"{_CURRENT_SQL} SELECT {_CATALOG} FROM unified"
+
+CATALOG_DELIVERY_REPLAY_SQL = f"""
+WITH bad AS (
+    SELECT DISTINCT platform, snapshot_date FROM catalog_titles
+    GROUP BY platform, snapshot_date, show_id HAVING count(*) > 1
+), accepted AS (
+    SELECT platform, max(snapshot_date) AS sd FROM catalog_titles t
+    WHERE NOT EXISTS (SELECT 1 FROM bad b
+                      WHERE b.platform = t.platform AND b.snapshot_date = t.snapshot_date)
+    GROUP BY platform
+), cur AS (
+    SELECT t.* FROM catalog_titles t
+    JOIN accepted a ON t.platform = a.platform AND t.snapshot_date = a.sd
+),
+staged AS ({_staged_sql('cur')}),
+{_MERGED_SQL}
+SELECT {_CATALOG} FROM unified
+"""
+
+CATALOG_CONSTRAINT_VIOLATIONS_SQL = """
+SELECT platform, snapshot_date, show_id, count(*)::BIGINT AS occurrences
+FROM catalog_titles GROUP BY 1, 2, 3 HAVING count(*) > 1
+"""
+
+TITLE_MERGE_KEYS_SQL = f"{_CURRENT_SQL} SELECT row_id, platform, show_id, merge_key FROM keyed"
+
+
+def _split_sql(c: str) -> str:
+    pieces = f"list_transform(string_split({c}, ','), lambda x: {_strip_sql('x')})"
+    return f"list_filter({pieces}, lambda x: x <> '')"
+
+
+TITLE_LISTS_SQL = f"""{_CURRENT_SQL}
+SELECT show_id, {_split_sql('listed_in')} AS genres, {_split_sql('"cast"')} AS cast_members,
+       platform_count::INT AS platform_count, platforms
+FROM unified
+"""
+
+MULTI_PLATFORM_TITLES_SQL = f"""{_CURRENT_SQL}
+SELECT row_number() OVER (ORDER BY platform_count DESC, release_year DESC, show_id)::INT
+           AS position,
+       {_CATALOG}, platform_count::INT AS platform_count
+FROM unified WHERE platform_count >= 2
+"""
+
+EXCLUSIVE_TITLES_SQL = f"""{_CURRENT_SQL}
+SELECT {_CATALOG} FROM unified WHERE in_netflix AND platform_count = 1
+"""
+
+TITLES_BY_PLATFORM_SQL = f"""{_CURRENT_SQL}
+SELECT row_number() OVER (ORDER BY release_year DESC, show_id)::INT AS position, {_CATALOG}
+FROM unified WHERE in_netflix
+"""
+
+RECENT_MOVIES_SQL = f"""{_CURRENT_SQL}
+SELECT row_number() OVER (ORDER BY release_year DESC, title, show_id)::INT AS position, {_CATALOG}
+FROM unified WHERE type = 'Movie' AND release_year > 2015
+"""
+
+TITLES_BY_GENRE_SQL = f"""{_CURRENT_SQL}
+SELECT row_number() OVER (ORDER BY release_year DESC, show_id)::INT AS position, {_CATALOG}
+FROM unified WHERE listed_in LIKE '%Action%'
+"""
+
+MERGE_STATS_SQL = f"""{_CURRENT_SQL}
+SELECT count(*)::BIGINT AS total_titles,
+       count(*) FILTER (WHERE platform_count > 1)::BIGINT AS multi_platform_titles
+FROM unified
+"""
+
+TYPE_COUNTS_SQL = f"""{_CURRENT_SQL}
+SELECT count(*)::BIGINT AS total_titles, count(*) FILTER (WHERE type = 'Movie')::BIGINT AS movies,
+       count(*) FILTER (WHERE type = 'TV Show')::BIGINT AS tv_shows
+FROM unified
+"""
+
+PLATFORM_STATS_SQL = f"""{_CURRENT_SQL}
+SELECT count(*) FILTER (WHERE in_netflix)::BIGINT AS netflix_titles,
+       count(*) FILTER (WHERE in_disney)::BIGINT AS disney_titles,
+       count(*) FILTER (WHERE in_hulu)::BIGINT AS hulu_titles,
+       count(*) FILTER (WHERE in_prime)::BIGINT AS prime_titles,
+       count(*)::BIGINT AS total_titles
+FROM unified
+"""
+
+
+def _per_platform_sql(cond: str, name: str) -> str:
+    parts = [
+        f"SELECT '{p}' AS platform, count(*) FILTER (WHERE {cond.format(p=p)})::BIGINT AS {name}"
+        f" FROM unified"
+        for p in ("netflix", "disney", "hulu", "prime")
+    ]
+    return f"{_CURRENT_SQL} " + " UNION ALL ".join(parts)
+
+
+EXCLUSIVE_COUNTS_SQL = _per_platform_sql("in_{p} AND platform_count = 1", "exclusive_titles")
+
+RECENT_MOVIE_COUNTS_SQL = _per_platform_sql(
+    "in_{p} AND type = 'Movie' AND release_year >= 2020", "recent_movies"
+)
+
+GENRE_MOVIE_COUNTS_SQL = _per_platform_sql(
+    "in_{p} AND type = 'Movie' AND listed_in LIKE '%Action%'", "genre_movies"
+)
+
+OVERLAP_DISTRIBUTION_SQL = f"""{_CURRENT_SQL}
+SELECT 'Single platform' AS category, count(*) FILTER (WHERE platform_count = 1)::BIGINT
+           AS title_count FROM unified
+UNION ALL
+SELECT 'Multiple platforms', count(*) FILTER (WHERE platform_count >= 2)::BIGINT FROM unified
+"""
+
+
+def _report_rows_sql() -> str:
+    rows = [
+        ("total_titles", "true"),
+        ("unique_titles", "true"),
+        ("multi_platform_titles", "platform_count > 1"),
+        ("movies", "type = 'Movie'"),
+        ("tv_shows", "type = 'TV Show'"),
+    ]
+    for p in ("netflix", "disney", "hulu", "prime"):
+        rows.append((f"{p}_titles", f"in_{p}"))
+    for p in ("netflix", "disney", "hulu", "prime"):
+        rows.append((f"{p}_exclusive", f"in_{p} AND platform_count = 1"))
+    rows += [("single_platform", "platform_count = 1"), ("multiple_platforms", "platform_count >= 2")]
+    for p in ("netflix", "disney", "hulu", "prime"):
+        rows.append((f"{p}_recent_movies", f"in_{p} AND type = 'Movie' AND release_year >= 2020"))
+    for p in ("netflix", "disney", "hulu", "prime"):
+        rows.append((f"{p}_action_movies", f"in_{p} AND type = 'Movie' AND listed_in LIKE '%Action%'"))
+    return " UNION ALL ".join(
+        f"SELECT '{m}' AS metric, count(*) FILTER (WHERE {c})::BIGINT AS value FROM unified"
+        for m, c in rows
+    )
+
+
+CATALOG_VALIDATION_REPORT_SQL = f"{_CURRENT_SQL} {_report_rows_sql()}"
+
+TOP_GENRES_SQL = f"""{_CURRENT_SQL},
+g AS (SELECT unnest(list_distinct({_split_sql('listed_in')})) AS genre FROM unified),
+c AS (SELECT genre, count(*)::BIGINT AS title_count FROM g GROUP BY genre)
+SELECT row_number() OVER (ORDER BY title_count DESC, genre)::INT AS position, genre, title_count
+FROM c ORDER BY title_count DESC, genre LIMIT 10
+"""
+
+_SHORT = "show_id, title, release_year, platform_count::INT AS platform_count, platforms"
+
+TOP_RECENT_MULTI_PLATFORM_SQL = f"""{_CURRENT_SQL}
+SELECT row_number() OVER (ORDER BY release_year DESC, show_id)::INT AS position, {_SHORT}
+FROM unified WHERE platform_count >= 2 ORDER BY release_year DESC, show_id LIMIT 10
+"""
+
+TOP_BY_PLATFORM_COUNT_SQL = f"""{_CURRENT_SQL}
+SELECT row_number() OVER (ORDER BY platform_count DESC, title, show_id)::INT AS position, {_SHORT}
+FROM unified WHERE platform_count >= 2 ORDER BY platform_count DESC, title, show_id LIMIT 10
+"""
+
+TOP_DIRECTORS_SQL = f"""{_CURRENT_SQL},
+c AS (SELECT director, count(*)::BIGINT AS title_count FROM unified WHERE director <> ''
+      GROUP BY director HAVING count(*) >= 3)
+SELECT row_number() OVER (ORDER BY title_count DESC, director)::INT AS position, director,
+       title_count
+FROM c ORDER BY title_count DESC, director LIMIT 10
+"""
+
+RICH_EXCLUSIVE_MOVIES_SQL = f"""{_CURRENT_SQL}
+SELECT row_number() OVER (ORDER BY release_year DESC, show_id)::INT AS position, show_id, title,
+       release_year, director, {_split_sql('"cast"')}[1:3] AS top_cast
+FROM unified
+WHERE in_netflix AND platform_count = 1 AND type = 'Movie' AND director <> '' AND "cast" <> ''
+      AND length("cast") > 50
+ORDER BY release_year DESC, show_id LIMIT 5
+"""
+
+SAMPLE_MULTI_PLATFORM_SQL = f"""{_CURRENT_SQL}
+SELECT row_number() OVER (ORDER BY first_source_rank, first_row_id)::INT AS position, {_SHORT}
+FROM unified WHERE platform_count >= 2 ORDER BY first_source_rank, first_row_id LIMIT 5
+"""
+
+_ALL_TOKENS_SQL = "('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', 'None', '<NA>')"
+
+
+def _null_token_sql(c: str) -> str:
+    return f"CASE WHEN {c} IN {_ALL_TOKENS_SQL} THEN NULL ELSE {c} END AS {c}"
+
+
+CATALOG_CSV_ROUNDTRIP_SQL = "SELECT row_id, snapshot_date, " + ", ".join(
+    _null_token_sql(c)
+    for c in (
+        "platform", "show_id", "type", "title", "director", '"cast"', "country", "date_added",
+        "release_year", "rating", "duration", "listed_in", "description",
+    )
+) + " FROM catalog_titles"

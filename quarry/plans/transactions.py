@@ -334,3 +334,327 @@ def transaction_etl_job(
     report.write.mode("overwrite").parquet(f"{out}/quality_report")
     summary.require_all_pass(checks)
     return spark.read.parquet(f"{out}/quality_report")
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests as an independent check. Each
+# states its result directly with single-node window functions, without the bucketing, sketches
+# or integer cent arithmetic of the Spark jobs.
+
+CLEANED_TRANSACTIONS_SQL = """
+filled AS (
+    SELECT * REPLACE (
+        coalesce(
+            last_value(merchant IGNORE NULLS) OVER (
+                ORDER BY row_id ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+            'Unknown') AS merchant)
+    FROM customer_transactions
+),
+cleaned AS (
+    SELECT * EXCLUDE (rn) FROM (
+        SELECT *, row_number() OVER (
+            PARTITION BY customer_id, transaction_date, transaction_amount ORDER BY row_id) AS rn
+        FROM filled)
+    WHERE rn = 1
+)
+"""
+
+def _half_even_cents(cents: str, n: str) -> str:
+    """SQL for ``cents / n`` rounded half to even, in whole units of 0.01, with integer math."""
+    r = f"((({cents}) % ({n}) + ({n})) % ({n}))"
+    q = f"((({cents}) - {r}) // ({n}))"
+    bump = f"CASE WHEN 2 * {r} > ({n}) OR (2 * {r} = ({n}) AND {q} % 2 <> 0) THEN 1 ELSE 0 END"
+    return f"(CASE WHEN ({n}) > 0 THEN ({q} + {bump}) / 100 END)"
+
+
+_CENTS_SQL = "CAST(sum(CAST(transaction_amount AS DECIMAL(18, 2))) * 100 AS BIGINT)"
+
+_MEASURES_SQL = f"""
+    coalesce(sum(CAST(transaction_amount AS DECIMAL(18, 2))), 0)::DOUBLE AS amount_sum,
+    {_half_even_cents(_CENTS_SQL, "count(transaction_amount)")} AS amount_mean,
+    count(transaction_amount)::BIGINT AS amount_count
+"""
+
+RAW_VALIDATION_SQL = """
+SELECT count(*)::BIGINT AS total_rows, 7 AS total_columns, 'PASS' AS status
+FROM customer_transactions
+"""
+
+COMPLETENESS_REPORT_SQL = """
+WITH counts AS (
+    SELECT count(*) AS total,
+           count(transaction_id) AS transaction_id, count(customer_id) AS customer_id,
+           count(transaction_date) AS transaction_date,
+           count(transaction_amount) AS transaction_amount,
+           count(transaction_type) AS transaction_type, count(merchant) AS merchant,
+           count(created_at) AS created_at
+    FROM customer_transactions
+)
+SELECT column_name, non_null::BIGINT AS non_null, total::BIGINT AS total_rows,
+       non_null / total AS completeness, non_null / total >= 0.95 AS passed
+FROM counts UNPIVOT (non_null FOR column_name IN (
+    transaction_id, customer_id, transaction_date, transaction_amount, transaction_type,
+    merchant, created_at))
+"""
+
+DUPLICATE_REPORT_SQL = """
+WITH d AS (
+    SELECT (SELECT count(*) FROM customer_transactions) AS total_rows,
+           (SELECT count(*) FROM (SELECT DISTINCT transaction_id, customer_id, transaction_date,
+                transaction_amount, transaction_type, merchant, created_at
+                FROM customer_transactions)) AS distinct_rows
+)
+SELECT total_rows::BIGINT AS total_rows, (total_rows - distinct_rows)::BIGINT AS duplicate_rows,
+       (total_rows - distinct_rows) / total_rows AS duplicate_rate,
+       (total_rows - distinct_rows) / total_rows > 0.05 AS exceeds
+FROM d
+"""
+
+OUTLIERS_IQR_SQL = """
+WITH q AS (
+    SELECT quantile_cont(transaction_amount, 0.25) AS q1,
+           quantile_cont(transaction_amount, 0.75) AS q3
+    FROM customer_transactions
+), f AS (SELECT q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM q)
+SELECT row_id, transaction_amount, lo AS lower_fence, hi AS upper_fence
+FROM customer_transactions, f
+WHERE transaction_amount < lo OR transaction_amount > hi
+"""
+
+OUTLIERS_ZSCORE_SQL = """
+WITH s AS (
+    SELECT avg(transaction_amount) AS m, stddev_samp(transaction_amount) AS sd
+    FROM customer_transactions
+)
+SELECT row_id, transaction_amount, abs(transaction_amount - m) / sd AS z_score
+FROM customer_transactions, s
+WHERE sd > 0 AND abs(transaction_amount - m) / sd > 3
+"""
+
+FILL_FORWARD_SQL = f"WITH {CLEANED_TRANSACTIONS_SQL} SELECT * FROM filled"
+
+FILL_MEAN_SQL = """
+SELECT * REPLACE (coalesce(transaction_amount,
+    (SELECT avg(transaction_amount) FROM customer_transactions)) AS transaction_amount)
+FROM customer_transactions
+"""
+
+DEDUP_KEEP_FIRST_SQL = """
+SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (
+        PARTITION BY customer_id, transaction_date, transaction_amount ORDER BY row_id) AS rn
+    FROM customer_transactions)
+WHERE rn = 1
+"""
+
+TRANSACTION_CLEANING_JOB_SQL = f"WITH {CLEANED_TRANSACTIONS_SQL} SELECT * FROM cleaned"
+
+CUSTOMER_METRICS_SQL = f"""
+WITH {CLEANED_TRANSACTIONS_SQL},
+types AS (
+    SELECT customer_id, transaction_type, row_number() OVER (
+        PARTITION BY customer_id ORDER BY count(*) DESC, transaction_type) AS rn
+    FROM cleaned WHERE customer_id IS NOT NULL AND transaction_type IS NOT NULL
+    GROUP BY customer_id, transaction_type
+), m AS (
+    SELECT customer_id,
+           coalesce(sum(CAST(transaction_amount AS DECIMAL(18, 2))), 0)::DOUBLE AS s,
+           CAST(sum(CAST(transaction_amount AS DECIMAL(18, 2))) * 100 AS BIGINT) AS cents,
+           count(transaction_amount) AS n,
+           stddev_samp(transaction_amount) AS sd,
+           min(transaction_date) AS dmin, max(transaction_date) AS dmax
+    FROM cleaned WHERE customer_id IS NOT NULL GROUP BY customer_id
+)
+SELECT m.customer_id, s AS transaction_amount_sum,
+       {_half_even_cents("cents", "n")} AS transaction_amount_mean,
+       n::BIGINT AS transaction_amount_count, round_even(sd, 2) AS transaction_amount_std,
+       dmin AS transaction_date_min, dmax AS transaction_date_max,
+       coalesce(t.transaction_type, 'purchase') AS transaction_type_mode,
+       (dmax - dmin)::INT AS days_active,
+       {_half_even_cents("n * 100", "greatest(dmax - dmin, 1)")} AS avg_transaction_per_day
+FROM m LEFT JOIN types t ON t.customer_id = m.customer_id AND t.rn = 1
+"""
+
+TIME_FEATURES_SQL = f"""
+WITH {CLEANED_TRANSACTIONS_SQL}
+SELECT row_id, transaction_date, year(transaction_date)::INT AS year,
+       month(transaction_date)::INT AS month, (isodow(transaction_date) - 1)::INT AS day_of_week,
+       day(transaction_date)::INT AS day_of_month, weekofyear(transaction_date)::INT AS week_of_year,
+       coalesce(isodow(transaction_date) >= 6, false) AS is_weekend,
+       quarter(transaction_date)::INT AS quarter
+FROM cleaned
+"""
+
+MONTHLY_SUMMARY_SQL = f"""
+WITH {CLEANED_TRANSACTIONS_SQL}
+SELECT year(transaction_date)::INT AS year, month(transaction_date)::INT AS month, {_MEASURES_SQL},
+       count(DISTINCT customer_id)::BIGINT AS customer_count
+FROM cleaned WHERE transaction_date IS NOT NULL GROUP BY 1, 2
+"""
+
+DAILY_SUMMARY_SQL = f"""
+WITH {CLEANED_TRANSACTIONS_SQL}
+SELECT transaction_date, {_MEASURES_SQL}, count(DISTINCT customer_id)::BIGINT AS customer_count
+FROM cleaned WHERE transaction_date IS NOT NULL GROUP BY 1
+"""
+
+WEEKDAY_PATTERNS_SQL = f"""
+WITH {CLEANED_TRANSACTIONS_SQL}
+SELECT (isodow(transaction_date) - 1)::INT AS day_of_week, {_MEASURES_SQL}
+FROM cleaned WHERE transaction_date IS NOT NULL GROUP BY 1
+"""
+
+WEEKEND_ANALYSIS_SQL = f"""
+WITH {CLEANED_TRANSACTIONS_SQL}
+SELECT coalesce(isodow(transaction_date) >= 6, false) AS is_weekend, {_MEASURES_SQL}
+FROM cleaned GROUP BY 1
+"""
+
+MONTHLY_TRENDS_SQL = f"""
+WITH {CLEANED_TRANSACTIONS_SQL}
+SELECT strftime(transaction_date, '%Y-%m') AS month, {_MEASURES_SQL}
+FROM cleaned WHERE transaction_date IS NOT NULL GROUP BY 1
+"""
+
+TYPE_ANALYSIS_SQL = f"""
+WITH {CLEANED_TRANSACTIONS_SQL}
+SELECT transaction_type, {_MEASURES_SQL}
+FROM cleaned WHERE transaction_type IS NOT NULL GROUP BY 1
+"""
+
+TRANSACTION_INSIGHTS_SQL = f"""
+WITH {CLEANED_TRANSACTIONS_SQL},
+groups AS (
+    SELECT 'day_of_week_patterns' AS analysis, (isodow(transaction_date) - 1)::VARCHAR AS group_key,
+           transaction_amount FROM cleaned WHERE transaction_date IS NOT NULL
+    UNION ALL
+    SELECT 'weekend_analysis', CASE WHEN isodow(transaction_date) >= 6 THEN 'true' ELSE 'false' END,
+           transaction_amount FROM cleaned
+    UNION ALL
+    SELECT 'monthly_trends', strftime(transaction_date, '%Y-%m'), transaction_amount
+    FROM cleaned WHERE transaction_date IS NOT NULL
+    UNION ALL
+    SELECT 'transaction_type_analysis', transaction_type, transaction_amount
+    FROM cleaned WHERE transaction_type IS NOT NULL
+), m AS (
+    SELECT analysis, group_key, {_MEASURES_SQL} FROM groups GROUP BY 1, 2
+)
+SELECT analysis, group_key, 'sum' AS statistic, amount_sum AS value FROM m
+UNION ALL SELECT analysis, group_key, 'mean', amount_mean FROM m
+UNION ALL SELECT analysis, group_key, 'count', amount_count::DOUBLE FROM m
+"""
+
+_COHORTS_SQL = f"""
+{CLEANED_TRANSACTIONS_SQL},
+dated AS (
+    SELECT * FROM cleaned WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL
+), firsts AS (
+    SELECT customer_id, date_trunc('month', min(transaction_date))::DATE AS cohort_month
+    FROM dated GROUP BY 1
+), assigned AS (
+    SELECT d.row_id, d.customer_id, d.transaction_date, f.cohort_month,
+           ((year(d.transaction_date) * 12 + month(d.transaction_date))
+            - (year(f.cohort_month) * 12 + month(f.cohort_month)))::INT AS period_number
+    FROM dated d JOIN firsts f USING (customer_id)
+), cells AS (
+    SELECT cohort_month, period_number, count(DISTINCT customer_id)::BIGINT AS active_customers
+    FROM assigned GROUP BY 1, 2
+), sizes AS (
+    SELECT cohort_month, count(*)::BIGINT AS cohort_size FROM firsts GROUP BY 1
+), retention AS (
+    SELECT c.*, s.cohort_size, c.active_customers / s.cohort_size AS retention_rate
+    FROM cells c JOIN sizes s USING (cohort_month)
+)
+"""
+
+ASSIGN_COHORTS_SQL = f"WITH {_COHORTS_SQL} SELECT * FROM assigned"
+
+COHORT_TABLE_SQL = f"WITH {_COHORTS_SQL} SELECT * FROM cells"
+
+COHORT_RETENTION_SQL = f"WITH {_COHORTS_SQL} SELECT * FROM retention"
+
+COHORT_SUMMARY_SQL = f"""
+WITH {_COHORTS_SQL}
+SELECT count(DISTINCT cohort_month)::BIGINT AS total_cohorts,
+       avg(CASE WHEN period_number = 1 THEN retention_rate END) AS avg_retention_month_1
+FROM retention
+"""
+
+_ROLLING_SQL = f"""
+{CLEANED_TRANSACTIONS_SQL},
+daily AS (
+    SELECT transaction_date, {_MEASURES_SQL}, count(DISTINCT customer_id)::BIGINT AS customer_count
+    FROM cleaned WHERE transaction_date IS NOT NULL GROUP BY 1
+), rolling AS (
+    SELECT *,
+        {{rolling}}
+    FROM daily
+    WINDOW w7 AS (ORDER BY transaction_date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW),
+           w30 AS (ORDER BY transaction_date ROWS BETWEEN 29 PRECEDING AND CURRENT ROW),
+           w90 AS (ORDER BY transaction_date ROWS BETWEEN 89 PRECEDING AND CURRENT ROW)
+)
+"""
+
+
+def _rolling_columns_sql() -> str:
+    cols = []
+    for n in (7, 30, 90):
+        cols += [
+            _half_even_cents(
+                f"sum(CAST(round(amount_sum * 100) AS BIGINT)) OVER w{n}",
+                f"count(amount_sum) OVER w{n}",
+            )
+            + f" AS rolling_sum_{n}d",
+            _half_even_cents(
+                f"sum(CAST(round(amount_mean * 100) AS BIGINT)) OVER w{n}",
+                f"count(amount_mean) OVER w{n}",
+            )
+            + f" AS rolling_avg_amount_{n}d",
+            _half_even_cents(
+                f"sum(customer_count * 100) OVER w{n}", f"count(customer_count) OVER w{n}"
+            )
+            + f" AS rolling_customer_count_{n}d",
+        ]
+    return ",\n        ".join(cols)
+
+
+_ROLLING_NAMES = [
+    f"rolling_{m}_{n}d" for n in (7, 30, 90) for m in ("sum", "avg_amount", "customer_count")
+]
+
+ROLLING_METRICS_SQL = (
+    "WITH " + _ROLLING_SQL.replace("{rolling}", _rolling_columns_sql()) + " SELECT * FROM rolling"
+)
+
+GROWTH_RATES_SQL = (
+    "WITH "
+    + _ROLLING_SQL.replace("{rolling}", _rolling_columns_sql())
+    + ", growth AS (SELECT transaction_date, "
+    + ", ".join(
+        f"CASE WHEN lag({c}) OVER w = 0 THEN NULL ELSE ({c} / lag({c}) OVER w - 1) * 100 END"
+        f" AS {c}_growth"
+        for c in _ROLLING_NAMES
+    )
+    + " FROM rolling WINDOW w AS (ORDER BY transaction_date)) SELECT * FROM growth"
+)
+
+TREND_SUMMARY_SQL = (
+    GROWTH_RATES_SQL.replace(" SELECT * FROM growth", "")
+    + """, long AS (
+    SELECT transaction_date, replace(metric, '_growth', '') AS metric, growth
+    FROM growth UNPIVOT INCLUDE NULLS (growth FOR metric IN ("""
+    + ", ".join(f"{c}_growth" for c in _ROLLING_NAMES)
+    + """))
+), ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY metric ORDER BY transaction_date DESC) AS rn
+    FROM long
+), s AS (
+    SELECT metric, avg(CASE WHEN rn <= 30 THEN growth END) AS recent,
+           stddev_samp(growth) AS vol
+    FROM ranked GROUP BY metric
+)
+SELECT metric, round_even(recent, 2) AS recent_growth_rate,
+       CASE WHEN recent > 0 THEN 'increasing' ELSE 'decreasing' END AS trend_direction,
+       round_even(vol, 2) AS volatility
+FROM s
+"""
+)
