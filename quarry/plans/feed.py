@@ -27,3 +27,7 @@ def feed_append(spark: SparkSession, data_dir: str, feed_dir: str | None = None)
     updates = read_table(spark, data_dir, FEED_UPDATES)
     append_feed(updates.select(*FEED_COLUMNS), path)
     return read_feed(spark, path)
+
+
+# Reference SQL (DuckDB): the feed holds every update row exactly as produced.
+FEED_APPEND_SQL = "SELECT update_id, batch_id, written_at, producer, body FROM feed_updates"

@@ -63,3 +63,48 @@ def users_jdbc_append(
     rows = users.flatten_users(payloads(spark, data_dir)).drop("fetch_id")
     append_jdbc(rows, url, table, USERS_DDL, properties)
     return rows
+
+
+# Reference SQL (DuckDB) over the raw tables, used by the tests as an independent check.
+
+_FIELDS_SQL = {
+    "firstname": "$.results[0].name.first",
+    "lastname": "$.results[0].name.last",
+    "country": "$.results[0].location.country",
+    "username": "$.results[0].login.username",
+    "password": "$.results[0].login.password",
+    "email": "$.results[0].email",
+}
+
+_CLASSIFIED_SQL = (
+    "WITH f AS (SELECT DISTINCT ON (fetch_id) * FROM user_payloads), c AS (SELECT fetch_id, "
+    "status_code, "
+    + ", ".join(
+        f"CASE WHEN json_valid(payload) THEN json_extract_string(payload, '{path}') END AS {name}"
+        for name, path in _FIELDS_SQL.items()
+    )
+    + """,
+    CASE WHEN status_code IS NULL OR status_code <> 200 THEN 'status'
+         WHEN NOT coalesce(json_valid(payload), false) OR json_type(payload) <> 'OBJECT'
+             THEN 'unparseable'
+         WHEN json_type(payload, '$.results') IS DISTINCT FROM 'ARRAY'
+              OR json_array_length(payload, '$.results') = 0 THEN 'no_results'
+         WHEN """
+    + " OR ".join(
+        f"json_type(payload, '{path}') IS NULL OR json_type(payload, '{path}') = 'NULL'"
+        for path in _FIELDS_SQL.values()
+    )
+    + """ THEN 'missing_field'
+    END AS reason
+    FROM f)"""
+)
+
+USER_INGESTION_JOB_SQL = (
+    _CLASSIFIED_SQL
+    + " SELECT fetch_id, firstname, lastname, country, username, password, email FROM c"
+    + " WHERE reason IS NULL"
+)
+
+USER_PAYLOAD_REJECTS_SQL = (
+    _CLASSIFIED_SQL + " SELECT fetch_id, status_code, reason FROM c WHERE reason IS NOT NULL"
+)

@@ -1,4 +1,4 @@
-"""Catalog jobs against reference SQL over the sf0.01 tables."""
+"""Catalog jobs against reference SQL over the sf0.01 tables and the odd tables (nulls, repeated rows and keys)."""
 
 from __future__ import annotations
 
@@ -38,6 +38,8 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 @pytest.mark.parametrize("name,sql,key", CASES, ids=[x[0] for x in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql, key):
-    assert_same(getattr(c, name)(spark, sf001), duck(sf001), sql, key)
+def test_matches_reference_sql(spark, request, folder, name, sql, key):
+    data = request.getfixturevalue(folder)
+    assert_same(getattr(c, name)(spark, data), duck(data), sql, key)

@@ -1,4 +1,4 @@
-"""Transaction jobs against reference SQL over the sf0.01 tables."""
+"""Transaction jobs against reference SQL over the sf0.01 tables and the odd tables (nulls, repeated rows and keys)."""
 
 from __future__ import annotations
 
@@ -48,7 +48,9 @@ CENTS = {
 }
 
 
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 @pytest.mark.parametrize("name,sql,key", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, sf001, name, sql, key):
-    result = getattr(t, name)(spark, sf001)
-    assert_same(result, duck(sf001), sql, key, loose=CENTS, max_loose=0)
+def test_matches_reference_sql(spark, request, folder, name, sql, key):
+    data = request.getfixturevalue(folder)
+    result = getattr(t, name)(spark, data)
+    assert_same(result, duck(data), sql, key, loose=CENTS, max_loose=0)
