@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-# Rows per forward-fill bucket, and the most buckets one fill may use. The carry table holds one
-# row per bucket, so the cap bounds what is broadcast back.
+# Rows per forward-fill bucket, the fewest rows worth a bucket of its own, and the most buckets
+# one fill may use. The carry table holds one row per bucket, so the cap bounds what is
+# broadcast back.
 FILL_BUCKET_ROWS = 1 << 20
+FILL_MIN_BUCKET_ROWS = 1 << 14
 FILL_MAX_BUCKETS = 1 << 16
 
 
@@ -45,7 +47,12 @@ def fill_forward(
     if stats is None or stats["n"] == 0:
         return df
     lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
-    buckets = max(1, min(max_buckets, math.ceil(n / bucket_rows)))
+    # Enough buckets to keep every core busy, none smaller than FILL_MIN_BUCKET_ROWS rows
+    # unless asked for, and never more than max_buckets.
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    by_size = math.ceil(n / bucket_rows)
+    by_cores = min(2 * cores, math.ceil(n / FILL_MIN_BUCKET_ROWS))
+    buckets = max(1, min(max_buckets, max(by_size, by_cores)))
     width = max(1, math.ceil((hi - lo + 1) / buckets))
 
     bucket = F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long")

@@ -65,16 +65,25 @@ def cohort_retention(cleaned: DataFrame) -> DataFrame:
     )
 
 
-def assign_cohorts(cleaned: DataFrame, min_hot_rows: int = MIN_HOT_ROWS) -> DataFrame:
+def assign_cohorts(
+    cleaned: DataFrame, min_hot_rows: int = MIN_HOT_ROWS, materialize: bool = True
+) -> DataFrame:
     """Every dated row with its customer's cohort_month and period_number.
 
     The per-customer first month is joined back to the rows; customers with very many rows are
     joined by broadcast (see ``join_splitting_hot_keys``) so they do not skew the shuffle join.
+    The rows are read by both join branches and by the per-customer aggregation, so with
+    ``materialize`` their three needed columns are stored once with ``checkpoint`` rather than
+    cleaned three times.
     """
     rows = _dated(cleaned).select("row_id", CUSTOMER, DATE)
+    if materialize:
+        rows = rows.checkpoint()
     first = rows.groupBy(CUSTOMER).agg(
         F.min(month_index(DATE)).alias("_cohort"), F.count(F.lit(1)).alias("_rows")
     )
+    if materialize:
+        first = first.checkpoint()
     joined = join_splitting_hot_keys(rows, first, CUSTOMER, "_rows", min_hot_rows=min_hot_rows)
     return joined.select(
         "row_id",
