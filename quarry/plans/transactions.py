@@ -102,6 +102,56 @@ def run_cleaning(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return CleaningRun(path, rows_in, rows_out)
 
 
+def cleaning_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: rows landed, rows left after cleaning and rows removed as repeats."""
+    raw = raw_transactions(spark, data_dir)
+    landed = raw.agg(F.count(F.lit(1)).alias("rows_in"))
+    left = cleaning.clean_transactions(raw).agg(F.count(F.lit(1)).alias("rows_out"))
+    both = landed.unionByName(left, allowMissingColumns=True).agg(
+        F.max("rows_in").alias("rows_in"), F.max("rows_out").alias("rows_out")
+    )
+    return both.withColumn("rows_removed", F.col("rows_in") - F.col("rows_out"))
+
+
+def outlier_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per method ('iqr', 'zscore'): flagged rows, their share of the non-null amounts, and the
+    bounds used (the fences for 'iqr', mean plus or minus three deviations for 'zscore').
+
+    The bounds are a few numbers; the flags of both methods are then counted in one scan.
+    """
+    raw = raw_transactions(spark, data_dir)
+    amount = F.col("transaction_amount")
+    q1, q3 = quality.exact_quantiles(raw, "transaction_amount", [0.25, 0.75])
+    stats = raw.agg(F.avg(amount).alias("m"), F.stddev_samp(amount).alias("s")).first()
+    iqr_lo, iqr_hi = quality.iqr_fences(q1, q3) if q1 is not None else (None, None)
+    m, sd = stats["m"], stats["s"]
+    z_ok = m is not None and sd is not None and sd != 0
+    z_lo = m - quality.ZSCORE_LIMIT * sd if z_ok else None
+    z_hi = m + quality.ZSCORE_LIMIT * sd if z_ok else None
+    iqr_flag = (amount < F.lit(iqr_lo)) | (amount > F.lit(iqr_hi)) if q1 is not None else F.lit(False)
+    z_flag = (F.abs(amount - F.lit(m)) / F.lit(sd) > quality.ZSCORE_LIMIT) if z_ok else F.lit(False)
+    counts = raw.agg(
+        F.count(amount).alias("values"),
+        F.count_if(iqr_flag).alias("iqr"),
+        F.count_if(z_flag).alias("zscore"),
+    )
+    rows = F.array(
+        F.struct(F.lit("iqr").alias("method"), F.col("iqr").alias("flagged"),
+                 F.lit(iqr_lo).cast("double").alias("lower_bound"),
+                 F.lit(iqr_hi).cast("double").alias("upper_bound")),
+        F.struct(F.lit("zscore").alias("method"), F.col("zscore").alias("flagged"),
+                 F.lit(z_lo).cast("double").alias("lower_bound"),
+                 F.lit(z_hi).cast("double").alias("upper_bound")),
+    )
+    return counts.select(F.explode(rows).alias("r"), "values").select(
+        "r.method",
+        F.col("r.flagged").cast("long").alias("flagged"),
+        F.try_divide(F.col("r.flagged").cast("double"), F.col("values")).alias("rate"),
+        "r.lower_bound",
+        "r.upper_bound",
+    )
+
+
 def transaction_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned table as written by one cleaning run."""
     run = run_cleaning(spark, data_dir)
@@ -374,6 +424,42 @@ _MEASURES_SQL = f"""
     count(transaction_amount)::BIGINT AS amount_count
 """
 
+CLEANING_SUMMARY_SQL = f"""
+WITH {CLEANED_TRANSACTIONS_SQL}
+SELECT (SELECT count(*) FROM customer_transactions)::BIGINT AS rows_in,
+       (SELECT count(*) FROM cleaned)::BIGINT AS rows_out,
+       ((SELECT count(*) FROM customer_transactions) - (SELECT count(*) FROM cleaned))::BIGINT
+           AS rows_removed
+"""
+
+OUTLIER_SUMMARY_SQL = """
+WITH q AS (
+    SELECT quantile_cont(transaction_amount, 0.25) AS q1,
+           quantile_cont(transaction_amount, 0.75) AS q3,
+           avg(transaction_amount) AS m, stddev_samp(transaction_amount) AS sd,
+           count(transaction_amount) AS n
+    FROM customer_transactions
+), b AS (
+    SELECT q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi, m - 3 * sd AS zlo,
+           m + 3 * sd AS zhi, m, sd, n FROM q
+)
+SELECT 'iqr' AS method,
+       (SELECT count(*) FROM customer_transactions, b
+        WHERE transaction_amount < lo OR transaction_amount > hi)::BIGINT AS flagged,
+       (SELECT count(*) FROM customer_transactions, b
+        WHERE transaction_amount < lo OR transaction_amount > hi) / n AS rate,
+       lo AS lower_bound, hi AS upper_bound
+FROM b
+UNION ALL
+SELECT 'zscore',
+       (SELECT count(*) FROM customer_transactions, b
+        WHERE abs(transaction_amount - m) / sd > 3)::BIGINT,
+       (SELECT count(*) FROM customer_transactions, b
+        WHERE abs(transaction_amount - m) / sd > 3) / n,
+       zlo, zhi
+FROM b
+"""
+
 RAW_VALIDATION_SQL = """
 SELECT count(*)::BIGINT AS total_rows, 7 AS total_columns, 'PASS' AS status
 FROM customer_transactions

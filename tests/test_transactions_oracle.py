@@ -9,6 +9,8 @@ from tests.compare import assert_same, duck
 
 CASES = [
     ("raw_validation", t.RAW_VALIDATION_SQL, None),
+    ("cleaning_summary", t.CLEANING_SUMMARY_SQL, None),
+    ("outlier_summary", t.OUTLIER_SUMMARY_SQL, ["method"]),
     ("completeness_report", t.COMPLETENESS_REPORT_SQL, ["column_name"]),
     ("duplicate_report", t.DUPLICATE_REPORT_SQL, None),
     ("outliers_iqr", t.OUTLIERS_IQR_SQL, ["row_id"]),
