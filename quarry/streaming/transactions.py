@@ -1,81 +1,85 @@
 """Cleaning transactions as they arrive, with the same result as the batch cleaning job.
 
-Rows arrive in ``row_id`` order: every micro-batch holds higher ids than the one before. Two kinds
-of state cross micro-batches:
-
-* Seen keys for keep-first. The stream is grouped by (customer_id, transaction_date,
-  transaction_amount) and a stateful function marks the first row of a key it has not seen
-  before; the seen marks live in the stream's state store, partitioned by key.
-* The last merchant for the forward fill. Each micro-batch is filled with the bucketed fill of
-  ``quarry.operators.cleaning`` and starts from the last non-null merchant of all earlier
-  micro-batches, which every batch records in a one-row file keyed by its epoch.
-
-Output is written per epoch into ``epoch=<n>`` folders, overwritten if an epoch is replayed
-after a failure, so a restart neither loses nor repeats rows and written rows stay as they are.
+Rows arrive in ``row_id`` order: every micro-batch holds higher ids than the one before. The
+cleaning runs as two chained streams, each resumable from its own checkpoint:
+
+1. **Fill.** Each micro-batch of landed rows is filled forward with the bucketed fill of
+   ``quarry.operators.cleaning``, starting from the last non-null merchant of all earlier
+   micro-batches (recorded per epoch in a one-row file). Every filled row, repeats included, is
+   written to ``filled/epoch=<n>``.
+2. **Keep-first.** A streaming aggregation over the filled rows keeps, per (customer_id,
+   transaction_date, transaction_amount), the row with the least ``row_id`` in Spark's state
+   store. In update mode it re-emits keys that received new rows; a re-emitted key's first row
+   has an id no greater than the greatest id already written, while a new key's first row has a
+   greater one, since rows arrive in id order. Only those new first rows are appended.
+
+Output goes to ``epoch=<n>`` folders that are overwritten if an epoch is replayed after a
+failure, so a restart neither loses nor repeats rows and written rows stay as they are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import StructType
 
 from quarry.operators.cleaning import DEDUP_SUBSET, fill_forward
 from quarry.sources.tables import TRANSACTION_COLUMNS, TRANSACTION_SCHEMA
 
-FLAGGED_SCHEMA = f"{TRANSACTION_SCHEMA}, _first boolean"
-SEEN_STATE_SCHEMA = "first_row_id bigint"
-CARRY_SCHEMA = "row_id bigint, merchant string"
-
-
-def _mark_first(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Flag the least row_id of a key that no earlier micro-batch had; record the key as seen."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = pd.Series(False, index=rows.index)
-    if not state.exists:
-        first.loc[rows["row_id"].idxmin()] = True
-        state.update((int(rows["row_id"].min()),))
-    yield rows.assign(_first=first)
+MARK_SCHEMA = "row_id bigint, merchant string"
 
 
-def _carry_before(spark: SparkSession, carry_dir: str, epoch: int) -> str | None:
+def _latest_before(spark: SparkSession, marks_dir: str, epoch: int):
+    """The mark row (row_id, merchant) of the greatest epoch below ``epoch``, or None."""
     try:
-        carry = spark.read.schema(f"{CARRY_SCHEMA}, epoch bigint").parquet(carry_dir)
-        row = carry.filter(F.col("epoch") < epoch).orderBy(F.col("epoch").desc()).first()
+        marks = spark.read.schema(f"{MARK_SCHEMA}, epoch bigint").parquet(marks_dir)
+        return marks.filter(F.col("epoch") < epoch).orderBy(F.col("epoch").desc()).first()
     except Exception as err:
         if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
             return None
         raise
-    return None if row is None else row["merchant"]
 
 
-def _write_epoch(spark: SparkSession, sink_dir: str, carry_dir: str):
+def _write_mark(spark: SparkSession, marks_dir: str, epoch: int, row_id, merchant) -> None:
+    spark.createDataFrame([(row_id, merchant)], MARK_SCHEMA).coalesce(1).write.mode(
+        "overwrite"
+    ).parquet(f"{marks_dir}/epoch={epoch}")
+
+
+def _fill_epoch(spark: SparkSession, filled_dir: str, marks_dir: str):
     def write(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         try:
-            carry = _carry_before(spark, carry_dir, epoch)
+            mark = _latest_before(spark, marks_dir, epoch)
+            carry = None if mark is None else mark["merchant"]
             filled = fill_forward(batch, "merchant", "row_id", carry_in=carry)
-            kept = filled.filter(F.col("_first")).select(*TRANSACTION_COLUMNS)
-            kept.write.mode("overwrite").parquet(f"{sink_dir}/epoch={epoch}")
+            filled.write.mode("overwrite").parquet(f"{filled_dir}/epoch={epoch}")
             last = batch.filter(F.col("merchant").isNotNull()).agg(
-                F.max_by("merchant", "row_id").alias("m"), F.max("row_id").alias("r")
+                F.max_by("merchant", "row_id").alias("m")
             ).first()
-            merchant = last["m"] if last and last["m"] is not None else carry
-            spark.createDataFrame(
-                [(last["r"] if last else None, merchant)], CARRY_SCHEMA
-            ).write.mode("overwrite").parquet(f"{carry_dir}/epoch={epoch}")
+            merchant = last["m"] if last is not None and last["m"] is not None else carry
+            _write_mark(spark, marks_dir, epoch, None, merchant)
         finally:
             batch.unpersist()
 
     return write
 
 
+def _append_new_firsts(spark: SparkSession, cleaned_dir: str, marks_dir: str):
+    def write(batch: DataFrame, epoch: int) -> None:
+        mark = _latest_before(spark, marks_dir, epoch)
+        written = None if mark is None else mark["row_id"]
+        firsts = batch.select("first.*").persist()
+        try:
+            new = firsts if written is None else firsts.filter(F.col("row_id") > written)
+            new.write.mode("overwrite").parquet(f"{cleaned_dir}/epoch={epoch}")
+            top = new.agg(F.max("row_id")).first()[0]
+            _write_mark(spark, marks_dir, epoch, top if top is not None else written, None)
+        finally:
+            firsts.unpersist()
+
+    return write
+
+
 def clean_transactions_stream(
     spark: SparkSession,
     landing_dir: str,
@@ -84,29 +88,33 @@ def clean_transactions_stream(
     max_files_per_trigger: int | None = None,
 ) -> None:
     """Clean every landed transaction file not yet processed into ``cleaned_dir``; stop when
-    caught up. ``state_dir`` holds the stream checkpoint and the merchant carry."""
+    caught up. ``state_dir`` holds both streams' checkpoints, the filled rows and the marks."""
     reader = spark.readStream.schema(TRANSACTION_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    flagged = (
+    fill = (
         reader.parquet(landing_dir)
-        .groupBy(*DEDUP_SUBSET)
-        .applyInPandasWithState(
-            _mark_first,
-            StructType.fromDDL(FLAGGED_SCHEMA),
-            StructType.fromDDL(SEEN_STATE_SCHEMA),
-            "append",
-            GroupStateTimeout.NoTimeout,
-        )
+        .writeStream.foreachBatch(_fill_epoch(spark, f"{state_dir}/filled", f"{state_dir}/fill_marks"))
+        .option("checkpointLocation", f"{state_dir}/fill_checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    fill.awaitTermination()
+
+    filled = spark.readStream.schema(f"{TRANSACTION_SCHEMA}, epoch bigint").parquet(
+        f"{state_dir}/filled"
+    )
+    firsts = filled.groupBy(*DEDUP_SUBSET).agg(
+        F.min_by(F.struct(*TRANSACTION_COLUMNS), F.col("row_id")).alias("first")
     )
-    query = (
-        flagged.writeStream.foreachBatch(_write_epoch(spark, cleaned_dir, f"{state_dir}/carry"))
-        .option("checkpointLocation", f"{state_dir}/checkpoint")
-        .outputMode("append")
+    keep = (
+        firsts.writeStream.outputMode("update")
+        .foreachBatch(_append_new_firsts(spark, cleaned_dir, f"{state_dir}/keep_marks"))
+        .option("checkpointLocation", f"{state_dir}/keep_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
-    query.awaitTermination()
+    keep.awaitTermination()
 
 
 def read_cleaned(spark: SparkSession, cleaned_dir: str) -> DataFrame:
