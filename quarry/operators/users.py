@@ -21,8 +21,8 @@ RESULTS_SCHEMA = (
 )
 
 
-def _first_user_fields(payload: Column) -> dict[str, Column]:
-    first = F.get(F.from_json(payload, RESULTS_SCHEMA).getField("results"), 0)
+def _first_user_fields(parsed: Column) -> dict[str, Column]:
+    first = F.get(parsed.getField("results"), 0)
     return {
         "firstname": first.getField("name").getField("first"),
         "lastname": first.getField("name").getField("last"),
@@ -35,25 +35,36 @@ def _first_user_fields(payload: Column) -> dict[str, Column]:
 
 def classify_payloads(payloads: DataFrame) -> DataFrame:
     """One row per distinct fetch: fetch_id, status_code, the six values and ``reason``
-    (null when accepted, else 'status', 'unparseable', 'no_results' or 'missing_field')."""
-    fetches = payloads.dropDuplicates(["fetch_id"])
-    results = F.from_json("payload", RESULTS_SCHEMA).getField("results")
-    fields = _first_user_fields(F.col("payload"))
+    (null when accepted, else 'status', 'unparseable', 'no_results' or 'missing_field').
+
+    Each body is parsed once, in its own projection, on the map side; landed copies are then
+    dropped by fetch_id, so only the short classified rows are shuffled and a later filter on
+    ``reason`` stays above the de-duplication instead of parsing again.
+    """
+    parsed = payloads.select(
+        "fetch_id",
+        "status_code",
+        F.from_json("payload", RESULTS_SCHEMA).alias("_parsed"),
+        F.json_object_keys("payload").isNotNull().alias("_is_object"),
+    )
+    results = F.col("_parsed").getField("results")
+    fields = _first_user_fields(F.col("_parsed"))
     any_missing = F.lit(False)
     for c in fields.values():
         any_missing = any_missing | c.isNull()
     reason = (
         F.when(F.col("status_code").isNull() | (F.col("status_code") != 200), F.lit("status"))
-        .when(F.json_object_keys("payload").isNull(), F.lit("unparseable"))
+        .when(~F.col("_is_object"), F.lit("unparseable"))
         .when(results.isNull() | (F.size(results) < 1), F.lit("no_results"))
         .when(any_missing, F.lit("missing_field"))
     )
-    return fetches.select(
+    classified = parsed.select(
         "fetch_id",
         "status_code",
         *[v.alias(k) for k, v in fields.items()],
         reason.alias("reason"),
     )
+    return classified.dropDuplicates(["fetch_id"])
 
 
 def flatten_users(payloads: DataFrame) -> DataFrame:

@@ -15,10 +15,14 @@ def write_json_document(df: DataFrame, path: str) -> None:
 
 
 def read_json_document(
-    spark: SparkSession, path: str, schema: StructType | str | None = None
+    spark: SparkSession, path: str, schema: StructType | str | None = None, multiline: bool = False
 ) -> DataFrame:
-    """Read a JSON document back, with a declared schema or, without one, objects as structs."""
-    reader = spark.read
+    """Read JSON documents, with a declared schema or, without one, objects as structs.
+
+    ``multiline`` reads files that each hold one indented document (each file is one task)
+    instead of one document per line.
+    """
+    reader = spark.read.option("multiLine", multiline)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
