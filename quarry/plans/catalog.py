@@ -8,6 +8,9 @@ from __future__ import annotations
 
 import logging
 
+import datetime as dt
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,49 @@ def platforms(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, PLATFORMS)
 
 
+# Columns of one platform's delivered title file.
+TITLE_FILE_SCHEMA = (
+    "show_id string, type string, title string, director string, cast string, country string, "
+    "date_added string, release_year string, rating string, duration string, listed_in string, "
+    "description string"
+)
+
+
+def read_title_files(
+    spark: SparkSession, folder: str, platforms_table: DataFrame, snapshot_date: dt.date
+) -> DataFrame:
+    """Rows of the platforms' delivered CSV title files in ``folder`` as one table.
+
+    Each platform's file is named in ``platforms_table.file_name`` (a small fixed table of
+    sources). A missing file is skipped with a warning. Every file is read as one task because
+    quoted fields may hold line breaks, so ``row_id`` follows each file's line order.
+    """
+    frames = []
+    for source in platforms_table.select("platform", "file_name").orderBy("source_rank").collect():
+        path = f"{folder.rstrip('/')}/{source['file_name']}"
+        try:
+            rows = read_csv_by_header(spark, path, TITLE_FILE_SCHEMA)
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" not in str(err):
+                raise
+            log.warning("no title file for %s at %s; skipped", source["platform"], path)
+            continue
+        frames.append(
+            rows.select(
+                F.monotonically_increasing_id().alias("row_id"),
+                F.lit(source["platform"]).alias("platform"),
+                F.lit(snapshot_date).alias("snapshot_date"),
+                *rows.columns,
+            )
+        )
+    if not frames:
+        return spark.createDataFrame([], CATALOG_TITLES_SCHEMA)
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
 def catalog_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.staging(titles(spark, data_dir), platforms(spark, data_dir))
 
@@ -124,6 +170,33 @@ def catalog_delivery_replay(
     return spark.read.parquet(f"{out}/unified")
 
 
+def catalog_etl_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The whole daily catalog job: load and merge every platform's current delivery, write the
+    unified catalog, then write the validation report and the analyses computed from it.
+
+    Returns the validation report. Every analysis reads the written unified catalog, so the
+    merge runs once.
+    """
+    out = output_dir or new_run_dir(spark, "catalog_etl_job")
+    unified = catalog_consolidation_job(spark, data_dir, out)
+    analyses = {
+        "validation_report": catalog_queries.validation_report(unified),
+        "top_recent_multi_platform": catalog_queries.top_recent_multi_platform(unified),
+        "top_by_platform_count": catalog_queries.top_by_platform_count(unified),
+        "top_directors": catalog_queries.top_directors(unified),
+        "rich_exclusive_movies": catalog_queries.rich_exclusive_movies(unified),
+        "top_genres": catalog_queries.top_genres(unified),
+    }
+    for name, frame in analyses.items():
+        frame.write.mode("overwrite").parquet(f"{out}/analyses/{name}")
+    staged = spark.read.parquet(f"{out}/staging")
+    first_seen = catalog.merge_titles(staged, keep_first_seen=True)
+    catalog_queries.sample_multi_platform(first_seen).write.mode("overwrite").parquet(
+        f"{out}/analyses/sample_multi_platform"
+    )
+    return spark.read.parquet(f"{out}/analyses/validation_report")
+
+
 def catalog_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.constraint_violations(titles(spark, data_dir))
 

@@ -29,6 +29,7 @@ CASES = [
     ("genre_movie_counts", c.GENRE_MOVIE_COUNTS_SQL, ["platform"]),
     ("top_genres", c.TOP_GENRES_SQL, ["genre"]),
     ("catalog_validation_report", c.CATALOG_VALIDATION_REPORT_SQL, ["metric"]),
+    ("catalog_etl_job", c.CATALOG_VALIDATION_REPORT_SQL, ["metric"]),
     ("top_recent_multi_platform", c.TOP_RECENT_MULTI_PLATFORM_SQL, ["show_id"]),
     ("top_by_platform_count", c.TOP_BY_PLATFORM_COUNT_SQL, ["show_id"]),
     ("top_directors", c.TOP_DIRECTORS_SQL, ["director"]),

@@ -84,3 +84,22 @@ def test_genre_pattern_is_case_sensitive_like(spark, platforms):
     merged = catalog.merge_titles(catalog.staging(spark.createDataFrame(rows, CATALOG_TITLES_SCHEMA), platforms))
     ids = {r["show_id"] for r in catalog_queries.titles_by_genre(merged, "Act_on").collect()}
     assert ids == {"netflix_a", "netflix_c"}
+
+
+def test_title_files_load_like_the_table(spark, sf001, scratch_dir):
+    from quarry.plans import catalog as plans
+    from quarry.sources.csv import write_csv
+
+    current = catalog.latest_deliveries(plans.titles(spark, sf001))
+    platforms_table = plans.platforms(spark, sf001)
+    for source in platforms_table.collect():
+        rows = current.filter(F.col("platform") == source["platform"]).orderBy("row_id")
+        if source["platform"] != "prime":
+            write_csv(rows.drop("row_id", "platform", "snapshot_date"), f"{scratch_dir}/{source['file_name']}",
+                      single_file=True)
+    loaded = plans.read_title_files(spark, scratch_dir, platforms_table, DAY)
+    from_files = catalog.merge_titles(catalog.staging(loaded, platforms_table)).drop("show_id")
+    from_table = catalog.merge_titles(
+        catalog.staging(current.filter(F.col("platform") != "prime"), platforms_table)
+    ).drop("show_id")
+    assert sorted(map(tuple, from_files.collect())) == sorted(map(tuple, from_table.collect()))
