@@ -162,3 +162,16 @@ def clean_transactions(
     if validate:
         require_columns(raw)
     return dedup_keep_first(fill_forward(raw, "merchant", order), subset, order)
+
+
+FILL_STRATEGIES = ("forward_fill", "mean_fill")
+
+
+def fill_missing(df: DataFrame, strategy: str = "forward_fill", order: str = "row_id") -> DataFrame:
+    """Missing-value handling by name: 'forward_fill' (merchants, in ``order``) or 'mean_fill'
+    (every numeric column). Any other name raises ``ValueError``."""
+    if strategy == "forward_fill":
+        return fill_forward(df, "merchant", order)
+    if strategy == "mean_fill":
+        return fill_mean(df, order)
+    raise ValueError(f"unknown fill strategy {strategy!r}; expected one of {FILL_STRATEGIES}")

@@ -150,3 +150,20 @@ def outlier_rate(outliers: DataFrame, raw: DataFrame, column: str = "transaction
     flagged = outliers.count()
     values = raw.filter(F.col(column).isNotNull()).count()
     return flagged / values if values else 0.0
+
+
+OUTLIER_METHODS = ("iqr", "zscore", "iqr_approx")
+
+
+def detect_outliers(
+    raw: DataFrame, method: str = "iqr", column: str = "transaction_amount", order: str = "row_id"
+) -> DataFrame:
+    """Outlier rows by method name: 'iqr', 'zscore' or 'iqr_approx'. Any other name raises
+    ``ValueError``."""
+    if method == "iqr":
+        return outliers_iqr(raw, column, order)
+    if method == "zscore":
+        return outliers_zscore(raw, column, order)
+    if method == "iqr_approx":
+        return outliers_iqr_approx(raw, column, order)
+    raise ValueError(f"unknown outlier method {method!r}; expected one of {OUTLIER_METHODS}")

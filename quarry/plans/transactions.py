@@ -291,8 +291,16 @@ def export_summary_json(
     )
 
 
-def summary_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The section checks of a freshly built summary; raises when one fails."""
+def summary_validation(
+    spark: SparkSession,
+    data_dir: str,
+    min_records: int | None = None,
+    required_columns: tuple[str, ...] | None = None,
+) -> DataFrame:
+    """The section checks of a freshly built summary; raises when one fails.
+
+    ``min_records`` and ``required_columns`` are accepted for compatibility and not checked.
+    """
     cleaned = cleaned_transactions(spark, data_dir).checkpoint()
     checks = summary.summary_validation(build_summary(cleaned)).checkpoint()
     summary.require_all_pass(checks)

@@ -100,3 +100,15 @@ def test_fill_mean_fills_numbers_only(spark):
     got = fill_mean(df).orderBy("row_id").collect()
     assert [r["transaction_amount"] for r in got] == [1.0, 2.5, 4.0]
     assert [r["merchant"] for r in got] == [None, None, None]
+
+
+def test_unknown_strategy_and_method_raise(spark):
+    from quarry.operators.cleaning import fill_missing
+    from quarry.operators.quality import detect_outliers
+
+    df = spark.createDataFrame(_rows(5, 6), TRANSACTION_SCHEMA)
+    with pytest.raises(ValueError):
+        fill_missing(df, "median_fill")
+    with pytest.raises(ValueError):
+        detect_outliers(df, "mad")
+    assert fill_missing(df, "forward_fill").filter("merchant is null").count() == 0
