@@ -46,13 +46,15 @@ def check_platform(platform: str) -> str:
 
 
 def latest_deliveries(titles: DataFrame) -> DataFrame:
-    """Rows of each platform's latest snapshot_date.
+    """Rows of each known platform's latest snapshot_date.
 
-    The latest dates come from a partial aggregation with one row per platform, which is
-    broadcast into a semi join; no window has to hold a platform's rows in one task.
+    The latest dates come from a partial aggregation with one row per known platform (so at most
+    four rows), which is broadcast into a semi join; no window has to hold a platform's rows in
+    one task. Rows of other platform codes have no availability flag and are left out.
     """
-    latest = titles.groupBy("platform").agg(F.max("snapshot_date").alias("snapshot_date"))
-    return titles.join(F.broadcast(latest), ["platform", "snapshot_date"], "left_semi")
+    known = titles.filter(F.col("platform").isin(*PLATFORMS))
+    latest = known.groupBy("platform").agg(F.max("snapshot_date").alias("snapshot_date"))
+    return known.join(F.broadcast(latest), ["platform", "snapshot_date"], "left_semi")
 
 
 def _with_columns(rows: DataFrame) -> DataFrame:
@@ -123,7 +125,9 @@ def staging(titles: DataFrame, platforms: DataFrame) -> DataFrame:
     ``platforms`` is the small fixed table of sources, broadcast into the join.
     """
     staged = conform(latest_deliveries(titles))
-    ranks = F.broadcast(platforms.select("platform", "source_rank"))
+    ranks = F.broadcast(
+        platforms.filter(F.col("platform").isin(*PLATFORMS)).select("platform", "source_rank")
+    )
     return staged.join(ranks, "platform", "inner").select(
         "row_id", "platform", "source_rank", *[c for c in staged.columns if c not in ("row_id", "platform")]
     )

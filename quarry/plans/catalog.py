@@ -138,7 +138,11 @@ def catalog_delivery_replay(
     """
     out = output_dir or new_run_dir(spark, "catalog_delivery_replay")
     raw = titles(spark, data_dir)
-    ranks = F.broadcast(platforms(spark, data_dir).select("platform", "source_rank"))
+    ranks = F.broadcast(
+        platforms(spark, data_dir)
+        .filter(F.col("platform").isin(*catalog.PLATFORMS))
+        .select("platform", "source_rank")
+    )
     deliveries = (
         raw.groupBy("platform", "snapshot_date")
         .agg(F.count(F.lit(1)).alias("rows"))

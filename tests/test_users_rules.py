@@ -29,7 +29,7 @@ def test_reasons_and_values(spark):
         (1, AT, 200, _body([USER])),
         (2, AT, 200, _body([USER], escape=True)),
         (3, AT, 500, _body([USER])),
-        (4, AT, 200, _body([USER])[:40]),
+        (4, AT, 200, _body([USER])[:40]),  # a body cut off mid-text, made up for the test
         (5, AT, 200, _body([])),
         (6, AT, 200, _body([missing])),
         (7, AT, 200, _body([null_country])),
