@@ -309,10 +309,15 @@ def quality_report(
             )
         )
     )
-    overall = rows.agg(
+    # The check rows and the overall row come from one aggregation over the few check rows,
+    # so the checks (and the summary behind them) are computed once.
+    checks = F.collect_list(F.struct("check", "status", "value", "detail"))
+    overall = F.struct(
         F.lit("overall").alias("check"),
         F.when(F.bool_or(F.col("status") == "FAIL"), F.lit("FAIL")).otherwise(F.lit("PASS")).alias("status"),
         F.lit(None).cast("double").alias("value"),
         F.format_string("%d checks", F.count(F.lit(1))).alias("detail"),
     )
-    return rows.unionByName(overall)
+    return rows.agg(F.concat(checks, F.array(overall)).alias("r")).select(
+        F.explode("r").alias("r")
+    ).select("r.*")
