@@ -32,6 +32,16 @@ def cleaned_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_transactions(raw_transactions(spark, data_dir))
 
 
+# The columns the summary's cohort, insight and trend sections read. Storing only these lets
+# Spark skip the merchant fill, which none of them needs.
+SUMMARY_INPUT = ("row_id", "customer_id", "transaction_date", "transaction_amount", "transaction_type")
+
+
+def summary_input(cleaned: DataFrame) -> DataFrame:
+    """The cleaned columns the summary reads, stored once for its three sections."""
+    return cleaned.select(*SUMMARY_INPUT).checkpoint()
+
+
 # Checks on the landed rows.
 
 
@@ -249,7 +259,7 @@ def write_summary(
     spark: SparkSession, data_dir: str, path: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Write the summary document to ``path`` and return it read back."""
-    cleaned = cleaned_transactions(spark, data_dir).checkpoint()
+    cleaned = summary_input(cleaned_transactions(spark, data_dir))
     write_json_document(build_summary(cleaned, as_of), path)
     return read_json_document(spark, path, summary.SUMMARY_SCHEMA)
 
@@ -301,7 +311,7 @@ def summary_validation(
 
     ``min_records`` and ``required_columns`` are accepted for compatibility and not checked.
     """
-    cleaned = cleaned_transactions(spark, data_dir).checkpoint()
+    cleaned = summary_input(cleaned_transactions(spark, data_dir))
     checks = summary.summary_validation(build_summary(cleaned)).checkpoint()
     summary.require_all_pass(checks)
     return checks
@@ -309,7 +319,7 @@ def summary_validation(
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_transactions(spark, data_dir)
-    cleaned = cleaning.clean_transactions(raw).checkpoint()
+    cleaned = summary_input(cleaning.clean_transactions(raw))
     checks = summary.summary_validation(build_summary(cleaned))
     return _quality_report(spark, raw, checks, quality.outliers_iqr(raw))
 
