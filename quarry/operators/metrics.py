@@ -63,6 +63,16 @@ def customer_metrics(cleaned: DataFrame) -> DataFrame:
     )
 
 
+def customer_monthly_metrics(cleaned: DataFrame) -> DataFrame:
+    """Per customer and calendar month of the non-null dates: amount sum, mean and count, and
+    the number of distinct days with a transaction. One map-side combined aggregation."""
+    return (
+        cleaned.filter(F.col(CUSTOMER).isNotNull() & F.col(DATE).isNotNull())
+        .groupBy(CUSTOMER, F.year(DATE).alias("year"), F.month(DATE).alias("month"))
+        .agg(*amount_measures(), F.count_distinct(DATE).alias("active_days"))
+    )
+
+
 def time_features(cleaned: DataFrame, keep: tuple[str, ...] = ("row_id", DATE)) -> DataFrame:
     """Calendar parts of every row's date (Monday is day 0, ISO weeks)."""
     parts = date_parts(DATE)

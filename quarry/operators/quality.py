@@ -47,7 +47,7 @@ def completeness_report(
         F.count(F.lit(1)).alias("_total"), *[F.count(F.col(c)).alias(c) for c in cols]
     )
     long = counts.unpivot("_total", cols, "column_name", "non_null")
-    ratio = F.col("non_null") / F.col("_total")
+    ratio = F.try_divide(F.col("non_null").cast("double"), F.col("_total"))
     return long.select(
         "column_name",
         F.col("non_null").cast("long").alias("non_null"),

@@ -175,6 +175,10 @@ def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.customer_metrics(cleaned_transactions(spark, data_dir))
 
 
+def customer_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.customer_monthly_metrics(cleaned_transactions(spark, data_dir))
+
+
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.time_features(cleaned_transactions(spark, data_dir))
 
@@ -578,6 +582,13 @@ SELECT m.customer_id, s AS transaction_amount_sum,
 FROM m LEFT JOIN types t ON t.customer_id = m.customer_id AND t.rn = 1
 """
 
+CUSTOMER_MONTHLY_METRICS_SQL = f"""
+WITH {CLEANED_TRANSACTIONS_SQL}
+SELECT customer_id, year(transaction_date)::INT AS year, month(transaction_date)::INT AS month,
+       {_MEASURES_SQL}, count(DISTINCT transaction_date)::BIGINT AS active_days
+FROM cleaned WHERE customer_id IS NOT NULL AND transaction_date IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 TIME_FEATURES_SQL = f"""
 WITH {CLEANED_TRANSACTIONS_SQL}
 SELECT row_id, transaction_date, year(transaction_date)::INT AS year,

@@ -21,6 +21,7 @@ CASES = [
     ("transaction_cleaning_job", t.TRANSACTION_CLEANING_JOB_SQL, ["row_id"]),
     ("customer_metrics", t.CUSTOMER_METRICS_SQL, ["customer_id"]),
     ("time_features", t.TIME_FEATURES_SQL, ["row_id"]),
+    ("customer_monthly_metrics", t.CUSTOMER_MONTHLY_METRICS_SQL, ["customer_id", "year", "month"]),
     ("monthly_summary", t.MONTHLY_SUMMARY_SQL, ["year", "month"]),
     ("daily_summary", t.DAILY_SUMMARY_SQL, ["transaction_date"]),
     ("weekday_patterns", t.WEEKDAY_PATTERNS_SQL, ["day_of_week"]),
