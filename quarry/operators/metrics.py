@@ -57,9 +57,10 @@ def customer_metrics(cleaned: DataFrame) -> DataFrame:
         "transaction_date_max",
         "transaction_type_mode",
         days.alias("days_active"),
-        cents_ratio(F.col("transaction_amount_count") * 100, F.greatest(days, F.lit(1))).alias(
-            "avg_transaction_per_day"
-        ),
+        F.when(
+            days.isNotNull(),
+            cents_ratio(F.col("transaction_amount_count") * 100, F.greatest(days, F.lit(1))),
+        ).alias("avg_transaction_per_day"),
     )
 
 

@@ -316,7 +316,9 @@ def summary_validation(
     ``min_records`` and ``required_columns`` are accepted for compatibility and not checked.
     """
     cleaned = summary_input(cleaned_transactions(spark, data_dir))
-    checks = summary.summary_validation(build_summary(cleaned)).checkpoint()
+    path = f"{new_run_dir(spark, 'summary_validation')}/checks"
+    summary.summary_validation(build_summary(cleaned)).write.mode("overwrite").parquet(path)
+    checks = spark.read.parquet(path)
     summary.require_all_pass(checks)
     return checks
 
@@ -325,7 +327,9 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = raw_transactions(spark, data_dir)
     cleaned = summary_input(cleaning.clean_transactions(raw))
     checks = summary.summary_validation(build_summary(cleaned))
-    return _quality_report(spark, raw, checks, quality.outliers_iqr(raw))
+    path = f"{new_run_dir(spark, 'quality_report')}/report"
+    _quality_report(spark, raw, checks, quality.outliers_iqr(raw)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def _quality_report(
@@ -578,7 +582,9 @@ SELECT m.customer_id, s AS transaction_amount_sum,
        dmin AS transaction_date_min, dmax AS transaction_date_max,
        coalesce(t.transaction_type, 'purchase') AS transaction_type_mode,
        (dmax - dmin)::INT AS days_active,
-       {_half_even_cents("n * 100", "greatest(dmax - dmin, 1)")} AS avg_transaction_per_day
+       CASE WHEN dmax IS NOT NULL
+            THEN {_half_even_cents("n * 100", "greatest(dmax - dmin, 1)")} END
+           AS avg_transaction_per_day
 FROM m LEFT JOIN types t ON t.customer_id = m.customer_id AND t.rn = 1
 """
 
