@@ -70,17 +70,17 @@ def trend_summary(
     ('increasing' only when that unrounded mean is above 0) and the rounded sample deviation of
     all growth values."""
     metrics = rolling_columns(windows)
-    long = growth.unpivot(
-        DATE, [f"{m}_growth" for m in metrics], "_growth_column", "growth"
-    ).withColumn("metric", F.regexp_replace("_growth_column", "_growth$", ""))
-    recent = F.row_number().over(Window.partitionBy("metric").orderBy(F.col(DATE).desc()))
-    summary = (
-        long.withColumn("_recent", recent)
-        .groupBy("metric")
-        .agg(
-            F.avg(F.when(F.col("_recent") <= recent_rows, F.col("growth"))).alias("_recent_mean"),
-            F.stddev_samp("growth").alias("_volatility"),
-        )
+    # Rank the dates once on the daily series (one row per date), then unpivot; the per-metric
+    # aggregation combines partially, so only nine small groups meet after the shuffle.
+    recent = F.row_number().over(Window.orderBy(F.col(DATE).desc()))
+    long = (
+        growth.withColumn("_recent", recent)
+        .unpivot([DATE, "_recent"], [f"{m}_growth" for m in metrics], "_growth_column", "growth")
+        .withColumn("metric", F.regexp_replace("_growth_column", "_growth$", ""))
+    )
+    summary = long.groupBy("metric").agg(
+        F.avg(F.when(F.col("_recent") <= recent_rows, F.col("growth"))).alias("_recent_mean"),
+        F.stddev_samp("growth").alias("_volatility"),
     )
     return summary.select(
         "metric",
