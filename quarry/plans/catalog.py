@@ -107,7 +107,8 @@ def catalog_consolidation_job(
     Staging is partitioned by platform; the unified catalog replaces the previous one.
     """
     out = output_dir or new_run_dir(spark, "catalog_consolidation")
-    staged = catalog_staging(spark, data_dir)
+    # Stored once so that the key check and the staging write do not each rebuild it.
+    staged = catalog_staging(spark, data_dir).checkpoint()
     catalog.require_unique_ids(staged)
     (
         staged.write.mode("overwrite")
