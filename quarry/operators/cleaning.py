@@ -88,12 +88,6 @@ def fill_forward(
     return filled.select(*df.columns)
 
 
-def last_value(df: DataFrame, column: str = "merchant", order: str = "row_id") -> str | None:
-    """The non-null value of ``column`` at the greatest ``order``; None when there is none."""
-    row = df.filter(F.col(column).isNotNull()).agg(F.max_by(column, order)).first()
-    return None if row is None else row[0]
-
-
 def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ("row_id",)) -> list[str]:
     return [
         f.name
