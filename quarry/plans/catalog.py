@@ -24,10 +24,12 @@ log = logging.getLogger("quarry.catalog")
 
 
 def titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The delivered title rows of ``data_dir``, every platform and delivery."""
     return read_table(spark, data_dir, CATALOG_TITLES)
 
 
 def platforms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The small fixed table of catalog sources."""
     return read_table(spark, data_dir, PLATFORMS)
 
 
@@ -75,6 +77,7 @@ def read_title_files(
 
 
 def catalog_staging(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every platform's current delivery, conformed, with platform and merge priority."""
     return catalog.staging(titles(spark, data_dir), platforms(spark, data_dir))
 
 
@@ -203,100 +206,122 @@ def catalog_etl_job(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def catalog_constraint_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show ids repeated within a delivery, which would fail its load."""
     return catalog.constraint_violations(titles(spark, data_dir))
 
 
 def title_merge_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every staged row with the normalized title it merges under."""
     return catalog.merge_keys(catalog_staging(spark, data_dir))
 
 
 def title_lists(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per title: genre and cast lists, platform count and platform labels."""
     return catalog_queries.title_lists(unified_catalog(spark, data_dir))
 
 
 def multi_platform_titles(spark: SparkSession, data_dir: str, min_platforms: int = 2) -> DataFrame:
+    """Titles on at least ``min_platforms`` platforms, numbered by count then year."""
     return catalog_queries.multi_platform_titles(unified_catalog(spark, data_dir), min_platforms)
 
 
 def exclusive_titles(spark: SparkSession, data_dir: str, platform: str = "netflix") -> DataFrame:
+    """Titles available only on ``platform``."""
     return catalog_queries.exclusive_titles(unified_catalog(spark, data_dir), platform)
 
 
 def titles_by_platform(
     spark: SparkSession, data_dir: str, platform: str = "netflix", content_type: str | None = None
 ) -> DataFrame:
+    """A platform's titles, optionally of one type, numbered newest first."""
     return catalog_queries.titles_by_platform(unified_catalog(spark, data_dir), platform, content_type)
 
 
 def recent_movies(
     spark: SparkSession, data_dir: str, platform: str | None = None, year_threshold: int = 2015
 ) -> DataFrame:
+    """Movies newer than ``year_threshold``, optionally on one platform, numbered newest first."""
     return catalog_queries.recent_movies(unified_catalog(spark, data_dir), platform, year_threshold)
 
 
 def titles_by_genre(spark: SparkSession, data_dir: str, genre: str = "Action") -> DataFrame:
+    """Titles whose genre text matches ``%genre%``, numbered newest first."""
     return catalog_queries.titles_by_genre(unified_catalog(spark, data_dir), genre)
 
 
 def merge_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unique titles and titles on several platforms."""
     return catalog_queries.merge_stats(unified_catalog(spark, data_dir))
 
 
 def type_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles in total, as movies and as TV shows."""
     return catalog_queries.type_counts(unified_catalog(spark, data_dir))
 
 
 def platform_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles per platform and in total."""
     return catalog_queries.platform_stats(unified_catalog(spark, data_dir))
 
 
 def exclusive_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles only on each platform."""
     return catalog_queries.exclusive_counts(unified_catalog(spark, data_dir))
 
 
 def overlap_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Titles on one platform versus several."""
     return catalog_queries.overlap_distribution(unified_catalog(spark, data_dir))
 
 
 def recent_movie_counts(spark: SparkSession, data_dir: str, min_year: int = 2020) -> DataFrame:
+    """Movies from ``min_year`` on, per platform."""
     return catalog_queries.recent_movie_counts(unified_catalog(spark, data_dir), min_year)
 
 
 def genre_movie_counts(spark: SparkSession, data_dir: str, genre: str = "Action") -> DataFrame:
+    """Movies whose genre text contains ``genre``, per platform."""
     return catalog_queries.genre_movie_counts(unified_catalog(spark, data_dir), genre)
 
 
 def top_genres(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` genres listed by the most titles."""
     return catalog_queries.top_genres(unified_catalog(spark, data_dir), k)
 
 
 def catalog_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All catalog counts as (metric, value) rows."""
     return catalog_queries.validation_report(unified_catalog(spark, data_dir))
 
 
 def top_recent_multi_platform(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` newest titles on two or more platforms."""
     return catalog_queries.top_recent_multi_platform(unified_catalog(spark, data_dir), k)
 
 
 def top_by_platform_count(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The ``k`` multi-platform titles on the most platforms, then by title."""
     return catalog_queries.top_by_platform_count(unified_catalog(spark, data_dir), k)
 
 
 def top_directors(
     spark: SparkSession, data_dir: str, k: int = 10, min_titles: int = 3
 ) -> DataFrame:
+    """The ``k`` directors with the most titles, counting those with ``min_titles``."""
     return catalog_queries.top_directors(unified_catalog(spark, data_dir), k, min_titles)
 
 
 def rich_exclusive_movies(
     spark: SparkSession, data_dir: str, platform: str = "netflix", k: int = 5, min_cast_chars: int = 50
 ) -> DataFrame:
+    """The ``k`` newest movies only on ``platform`` with a director and a long cast."""
     return catalog_queries.rich_exclusive_movies(
         unified_catalog(spark, data_dir), platform, k, min_cast_chars
     )
 
 
 def sample_multi_platform(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The first ``k`` multi-platform titles in the order the merge met them."""
     return catalog_queries.sample_multi_platform(unified_catalog(spark, data_dir, True), k)
 
 

@@ -25,10 +25,12 @@ log = logging.getLogger("quarry.transactions")
 
 
 def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed transactions of ``data_dir``."""
     return read_table(spark, data_dir, TRANSACTIONS)
 
 
 def cleaned_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed transactions after the merchant forward fill and keep-first (lazy)."""
     return cleaning.clean_transactions(raw_transactions(spark, data_dir))
 
 
@@ -46,26 +48,32 @@ def summary_input(cleaned: DataFrame) -> DataFrame:
 
 
 def raw_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fails when required columns are missing or there are no rows; else counts rows and data columns."""
     return quality.raw_validation(raw_transactions(spark, data_dir))
 
 
 def completeness_report(spark: SparkSession, data_dir: str, threshold: float = 0.95) -> DataFrame:
+    """Non-null share of every landed data column, flagged below ``threshold``."""
     return quality.completeness_report(raw_transactions(spark, data_dir), threshold)
 
 
 def duplicate_report(spark: SparkSession, data_dir: str, threshold: float = 0.05) -> DataFrame:
+    """Landed rows repeating an earlier row in every data column, with rate and warning."""
     return quality.duplicate_report(raw_transactions(spark, data_dir), threshold)
 
 
 def outliers_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows whose amount lies outside the exact interquartile fences."""
     return quality.outliers_iqr(raw_transactions(spark, data_dir))
 
 
 def outliers_iqr_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """As ``outliers_iqr`` with sketch quartiles, for inputs where one pass matters most."""
     return quality.outliers_iqr_approx(raw_transactions(spark, data_dir))
 
 
 def outliers_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed rows whose amount is more than three sample deviations from the mean."""
     return quality.outliers_zscore(raw_transactions(spark, data_dir))
 
 
@@ -73,16 +81,19 @@ def outliers_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fill_forward(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed row with missing merchants filled from the nearest earlier merchant."""
     return cleaning.fill_forward(raw_transactions(spark, data_dir), "merchant", "row_id")
 
 
 def fill_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed row with missing amounts filled with the mean amount."""
     return cleaning.fill_mean(raw_transactions(spark, data_dir))
 
 
 def dedup_keep_first(
     spark: SparkSession, data_dir: str, subset: tuple[str, ...] = cleaning.DEDUP_SUBSET
 ) -> DataFrame:
+    """Landed rows without repeats of ``subset``, keeping the first in file order."""
     return cleaning.dedup_keep_first(raw_transactions(spark, data_dir), subset)
 
 
@@ -172,79 +183,98 @@ def transaction_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-customer spend, activity span, typical type and daily rate of cleaned rows."""
     return metrics.customer_metrics(cleaned_transactions(spark, data_dir))
 
 
 def customer_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per customer and month: spend and active days of cleaned rows."""
     return metrics.customer_monthly_metrics(cleaned_transactions(spark, data_dir))
 
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calendar parts of every cleaned row's date."""
     return metrics.time_features(cleaned_transactions(spark, data_dir))
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend and distinct customers per calendar month of cleaned rows."""
     return metrics.monthly_summary(cleaned_transactions(spark, data_dir))
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend and distinct customers per date of cleaned rows."""
     return metrics.daily_summary(cleaned_transactions(spark, data_dir))
 
 
 def monthly_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch estimate of distinct customers per month, for very large inputs."""
     return metrics.monthly_customers_approx(cleaned_transactions(spark, data_dir))
 
 
 def weekday_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend per day of week (Monday 0) of cleaned rows."""
     return metrics.weekday_patterns(cleaned_transactions(spark, data_dir))
 
 
 def weekend_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend on weekend versus weekday dates of cleaned rows."""
     return metrics.weekend_analysis(cleaned_transactions(spark, data_dir))
 
 
 def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend per ``yyyy-MM`` month of cleaned rows."""
     return metrics.monthly_trends(cleaned_transactions(spark, data_dir))
 
 
 def type_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend per transaction type as stored, of cleaned rows."""
     return metrics.type_analysis(cleaned_transactions(spark, data_dir))
 
 
 def transaction_insights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four spend analyses as one long table, from one grouping-sets pass."""
     return metrics.transaction_insights(cleaned_transactions(spark, data_dir))
 
 
 def assign_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cleaned, dated row with its customer's cohort month and period."""
     return cohorts.assign_cohorts(cleaned_transactions(spark, data_dir))
 
 
 def cohort_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct active customers per cohort month and period."""
     return cohorts.cohort_table(cleaned_transactions(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort cells with cohort size and the share still active."""
     return cohorts.cohort_retention(cleaned_transactions(spark, data_dir))
 
 
 def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort counts and retention as one wide row per cohort month."""
     retention = cohorts.cohort_retention(cleaned_transactions(spark, data_dir)).checkpoint()
     return cohorts.cohort_matrix(retention)
 
 
 def cohort_summary(spark: SparkSession, data_dir: str, period: int = 1) -> DataFrame:
+    """Number of cohorts and mean retention at ``period``."""
     return cohorts.cohort_summary(cohort_retention(spark, data_dir), period)
 
 
 def rolling_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily summary with trailing 7, 30 and 90-row means."""
     return trends.rolling_metrics(daily_summary(spark, data_dir))
 
 
 def growth_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row-over-row percent change of every rolling mean."""
     return trends.growth_rates(rolling_metrics(spark, data_dir))
 
 
 def trend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recent growth, direction and volatility per rolling mean."""
     return trends.trend_summary(growth_rates(spark, data_dir))
 
 
@@ -269,11 +299,13 @@ def write_summary(
 
 
 def analysis_summary(spark: SparkSession, data_dir: str, as_of: datetime | None = None) -> DataFrame:
+    """The nested analysis summary, written as a JSON document and read back."""
     path = f"{new_run_dir(spark, 'analysis_summary')}/summary.json"
     return write_summary(spark, data_dir, path, as_of)
 
 
 def export_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary flattened one level to (category, metric, value), written as one CSV."""
     run = new_run_dir(spark, "export_summary_csv")
     written = write_summary(spark, data_dir, f"{run}/summary.json")
     flat = summary.flatten_one_level(written)
@@ -282,6 +314,7 @@ def export_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_summary_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary flattened to one wide row, written as Parquet."""
     run = new_run_dir(spark, "export_summary_parquet")
     written = write_summary(spark, data_dir, f"{run}/summary.json")
     wide = summary.flatten_all_levels(written)
@@ -296,6 +329,7 @@ def export_summary_json(
     job_id: str = "transaction_etl_job",
     run_id: str | None = None,
 ) -> DataFrame:
+    """The summary with export metadata, written as JSON and read back."""
     run = new_run_dir(spark, "export_summary_json")
     written = write_summary(spark, data_dir, f"{run}/summary.json")
     exported = summary.with_export_metadata(written, exported_at, job_id, run_id)

@@ -17,10 +17,12 @@ USERS_DDL = (
 
 
 def payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fetched API responses of ``data_dir``."""
     return read_table(spark, data_dir, USER_PAYLOADS)
 
 
 def user_payload_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetches that give no users row, with the first reason that applies."""
     return users.payload_rejects(payloads(spark, data_dir))
 
 
