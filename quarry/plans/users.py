@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.config import new_run_dir
 from quarry.operators import users
@@ -62,7 +63,10 @@ def users_jdbc_append(
 ) -> DataFrame:
     """Append the flattened users (without fetch_id) to ``table`` at ``url``, creating it if
     absent. Returns the appended rows."""
-    rows = users.flatten_users(payloads(spark, data_dir)).drop("fetch_id")
+    accepted = users.flatten_users(payloads(spark, data_dir))
+    # Accepted rows hold no nulls; coalesce marks the columns non-nullable, so a created table
+    # declares them NOT NULL.
+    rows = accepted.select(*[F.coalesce(F.col(c), F.lit("")).alias(c) for c in users.USER_COLUMNS])
     append_jdbc(rows, url, table, USERS_DDL, properties)
     return rows
 
