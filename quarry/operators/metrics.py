@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import date_parts, year_month_text
-from quarry.functions.money import cents_ratio, cents_sum, money_mean, money_sum
+from quarry.functions.money import MONEY, as_cents, cents_ratio, cents_sum, money_mean, money_sum
 
 AMOUNT = "transaction_amount"
 DATE = "transaction_date"
@@ -99,22 +99,38 @@ def with_time_features(cleaned: DataFrame) -> DataFrame:
     return cleaned.withColumns(date_parts(DATE))
 
 
+def _spend_and_customers(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """amount_sum, amount_mean, amount_count and exact distinct customers per ``keys``.
+
+    Two aggregations instead of a distinct count: first per key and customer (map-side combined,
+    so a customer with many rows shrinks to one row per key and task), then per key, where the
+    customer rows are distinct and simply counted. This avoids the row expansion Spark uses
+    for a distinct count next to other aggregates.
+    """
+    per_customer = rows.groupBy(*keys, CUSTOMER).agg(
+        F.sum(F.col(AMOUNT).cast(MONEY)).alias("_sum"),
+        F.sum(as_cents(AMOUNT)).alias("_cents"),
+        F.count(F.col(AMOUNT)).alias("_n"),
+    )
+    return per_customer.groupBy(*keys).agg(
+        F.coalesce(F.sum("_sum"), F.lit(0).cast(MONEY)).cast("double").alias("amount_sum"),
+        cents_ratio(F.sum("_cents"), F.sum("_n")).alias("amount_mean"),
+        F.sum("_n").alias("amount_count"),
+        F.count(CUSTOMER).alias("customer_count"),
+    )
+
+
 def daily_summary(cleaned: DataFrame) -> DataFrame:
     """Per non-null date: amount sum, mean, count and exact distinct customers."""
-    return (
-        cleaned.filter(F.col(DATE).isNotNull())
-        .groupBy(DATE)
-        .agg(*amount_measures(), F.count_distinct(CUSTOMER).alias("customer_count"))
-    )
+    return _spend_and_customers(cleaned.filter(F.col(DATE).isNotNull()), [DATE])
 
 
 def monthly_summary(cleaned: DataFrame) -> DataFrame:
     """Per calendar (year, month) of the non-null dates: the daily measures over the month."""
-    return (
-        cleaned.filter(F.col(DATE).isNotNull())
-        .groupBy(F.year(DATE).alias("year"), F.month(DATE).alias("month"))
-        .agg(*amount_measures(), F.count_distinct(CUSTOMER).alias("customer_count"))
+    dated = cleaned.filter(F.col(DATE).isNotNull()).withColumns(
+        {"year": F.year(DATE), "month": F.month(DATE)}
     )
+    return _spend_and_customers(dated, ["year", "month"])
 
 
 def monthly_customers_approx(cleaned: DataFrame, rsd: float = 0.01) -> DataFrame:
