@@ -41,15 +41,16 @@ def half_even_quotient(num: Column, den: Column) -> Column:
     """
     num = num.cast(LongType())
     den = den.cast(LongType())
+    den = F.when(den > 0, den)
     rem = F.pmod(num, den)
-    quo = ((num - rem) / den).cast(LongType())
+    quo = F.call_function("div", num - rem, den)  # "/" would go through a double
     twice = rem * 2
     bumped = (
         F.when(twice > den, quo + 1)
         .when((twice == den) & (F.pmod(quo, F.lit(2)) == 1), quo + 1)
         .otherwise(quo)
     )
-    return F.when(den > 0, bumped)
+    return F.when(den.isNotNull(), bumped)
 
 
 def cents_ratio(num_cents: Column, den: Column) -> Column:

@@ -25,8 +25,11 @@ def strip_unicode(c: Column | str) -> Column:
 
 
 def normalize_title(c: Column | str) -> Column:
-    """Merge key of a title: edge whitespace stripped, then lower-cased; inner text kept."""
-    return F.lower(strip_unicode(F.coalesce(_col(c), F.lit(""))))
+    """Merge key of a title: edge whitespace stripped, then lower-cased; inner text kept.
+
+    Lower-casing a capital sigma depends on its place in the word, so both small sigmas count as one.
+    """
+    return F.translate(F.lower(strip_unicode(F.coalesce(_col(c), F.lit("")))), "ς", "σ")
 
 
 def split_list(c: Column | str) -> Column:

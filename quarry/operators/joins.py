@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 # Keys with at least this many rows on the large side are joined by broadcast.
 MIN_HOT_ROWS = 1 << 16
-# The most hot keys that may be broadcast; the threshold rises so that no more can qualify.
-MAX_HOT_KEYS = 1024
+# The most hot keys in one broadcast, about; more of them take several.
+BROADCAST_KEYS = 1 << 18
 
 
 def join_splitting_hot_keys(
@@ -19,20 +19,24 @@ def join_splitting_hot_keys(
     key: str,
     weight: str,
     min_hot_rows: int = MIN_HOT_ROWS,
-    max_hot_keys: int = MAX_HOT_KEYS,
+    broadcast_keys: int = BROADCAST_KEYS,
 ) -> DataFrame:
     """Inner join of ``large`` with ``per_key`` (one row per ``key``) that splits off hot keys.
 
     ``per_key[weight]`` is the number of ``large`` rows of each key, usually taken in the same
-    aggregation that built ``per_key``. Keys holding at least ``max(min_hot_rows,
-    total / max_hot_keys)`` rows - so never more than ``max_hot_keys`` of them - are joined by a
-    broadcast hash join, which needs no shuffle of ``large``. The remaining rows are filtered by a
-    broadcast anti join before their shuffle join, so a hot key never lands whole in one task.
+    aggregation that built ``per_key``. Every key holding at least ``min_hot_rows`` rows is joined by
+    a broadcast hash join, which needs no shuffle of ``large``, however many such keys there are:
+    they are broadcast in parts of about ``broadcast_keys``. The remaining rows are filtered by
+    broadcast anti joins before their shuffle join, so a hot key never lands whole in one task.
     """
-    total = per_key.agg(F.sum(weight)).first()[0] or 0
-    threshold = max(min_hot_rows, math.ceil(total / max_hot_keys))
-    hot = per_key.filter(F.col(weight) >= threshold).drop(weight)
-    cold = per_key.filter(F.col(weight) < threshold).drop(weight)
-    hot_part = large.join(F.broadcast(hot), key, "inner")
-    cold_part = large.join(F.broadcast(hot.select(key)), key, "left_anti").join(cold, key, "inner")
-    return hot_part.unionByName(cold_part)
+    hot = per_key.filter(F.col(weight) >= min_hot_rows).drop(weight)
+    cold = per_key.filter(F.col(weight) < min_hot_rows).drop(weight)
+    parts = math.ceil(hot.count() / broadcast_keys)
+    joined, rest = None, large
+    for part in range(parts):
+        some = hot.filter(F.pmod(F.xxhash64(key), F.lit(parts)) == part)
+        found = large.join(F.broadcast(some), key, "inner")
+        joined = found if joined is None else joined.unionByName(found)
+        rest = rest.join(F.broadcast(some.select(key)), key, "left_anti")
+    cold_part = rest.join(cold, key, "inner")
+    return cold_part if joined is None else joined.unionByName(cold_part)

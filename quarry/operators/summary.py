@@ -40,7 +40,10 @@ PIPELINE_METADATA = {
 
 
 def _ts(as_of: datetime | None) -> Column:
-    return F.lit(as_of).cast("timestamp_ntz") if as_of is not None else F.localtimestamp()
+    """The given wall-clock time as it is; as text, since Python datetimes pass through a time zone."""
+    if as_of is None:
+        return F.localtimestamp()
+    return F.lit(as_of.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def analysis_summary(
@@ -130,7 +133,7 @@ def _as_text(c: Column, dtype) -> Column:
     if isinstance(dtype, StringType):
         return c
     if isinstance(dtype, (StructType, MapType, ArrayType)):
-        return F.to_json(c)
+        return F.to_json(c, {"ignoreNullFields": "false"})
     return c.cast("string")
 
 
@@ -321,3 +324,25 @@ def quality_report(
     return rows.agg(F.concat(checks, F.array(overall)).alias("r")).select(
         F.explode("r").alias("r")
     ).select("r.*")
+
+
+def failed_report(raw: DataFrame, missing: list[str]) -> DataFrame:
+    """The report of a table that lacks required columns or has no rows: its checks and a failed
+    'overall' row."""
+    rows = raw.agg(F.count(F.lit(1)).alias("n"))
+    columns = ", ".join(missing)
+    status = "FAIL" if missing else "PASS"
+    detail = f"missing: {columns}" if missing else "all required columns present"
+    checks = [
+        ("required_columns", F.lit(status), F.lit(float(len(raw.columns))), F.lit(detail)),
+        (
+            "row_count",
+            F.when(F.col("n") > 0, "PASS").otherwise("FAIL"),
+            F.col("n").cast("double"),
+            F.format_string("%d rows", "n"),
+        ),
+        ("overall", F.lit("FAIL"), F.lit(None).cast("double"), F.lit("2 checks")),
+    ]
+    names = ("check", "status", "value", "detail")
+    entries = [F.struct(*[c.alias(n) for c, n in zip((F.lit(k), *rest), names)]) for k, *rest in checks]
+    return rows.select(F.inline(F.array(*entries)))

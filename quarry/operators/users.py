@@ -13,24 +13,27 @@ from pyspark.sql import functions as F
 
 USER_COLUMNS = ("firstname", "lastname", "country", "username", "password", "email")
 
-# Only the fields that are read; everything else in a response is ignored by the parser.
-RESULTS_SCHEMA = (
-    "results array<struct<name: struct<first: string, last: string>, "
-    "location: struct<country: string>, "
-    "login: struct<username: string, password: string>, email: string>>"
-)
-
-
-def _first_user_fields(parsed: Column) -> dict[str, Column]:
-    first = F.get(parsed.getField("results"), 0)
-    return {
-        "firstname": first.getField("name").getField("first"),
-        "lastname": first.getField("name").getField("last"),
-        "country": first.getField("location").getField("country"),
-        "username": first.getField("login").getField("username"),
-        "password": first.getField("login").getField("password"),
-        "email": first.getField("email"),
-    }
+# Where the six values are in the first user.
+USER_PATHS = {
+    "firstname": "$.name.first",
+    "lastname": "$.name.last",
+    "country": "$.location.country",
+    "username": "$.login.username",
+    "password": "$.login.password",
+    "email": "$.email",
+}
+
+
+def json_object(body: Column) -> Column:
+    """``body`` as a variant if the whole of it is one JSON object, else null.
+
+    The parser stops at the end of the first value, so the body is parsed as the only element of an
+    array and as the only value of an object: what follows it would break one or the other.
+    """
+    listed = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    named = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    alone = F.try_variant_get(listed, "$[1]", "variant").isNull() & named.isNotNull()
+    return F.when(alone & body.rlike(r"^\s*\{"), F.try_variant_get(listed, "$[0]", "variant"))
 
 
 def classify_payloads(payloads: DataFrame) -> DataFrame:
@@ -44,18 +47,16 @@ def classify_payloads(payloads: DataFrame) -> DataFrame:
     parsed = payloads.select(
         "fetch_id",
         "status_code",
-        F.from_json("payload", RESULTS_SCHEMA).alias("_parsed"),
-        F.json_object_keys("payload").isNotNull().alias("_is_object"),
-    )
-    results = F.col("_parsed").getField("results")
-    fields = _first_user_fields(F.col("_parsed"))
+        json_object(F.col("payload")).alias("_body"),
+    ).withColumn("_user", F.try_variant_get("_body", "$.results[0]", "variant"))
+    fields = {k: F.try_variant_get("_user", path, "string") for k, path in USER_PATHS.items()}
     any_missing = F.lit(False)
     for c in fields.values():
         any_missing = any_missing | c.isNull()
     reason = (
         F.when(F.col("status_code").isNull() | (F.col("status_code") != 200), F.lit("status"))
-        .when(~F.col("_is_object"), F.lit("unparseable"))
-        .when(results.isNull() | (F.size(results) < 1), F.lit("no_results"))
+        .when(F.col("_body").isNull(), F.lit("unparseable"))
+        .when(F.col("_user").isNull(), F.lit("no_results"))
         .when(any_missing, F.lit("missing_field"))
     )
     classified = parsed.select(

@@ -113,13 +113,14 @@ def catalog_consolidation_job(
     # Stored once so that the key check and the staging write do not each rebuild it.
     staged = catalog_staging(spark, data_dir).checkpoint()
     catalog.require_unique_ids(staged)
+    # All of staging is replaced: a platform that is no longer delivered leaves no old rows.
     (
         staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static")
         .partitionBy("platform")
         .parquet(f"{out}/staging")
     )
-    merged = catalog.merge_titles(spark.read.parquet(f"{out}/staging"))
+    merged = catalog.merge_titles(spark.read.schema(staged.schema).parquet(f"{out}/staging"))
     merged.write.mode("overwrite").parquet(f"{out}/unified")
     unified = spark.read.parquet(f"{out}/unified")
     stats = catalog_queries.merge_stats(unified).first()
@@ -141,7 +142,10 @@ def catalog_delivery_replay(
     rebuilt from staging. The deliveries are listed from a small aggregate, one row each.
     """
     out = output_dir or new_run_dir(spark, "catalog_delivery_replay")
-    raw = titles(spark, data_dir)
+    # Stored by delivery, so that applying one reads only its own rows.
+    given = titles(spark, data_dir)
+    given.write.mode("overwrite").partitionBy("platform", "snapshot_date").parquet(f"{out}/deliveries")
+    raw = spark.read.schema(given.schema).parquet(f"{out}/deliveries")
     ranks = F.broadcast(
         platforms(spark, data_dir)
         .filter(F.col("platform").isin(*catalog.PLATFORMS))
@@ -197,7 +201,7 @@ def catalog_etl_job(spark: SparkSession, data_dir: str, output_dir: str | None =
     }
     for name, frame in analyses.items():
         frame.write.mode("overwrite").parquet(f"{out}/analyses/{name}")
-    staged = spark.read.parquet(f"{out}/staging")
+    staged = spark.read.schema(catalog_staging(spark, data_dir).schema).parquet(f"{out}/staging")
     first_seen = catalog.merge_titles(staged, keep_first_seen=True)
     catalog_queries.sample_multi_platform(first_seen).write.mode("overwrite").parquet(
         f"{out}/analyses/sample_multi_platform"
@@ -339,6 +343,7 @@ def search_bulk_export(
 ) -> DataFrame:
     """The unified catalog as bulk-index action and document lines, written as text files."""
     docs = bulk_documents(unified_catalog(spark, data_dir), "show_id", index)
+    docs = docs.checkpoint()  # stored once, for the files and for the caller
     path = output_dir or f"{new_run_dir(spark, 'search_bulk_export')}/bulk"
     write_bulk(docs, path)
     return docs

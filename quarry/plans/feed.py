@@ -11,10 +11,12 @@ FEED_COLUMNS = ("update_id", "batch_id", "written_at", "producer", "body")
 
 
 def append_feed(updates: DataFrame, feed_dir: str) -> None:
-    """Append producer runs to ``feed_dir``. Each run (``batch_id``) lands in one new file under
-    ``batch_id=<n>``, written in parallel with the other runs; existing files are never
-    rewritten, and rows are kept exactly."""
-    updates.repartition("batch_id").write.mode("append").partitionBy("batch_id").parquet(feed_dir)
+    """Append producer runs to ``feed_dir``, in the order of ``batch_id``.
+
+    Files hold ranges of runs: many small runs share a file, and a large run is split over several.
+    Existing files are never rewritten, and rows are kept exactly."""
+    ordered = updates.repartitionByRange("batch_id", "update_id").sortWithinPartitions("batch_id")
+    ordered.write.mode("append").parquet(feed_dir)
 
 
 def read_feed(spark: SparkSession, feed_dir: str) -> DataFrame:

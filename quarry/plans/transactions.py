@@ -39,6 +39,13 @@ def cleaned_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 SUMMARY_INPUT = ("row_id", "customer_id", "transaction_date", "transaction_amount", "transaction_type")
 
 
+def distinct_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cleaned transactions for analyses that ignore merchants, which therefore stay unfilled."""
+    raw = raw_transactions(spark, data_dir)
+    cleaning.require_columns(raw)
+    return cleaning.dedup_keep_first(raw)
+
+
 def summary_input(cleaned: DataFrame) -> DataFrame:
     """The cleaned columns the summary reads, stored once for its three sections."""
     return cleaned.select(*SUMMARY_INPUT).checkpoint()
@@ -184,12 +191,12 @@ def transaction_cleaning_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def customer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-customer spend, activity span, typical type and daily rate of cleaned rows."""
-    return metrics.customer_metrics(cleaned_transactions(spark, data_dir))
+    return metrics.customer_metrics(distinct_transactions(spark, data_dir))
 
 
 def customer_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per customer and month: spend and active days of cleaned rows."""
-    return metrics.customer_monthly_metrics(cleaned_transactions(spark, data_dir))
+    return metrics.customer_monthly_metrics(distinct_transactions(spark, data_dir))
 
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -199,42 +206,42 @@ def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend and distinct customers per calendar month of cleaned rows."""
-    return metrics.monthly_summary(cleaned_transactions(spark, data_dir))
+    return metrics.monthly_summary(distinct_transactions(spark, data_dir))
 
 
 def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend and distinct customers per date of cleaned rows."""
-    return metrics.daily_summary(cleaned_transactions(spark, data_dir))
+    return metrics.daily_summary(distinct_transactions(spark, data_dir))
 
 
 def monthly_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch estimate of distinct customers per month, for very large inputs."""
-    return metrics.monthly_customers_approx(cleaned_transactions(spark, data_dir))
+    return metrics.monthly_customers_approx(distinct_transactions(spark, data_dir))
 
 
 def weekday_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per day of week (Monday 0) of cleaned rows."""
-    return metrics.weekday_patterns(cleaned_transactions(spark, data_dir))
+    return metrics.weekday_patterns(distinct_transactions(spark, data_dir))
 
 
 def weekend_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend on weekend versus weekday dates of cleaned rows."""
-    return metrics.weekend_analysis(cleaned_transactions(spark, data_dir))
+    return metrics.weekend_analysis(distinct_transactions(spark, data_dir))
 
 
 def monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per ``yyyy-MM`` month of cleaned rows."""
-    return metrics.monthly_trends(cleaned_transactions(spark, data_dir))
+    return metrics.monthly_trends(distinct_transactions(spark, data_dir))
 
 
 def type_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend per transaction type as stored, of cleaned rows."""
-    return metrics.type_analysis(cleaned_transactions(spark, data_dir))
+    return metrics.type_analysis(distinct_transactions(spark, data_dir))
 
 
 def transaction_insights(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four spend analyses as one long table, from one grouping-sets pass."""
-    return metrics.transaction_insights(cleaned_transactions(spark, data_dir))
+    return metrics.transaction_insights(distinct_transactions(spark, data_dir))
 
 
 def assign_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,17 +251,17 @@ def assign_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct active customers per cohort month and period."""
-    return cohorts.cohort_table(cleaned_transactions(spark, data_dir))
+    return cohorts.cohort_table(distinct_transactions(spark, data_dir))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort cells with cohort size and the share still active."""
-    return cohorts.cohort_retention(cleaned_transactions(spark, data_dir))
+    return cohorts.cohort_retention(distinct_transactions(spark, data_dir))
 
 
 def cohort_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort counts and retention as one wide row per cohort month."""
-    retention = cohorts.cohort_retention(cleaned_transactions(spark, data_dir)).checkpoint()
+    retention = cohorts.cohort_retention(distinct_transactions(spark, data_dir)).checkpoint()
     return cohorts.cohort_matrix(retention)
 
 
@@ -293,7 +300,7 @@ def write_summary(
     spark: SparkSession, data_dir: str, path: str, as_of: datetime | None = None
 ) -> DataFrame:
     """Write the summary document to ``path`` and return it read back."""
-    cleaned = summary_input(cleaned_transactions(spark, data_dir))
+    cleaned = summary_input(distinct_transactions(spark, data_dir))
     write_json_document(build_summary(cleaned, as_of), path)
     return read_json_document(spark, path, summary.SUMMARY_SCHEMA)
 
@@ -349,7 +356,7 @@ def summary_validation(
 
     ``min_records`` and ``required_columns`` are accepted for compatibility and not checked.
     """
-    cleaned = summary_input(cleaned_transactions(spark, data_dir))
+    cleaned = summary_input(distinct_transactions(spark, data_dir))
     path = f"{new_run_dir(spark, 'summary_validation')}/checks"
     summary.summary_validation(build_summary(cleaned)).write.mode("overwrite").parquet(path)
     checks = spark.read.parquet(path)
@@ -358,10 +365,15 @@ def summary_validation(
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data-quality report of a run; a table that can't be analysed gives a report that fails."""
     raw = raw_transactions(spark, data_dir)
-    cleaned = summary_input(cleaning.clean_transactions(raw))
-    checks = summary.summary_validation(build_summary(cleaned))
     path = f"{new_run_dir(spark, 'quality_report')}/report"
+    missing = [c for c in cleaning.REQUIRED_COLUMNS if c not in raw.columns]
+    if missing or raw.isEmpty():
+        summary.failed_report(raw, missing).write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+    cleaned = summary_input(cleaning.dedup_keep_first(raw))
+    checks = summary.summary_validation(build_summary(cleaned))
     _quality_report(spark, raw, checks, quality.outliers_iqr(raw)).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

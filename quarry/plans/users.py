@@ -12,8 +12,8 @@ from quarry.sources.tables import USER_PAYLOADS, read_table
 
 # The users table: six non-null text columns.
 USERS_DDL = (
-    "firstname VARCHAR(1024), lastname VARCHAR(1024), country VARCHAR(1024), "
-    "username VARCHAR(1024), password VARCHAR(1024), email VARCHAR(1024)"
+    "firstname STRING, lastname STRING, country STRING, "
+    "username STRING, password STRING, email STRING"
 )
 
 
@@ -48,7 +48,8 @@ def user_ingestion_job(
 
 def users_csv_export(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Header-less CSV lines of the flattened users, written as text files (replacing)."""
-    lines = users.users_csv_lines(users.flatten_users(payloads(spark, data_dir)))
+    # Stored once, for the files and for the caller.
+    lines = users.users_csv_lines(users.flatten_users(payloads(spark, data_dir))).checkpoint()
     path = output_dir or f"{new_run_dir(spark, 'users_csv_export')}/users_csv"
     lines.select("line").write.mode("overwrite").text(path)
     return lines

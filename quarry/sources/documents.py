@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# Keeps microseconds, which the default drops when writing.
+TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+
 
 def write_json_document(df: DataFrame, path: str) -> None:
     """Write a small result (one or a few rows) as one JSON-lines file, replacing ``path``.
 
     Null fields are written too, so the document always has every field.
     """
-    df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).json(path)
+    df.coalesce(1).write.mode("overwrite").option("ignoreNullFields", False).option(
+        "timestampNTZFormat", TIMESTAMP_FORMAT
+    ).json(path)
 
 
 def read_json_document(
@@ -23,6 +28,7 @@ def read_json_document(
     instead of one document per line.
     """
     reader = spark.read.option("multiLine", multiline)
+    reader = reader.option("timestampNTZFormat", TIMESTAMP_FORMAT)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from tests.conftest import TABLES
+from tests.fixtures import TABLES
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -1,67 +1,3 @@
-"""Shared fixtures: one local Spark session and the folder of generated test tables.
+"""Makes the shared fixtures known to the tests of this folder."""
 
-``TEST_DATA_DIR`` names the folder that holds ``sf0.001``, ``sf0.01`` and ``sf0.1``.
-"""
-
-from __future__ import annotations
-
-import os
-import tempfile
-
-import pytest
-from pyspark.sql import SparkSession
-
-TABLES = (
-    "customer_transactions",
-    "catalog_titles",
-    "platforms",
-    "user_payloads",
-    "feed_updates",
-)
-
-
-def data_root() -> str:
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
-    return root
-
-
-@pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    scratch = tempfile.mkdtemp(prefix="quarry-tests-")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("quarry-tests")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
-        .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
-        .getOrCreate()
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    session.sparkContext.setCheckpointDir(f"{scratch}/checkpoints")
-    yield session
-    session.stop()
-
-
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return os.path.join(data_root(), "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def sf0001() -> str:
-    return os.path.join(data_root(), "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def odd_dir() -> str:
-    return os.path.join(data_root(), "odd")
-
-
-@pytest.fixture()
-def scratch_dir() -> str:
-    return tempfile.mkdtemp(prefix="quarry-case-")
+from tests.fixtures import *  # the fixtures are found by name
