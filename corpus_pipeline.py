@@ -18,16 +18,20 @@ from quarry.llm.language_id import UNDETERMINED, identify_languages
 from quarry.llm.line_dedup import remove_repeated_lines
 from quarry.llm.ngram_join import near_groups
 from quarry.llm.piece_codec import encode_texts
-from quarry.llm.storage import shared_dir
+from quarry.llm.storage import shared_dir, stored
 from quarry.sources.tables import read_table
 
 #: A document whose likeliest language has a smaller share of its words is rejected.
 LEAST_LANGUAGE_SHARE = 0.3
+#: Ids of rejected documents that may be sent to all executors; more are joined by a shuffle.
+BROADCAST_IDS = 1_000_000
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """``docs`` but for those whose ``doc_id`` is in ``rejected``."""
-    ids = rejected.select(F.col("doc_id").alias("rejected_id")).distinct()
+    ids = stored(rejected.select(F.col("doc_id").alias("rejected_id")).distinct())
+    if ids.count() <= BROADCAST_IDS:  # then the texts need no shuffle
+        ids = F.broadcast(ids)
     return docs.join(ids, F.col("doc_id").cast("long").eqNullSafe(F.col("rejected_id")), "left_anti")
 
 

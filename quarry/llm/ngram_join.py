@@ -92,7 +92,9 @@ def part_keys(sets: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarra
     return np.concatenate(keys), np.concatenate(owners)
 
 
-def _features(size: int, percent: int):
+def _features(size: int, percent: int, with_parts: bool):
+    """Size and hashes of each text's set, and the keys of its parts if they are asked for."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in by_bytes(batch, "text", BATCH_BYTES):
@@ -106,7 +108,9 @@ def _features(size: int, percent: int):
                 own = np.array([x if x is not None else 0 for x in ids.to_pylist()], dtype=np.int64)
                 set_a[sizes == 0] = mix(own.astype(np.uint64))[sizes == 0]
                 set_b[sizes == 0] = own.astype(np.uint64)[sizes == 0]
-                keys, owners = part_keys(sets, at, percent)
+                keys, owners = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+                if with_parts:
+                    keys, owners = part_keys(sets, at, percent)
                 _, once = np.unique(set_a, return_index=True)
                 keep = np.isin(owners, once)
                 keys, owners = keys[keep], owners[keep]
@@ -286,13 +290,12 @@ def near_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     by links. A null, empty or blank text has no shingles and is its own group. Repeated rows are in
     one group; ``component_id`` is null only if every ``doc_id`` of the group is.
     """
-    features = stored(
-        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
-            _features(size, percent), FEATURES
-        )
-    )
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    features = stored(texts.mapInArrow(_features(size, percent, False), FEATURES).drop("parts"))
+    # The parts, many per text, go straight into their shuffle and are stored nowhere else.
+    parts = texts.mapInArrow(_features(size, percent, True), FEATURES)
     by_key = Window.partitionBy("key").orderBy("v")
-    keys = features.select(F.col("set_a").alias("v"), F.explode("parts").alias("key"))
+    keys = parts.select(F.col("set_a").alias("v"), F.explode("parts").alias("key"))
     candidates = keys.withColumn("u", F.first("v").over(by_key)).where("u != v").select("u", "v")
     clusters = connected_components(candidates.distinct())
 
@@ -304,8 +307,7 @@ def near_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     )
     wanted = F.broadcast(members) if members.count() <= BROADCAST_ROWS else members
     arrays = (
-        docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-        .join(wanted, "doc_id")
+        texts.join(wanted, "doc_id")
         .select("cluster", "node", "text")
         .mapInArrow(_arrays(size), "cluster long, node long, n long, shingles binary")
     )
