@@ -3,10 +3,11 @@
 Two documents are linked when the Jaccard similarity of their sets of distinct word shingles
 reaches a threshold. The search is exact:
 
-1. *Candidates.* Sets are cut into parts by hash, a few more parts than two linked sets can differ
-   in elements, so linked sets share at least one whole part. The number of parts depends on a band
-   of set sizes, and a set takes part in its own band and in the next. Sets sharing a part are
-   chained by star edges, never listed in pairs.
+1. *Candidates.* Sets are cut into parts by hash, so many that more parts are filled than two linked
+   sets can differ in elements; linked sets so share at least one whole part. The number of parts
+   depends on a band of set sizes, and a set takes part in its own band and in the next. The rare set
+   with too few filled parts is a candidate for all others like it. Sets sharing a part are chained
+   by star edges, never listed in pairs.
 2. *Tiles.* Connected candidates are compared in tiles of bounded weight: small clusters share a
    tile, large ones are split by size band and block, and only blocks of neighbouring bands meet.
 3. *Comparison.* In a tile, common bits of hashed bitmaps bound the overlap from above; only pairs
@@ -16,7 +17,9 @@ reaches a threshold. The search is exact:
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -33,11 +36,12 @@ TILE_WEIGHT = 8_000_000
 DOCUMENT_WEIGHT = 2_000
 #: Bytes of text that a task takes up at a time.
 BATCH_BYTES = 8_000_000
-#: Candidate rows that may be sent to all executors (24 bytes each); more are joined by a shuffle.
-BROADCAST_ROWS = 1_000_000
-#: Whole parts that linked sets share beyond the first, so that empty parts cannot hide a link.
-SPARE_PARTS = 2
+#: Tiles of candidates that may be sent to all executors (under 64 bytes each); more are joined by a shuffle.
+BROADCAST_TILES = 500_000
+#: Standard deviations by which a set's expected number of filled parts exceeds the differing ones.
+FILLED_MARGIN = 4
 
+TILES = "array<struct<tile:bigint,part:bigint,side:int>>"
 FEATURES = "doc_id long, n_shingles long, set_a long, set_b long, parts array<long>"
 
 
@@ -60,6 +64,20 @@ def _set_sums(sets: np.ndarray, at: np.ndarray, full: np.ndarray) -> np.ndarray:
     return sums
 
 
+@lru_cache(maxsize=4096)
+def part_count(smallest: int, differ: int) -> int:
+    """Number of parts of which a set of ``smallest`` elements or more most likely fills over ``differ``."""
+    count = differ + 1
+    while count <= 8 * smallest:
+        mean = smallest / count
+        empty = math.exp(-mean)
+        spread = math.sqrt(count * empty * (1 - (1 + mean) * empty))
+        if count * (1 - empty) - FILLED_MARGIN * spread > differ:
+            return count
+        count += 1 + count // 64
+    return count
+
+
 def part_keys(sets: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Keys of the parts of every set, and the index of the set that each belongs to."""
     sizes = np.diff(at)
@@ -72,10 +90,15 @@ def part_keys(sets: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarra
         used = np.flatnonzero((sizes > 0) & (differ > 0))
         if not len(used):
             continue
+        # The smallest sets of a group are those of the band before.
+        counts = np.zeros(len(starts), dtype=np.uint64)
+        for g in np.unique(group[used]):
+            most = (100 - percent) * 2 * (starts[g + 1] - 1) // (100 + percent)
+            counts[g] = part_count(int(starts[max(g - 1, 0)]), int(most))
         owner = np.repeat(used, sizes[used])
         elements = np.concatenate([np.arange(at[d], at[d + 1]) for d in used])
         hashes = sets[elements]
-        count = (differ[owner] + 1 + SPARE_PARTS).astype(np.uint64)
+        count = counts[group[owner]]
         part = (hashes >> np.uint64(32)) * count >> np.uint64(32)
         first = np.ones(len(part), dtype=bool)
         first[1:] = (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])
@@ -144,12 +167,11 @@ def _arrays(size: int):
                 same = np.flatnonzero(sums == piece.column("node").to_numpy())
                 yield pa.RecordBatch.from_arrays(
                     [
-                        piece.column("cluster").take(pa.array(same)),
+                        piece.column("tiles").take(pa.array(same)),
                         piece.column("node").take(pa.array(same)),
-                        pa.array(np.diff(at)[same]),
                         pa.array([sets[at[d] : at[d + 1]].tobytes() for d in same], pa.binary()),
                     ],
-                    names=["cluster", "node", "n", "shingles"],
+                    names=["tiles", "node", "shingles"],
                 )
 
     return run
@@ -223,7 +245,7 @@ def _compare(percent: int):
 
 
 def _tiles(members: DataFrame, percent: int) -> DataFrame:
-    """Rows of ``members`` dealt to tiles: columns tile, part, side, node and shingles.
+    """``doc_id`` and ``node`` of ``members`` with the ``tiles`` they go to: tile, part and side of each.
 
     A cluster below the weight of a tile is one part of a shared tile. A heavier one is cut into
     blocks by size band and hash; a block meets the blocks of its own band and of the next.
@@ -242,12 +264,8 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
     )
     bins = (clusters.agg(F.sum("weight")).first()[0] or 0) // TILE_WEIGHT + 1
     rows = members.join(clusters, "cluster")
-    small = rows.where(F.col("weight") <= TILE_WEIGHT).select(
-        F.pmod(F.xxhash64("cluster"), F.lit(bins)).alias("tile"),
-        F.col("cluster").alias("part"),
-        F.lit(0).alias("side"),
-        "node",
-        "shingles",
+    alone = F.struct(
+        F.pmod(F.xxhash64("cluster"), F.lit(bins)).alias("tile"), F.col("cluster").alias("part"), F.lit(0).alias("side")
     )
     block = F.pmod(F.xxhash64("node"), F.col("layout")[F.col("band")])
 
@@ -261,23 +279,18 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
             if step == 0:
                 first, second = F.least(here, there), F.greatest(here, there)
                 side = F.when(here == there, 0).when(here < there, 0).otherwise(1)
-                return F.struct(F.xxhash64("cluster", "band", first, "band", second).alias("tile"), side.alias("side"))
+                tile = F.xxhash64("cluster", "band", first, "band", second)
+                return F.struct(tile.alias("tile"), tile.alias("part"), side.alias("side"))
             low = F.least(F.col("band"), F.col("band") + step)
             first, second = (here, there) if step > 0 else (there, here)
-            return F.struct(
-                F.xxhash64("cluster", low, first, low + 1, second).alias("tile"),
-                F.lit(0 if step > 0 else 1).alias("side"),
-            )
-
-        return F.coalesce(F.transform(others, name), F.array().cast("array<struct<tile:bigint,side:int>>"))
-
-    large = (
-        rows.where(F.col("weight") > TILE_WEIGHT)
-        .withColumn("block", block)
-        .withColumn("meet", F.explode(F.concat(meeting(-1), meeting(0), meeting(1))))
-        .select("meet.tile", F.col("meet.tile").alias("part"), "meet.side", "node", "shingles")
-    )
-    return small.unionByName(large)
+            tile = F.xxhash64("cluster", low, first, low + 1, second)
+            return F.struct(tile.alias("tile"), tile.alias("part"), F.lit(0 if step > 0 else 1).alias("side"))
+
+        return F.coalesce(F.transform(others, name), F.array().cast(TILES))
+
+    shared = F.concat(meeting(-1), meeting(0), meeting(1))
+    tiles = F.when(F.col("weight") <= TILE_WEIGHT, F.array(alone)).otherwise(shared)
+    return rows.withColumn("block", block).select("doc_id", "node", tiles.cast(TILES).alias("tiles"))
 
 
 def near_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -302,17 +315,17 @@ def near_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     sets = features.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first_id"))
     members = stored(
         clusters.join(sets, F.col("node") == F.col("set_a")).select(
-            F.col("component").alias("cluster"), "node", F.col("first_id").alias("doc_id")
+            F.col("component").alias("cluster"), "node", F.col("first_id").alias("doc_id"), F.col("n_shingles").alias("n")
         )
     )
-    wanted = F.broadcast(members) if members.count() <= BROADCAST_ROWS else members
-    arrays = (
-        texts.join(wanted, "doc_id")
-        .select("cluster", "node", "text")
-        .mapInArrow(_arrays(size), "cluster long, node long, n long, shingles binary")
-    )
+    # Tiles are dealt before the shingles exist, so these are shuffled once and stored nowhere else.
+    dealt = stored(_tiles(members, percent))
+    wanted = F.broadcast(dealt) if (dealt.agg(F.sum(F.size("tiles"))).first()[0] or 0) <= BROADCAST_TILES else dealt
     links = (
-        _tiles(stored(arrays), percent)
+        texts.join(wanted, "doc_id")
+        .select("tiles", "node", "text")
+        .mapInArrow(_arrays(size), f"tiles {TILES}, node long, shingles binary")
+        .select(F.inline("tiles"), "node", "shingles")
         .groupBy("tile")
         .applyInArrow(_compare(percent), "u long, v long")
     )
