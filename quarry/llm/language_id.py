@@ -33,7 +33,7 @@ LEXICON_COUNT = 4
 STEPS, RATE, PENALTY = 30, 0.3, 1e-4
 #: A chain of words ends with its line, or after this many words.
 CHAIN_WORDS = 512
-SLICE_BYTES = 8_000_000
+SLICE_BYTES = 4_000_000
 REMEMBERED_WORDS = 1_000_000
 UNDETERMINED = "und"
 

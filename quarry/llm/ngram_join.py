@@ -35,7 +35,7 @@ from quarry.sources.tables import read_table
 TILE_WEIGHT = 8_000_000
 DOCUMENT_WEIGHT = 2_000
 #: Bytes of text that a task takes up at a time.
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 4_000_000
 #: Tiles of candidates that may be sent to all executors (under 64 bytes each); more are joined by a shuffle.
 BROADCAST_TILES = 500_000
 #: Standard deviations by which a set's expected number of filled parts exceeds the differing ones.

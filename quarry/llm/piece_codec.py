@@ -30,7 +30,9 @@ from quarry.sources.tables import read_table
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 #: Bytes of text encoded at a time in a task; one longer text is encoded by itself.
-BATCH_BYTES = 8_000_000
+BATCH_BYTES = 2_000_000
+#: New words that are encoded at a time; the tokenizer needs about 1 KB for each until it is done.
+WORDS_AT_ONCE = 20_000
 #: Words whose pieces a process remembers (about 60 bytes each); it starts anew beyond that.
 REMEMBERED_WORDS = 2_000_000
 
@@ -215,8 +217,10 @@ class Encoder:
             self._forget()
         new = np.flatnonzero(~np.isin(distinct, self.keys, assume_unique=True))
         data = raw.tobytes()
-        words = [" " * int(before[i]) + data[firsts[i] : ends[i]].decode() for i in example[new]]
-        self._remember(distinct[new], words)
+        for k in range(0, len(new), WORDS_AT_ONCE):
+            some = new[k : k + WORDS_AT_ONCE]
+            words = [" " * int(before[i]) + data[firsts[i] : ends[i]].decode() for i in example[some]]
+            self._remember(distinct[some], words)
         rows = self.rows[np.searchsorted(self.keys, distinct)][place]
         each = self.sizes[rows]
         ids_at = np.concatenate([[0], np.cumsum(each)])
