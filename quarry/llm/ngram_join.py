@@ -3,11 +3,10 @@
 Two documents are linked when the Jaccard similarity of their sets of distinct word shingles
 reaches a threshold. The search is exact:
 
-1. *Candidates.* Sets are cut into parts by hash, so many that more parts are filled than two linked
-   sets can differ in elements; linked sets so share at least one whole part. The number of parts
-   depends on a band of set sizes, and a set takes part in its own band and in the next. The rare set
-   with too few filled parts is a candidate for all others like it. Sets sharing a part are chained
-   by star edges, never listed in pairs.
+1. *Candidates.* A set's elements are ordered by hash, and its first ones, somewhat more than it may
+   differ in, are its keys. Linked sets then share a known number of keys. Sets with fewer keys that any
+   other set has are alone. Of the others' shared keys, only the rarest are needed for linked sets to
+   meet in one; sets that meet are chained by star edges, never listed in pairs.
 2. *Tiles.* Connected candidates are compared in tiles of bounded weight: small clusters share a
    tile, large ones are split by size band and block, and only blocks of neighbouring bands meet.
 3. *Comparison.* In a tile, common bits of hashed bitmaps bound the overlap from above; only pairs
@@ -17,9 +16,7 @@ reaches a threshold. The search is exact:
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -38,11 +35,12 @@ DOCUMENT_WEIGHT = 2_000
 BATCH_BYTES = 4_000_000
 #: Tiles of candidates that may be sent to all executors (under 64 bytes each); more are joined by a shuffle.
 BROADCAST_TILES = 500_000
-#: Standard deviations by which a set's expected number of filled parts exceeds the differing ones.
-FILLED_MARGIN = 4
+#: Share of a set's size, in percent, that linked sets have in common among their keys. More make more
+#: keys, but leave fewer sets to compare.
+SHARED_KEYS = 10
 
 TILES = "array<struct<tile:bigint,part:bigint,side:int>>"
-FEATURES = "doc_id long, n_shingles long, set_a long, set_b long, parts array<long>"
+FEATURES = "doc_id long, n_shingles long, set_a long, set_b long, needed long, keys array<long>"
 
 
 def size_bands(percent: int, largest: int) -> np.ndarray:
@@ -64,59 +62,20 @@ def _set_sums(sets: np.ndarray, at: np.ndarray, full: np.ndarray) -> np.ndarray:
     return sums
 
 
-@lru_cache(maxsize=4096)
-def part_count(smallest: int, differ: int) -> int:
-    """Number of parts of which a set of ``smallest`` elements or more most likely fills over ``differ``."""
-    count = differ + 1
-    while count <= 8 * smallest:
-        mean = smallest / count
-        empty = math.exp(-mean)
-        spread = math.sqrt(count * empty * (1 - (1 + mean) * empty))
-        if count * (1 - empty) - FILLED_MARGIN * spread > differ:
-            return count
-        count += 1 + count // 64
-    return count
-
-
-def part_keys(sets: np.ndarray, at: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the parts of every set, and the index of the set that each belongs to."""
-    sizes = np.diff(at)
-    starts = size_bands(percent, int(sizes.max(initial=1)))
-    band = np.searchsorted(starts, sizes, side="right") - 1
-    keys, owners = [], []
-    for step in (0, 1):
-        group = band + step
-        differ = (100 - percent) * 2 * (starts[np.clip(group, 0, None) + 1] - 1) // (100 + percent)
-        used = np.flatnonzero((sizes > 0) & (differ > 0))
-        if not len(used):
-            continue
-        # The smallest sets of a group are those of the band before.
-        counts = np.zeros(len(starts), dtype=np.uint64)
-        for g in np.unique(group[used]):
-            most = (100 - percent) * 2 * (starts[g + 1] - 1) // (100 + percent)
-            counts[g] = part_count(int(starts[max(g - 1, 0)]), int(most))
-        owner = np.repeat(used, sizes[used])
-        elements = np.concatenate([np.arange(at[d], at[d + 1]) for d in used])
-        hashes = sets[elements]
-        count = counts[group[owner]]
-        part = (hashes >> np.uint64(32)) * count >> np.uint64(32)
-        first = np.ones(len(part), dtype=bool)
-        first[1:] = (part[1:] != part[:-1]) | (owner[1:] != owner[:-1])
-        first = np.flatnonzero(first)
-        label = mix(part[first] * np.uint64(1_000_003) + group[owner[first]].astype(np.uint64))
-        keys.append(mix(np.add.reduceat(mix(hashes), first) ^ label))
-        owners.append(owner[first])
-        filled = np.bincount(owner[first], minlength=len(sizes))
-        sparse = used[filled[used] <= differ[used]]
-        keys.append(mix(group[sparse].astype(np.uint64) ^ np.uint64(0xE3779B97F4A7C155)))
-        owners.append(sparse)
-    if not keys:
-        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
-    return np.concatenate(keys), np.concatenate(owners)
-
-
-def _features(size: int, percent: int, with_parts: bool):
-    """Size and hashes of each text's set, and the keys of its parts if they are asked for."""
+def key_counts(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """For sets of these sizes, the number of keys, and how many of them any linked set has as well.
+
+    A set shares at least ``percent`` % of its elements with a linked one. So if the first ``shared``
+    common elements are wanted, they are found among as many elements plus those that may differ. The
+    smallest set that can be linked says how many that are at least.
+    """
+    common = -(-percent * sizes // 100)
+    shared = -(-SHARED_KEYS * sizes // 100)
+    return np.where(sizes > 0, sizes - common + shared, 0), -(-SHARED_KEYS * common // 100)
+
+
+def _features(size: int, percent: int):
+    """Size, hashes and keys of each text's set; of equal sets in a batch, one has the keys."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -131,26 +90,22 @@ def _features(size: int, percent: int, with_parts: bool):
                 own = np.array([x if x is not None else 0 for x in ids.to_pylist()], dtype=np.int64)
                 set_a[sizes == 0] = mix(own.astype(np.uint64))[sizes == 0]
                 set_b[sizes == 0] = own.astype(np.uint64)[sizes == 0]
-                keys, owners = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-                if with_parts:
-                    keys, owners = part_keys(sets, at, percent)
+                counts, needed = key_counts(sizes, percent)
                 _, once = np.unique(set_a, return_index=True)
-                keep = np.isin(owners, once)
-                keys, owners = keys[keep], owners[keep]
-                order = np.argsort(owners, kind="stable")
-                lists_at = np.searchsorted(owners[order], np.arange(len(piece) + 1))
-                parts = pa.ListArray.from_arrays(
-                    pa.array(lists_at.astype(np.int32)), pa.array(keys[order].view(np.int64))
-                )
+                counts[np.setdiff1d(np.arange(len(sizes)), once)] = 0
+                keys_at = np.concatenate([[0], np.cumsum(counts)])
+                keys = sets[np.repeat(at[:-1] - keys_at[:-1], counts) + np.arange(keys_at[-1])]
+                lists = pa.ListArray.from_arrays(pa.array(keys_at.astype(np.int32)), pa.array(keys.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [
                         ids.cast(pa.int64()),
                         pa.array(sizes.astype(np.int64)),
                         pa.array(set_a.view(np.int64)),
                         pa.array(set_b.view(np.int64)),
-                        parts,
+                        pa.array(needed),
+                        lists,
                     ],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "parts"],
+                    names=["doc_id", "n_shingles", "set_a", "set_b", "needed", "keys"],
                 )
 
     return run
@@ -293,6 +248,26 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
     return rows.withColumn("block", block).select("doc_id", "node", tiles.cast(TILES).alias("tiles"))
 
 
+def _candidates(features: DataFrame) -> DataFrame:
+    """Edges ``u``, ``v`` that connect all sets which may be linked.
+
+    Keys are counted by aggregation before rows are joined to them, so that a key of very many sets is
+    counted in parts, and its rows may be split over tasks.
+    """
+    keys = features.select(F.col("set_a").alias("v"), "needed", F.explode("keys").alias("key"))
+    shared = (
+        keys.groupBy("key")
+        .agg(F.count(F.lit(1)).alias("n"), F.min("v").alias("low"), F.max("v").alias("high"))
+        .where("low != high")
+        .select("key", "n")
+    )
+    held = keys.join(shared, "key").groupBy("v", "needed").agg(F.sort_array(F.collect_set(F.struct("n", "key"))).alias("held"))
+    rarest = F.slice("held", 1, F.size("held") - F.col("needed").cast("int") + 1)
+    meeting = stored(held.where("size(held) >= needed").select("v", F.explode(rarest["key"]).alias("key")))
+    first = meeting.groupBy("key").agg(F.min("v").alias("u"))
+    return meeting.join(first, "key").where("u != v").select("u", "v").distinct()
+
+
 def near_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Group of every document, by links of at least ``percent`` % Jaccard similarity.
 
@@ -304,13 +279,8 @@ def near_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     one group; ``component_id`` is null only if every ``doc_id`` of the group is.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    features = stored(texts.mapInArrow(_features(size, percent, False), FEATURES).drop("parts"))
-    # The parts, many per text, go straight into their shuffle and are stored nowhere else.
-    parts = texts.mapInArrow(_features(size, percent, True), FEATURES)
-    by_key = Window.partitionBy("key").orderBy("v")
-    keys = parts.select(F.col("set_a").alias("v"), F.explode("parts").alias("key"))
-    candidates = keys.withColumn("u", F.first("v").over(by_key)).where("u != v").select("u", "v")
-    clusters = connected_components(candidates.distinct())
+    features = stored(texts.mapInArrow(_features(size, percent), FEATURES))
+    clusters = connected_components(_candidates(features))
 
     sets = features.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first_id"))
     members = stored(

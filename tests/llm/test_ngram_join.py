@@ -51,16 +51,18 @@ def test_repeated_rows_and_empty_table(spark):
     assert ngram_join.near_groups(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
-def test_linked_sets_share_a_part():
+@pytest.mark.parametrize("percent", [80, 90])
+def test_linked_sets_share_the_needed_keys(percent):
     rng = np.random.default_rng(3)
-    for size in (3, 10, 19, 40, 200, 1000):
-        a = np.unique(rng.integers(0, 2**63, size, dtype=np.uint64))
-        for changed in range(0, size // 18 + 1):
-            b = np.unique(np.append(a[changed:], rng.integers(0, 2**63, changed, dtype=np.uint64)))
-            if changed and 100 * (size - changed) < 90 * (size + changed):
+    for size in (1, 3, 10, 19, 40, 200, 1000):
+        for only_a, only_b in [(0, 0), *rng.integers(0, size // 4 + 1, (40, 2))]:
+            if 100 * size < percent * (size + only_a + only_b):
                 continue
-            keys, owners = ngram_join.part_keys(np.concatenate([a, b]), np.array([0, len(a), len(a) + len(b)]), 90)
-            assert not changed or set(keys[owners == 0]) & set(keys[owners == 1])
+            values = rng.permutation(size + only_a + only_b)
+            sets = [np.sort(values[: size + only_a]), np.sort(np.append(values[:size], values[size + only_a :]))]
+            counts, needed = ngram_join.key_counts(np.array([len(s) for s in sets]), percent)
+            shared = np.intersect1d(*[s[:n] for s, n in zip(sets, counts)])
+            assert len(shared) >= needed.max() >= 1
 
 
 def test_odd_rows_stand_alone(spark):
