@@ -1,10 +1,10 @@
-"""Benchmark items inside documents, found by SimHash fingerprints of item-sized windows.
+"""Benchmark items inside documents, found by their rarest shingles and compared exactly.
 
-A window of a text that is as long as an item gets a 64-bit SimHash of its words. Fingerprints are cut
-into one block more than the search radius, so any two within the radius agree in a whole block; the
-blocks index the items. Every item found that way is compared exactly with the window: by the share
-of its five-word shingles, weighted by how few items have them. Windows in which shingles that no item has
-weigh too much to reach the threshold are left out before they are fingerprinted.
+A window of a text that is as long as an item is compared with it by the share of its five-word shingles,
+weighted by how few items have them. A window that reaches the threshold lacks little of the item, so
+it holds one of any shingles of the item that together weigh more than that. The rarest such
+shingles are the item's keys. Only the windows around a key are looked at, and none that can reach the
+threshold is left out.
 """
 
 from __future__ import annotations
@@ -16,88 +16,63 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.words import by_bytes, mix, shingle_hashes, word_hashes
+from quarry.llm.words import by_bytes, shingle_hashes, word_hashes
 from quarry.sources.tables import read_table
 
 #: Words of a shingle; items with fewer words say too little and are left out.
 SHINGLE = 5
-#: Largest number of differing bits of two fingerprints; they have one block more than that.
-RADIUS = 11
 #: Bytes of item texts that are sent to all executors at once; more items take more passes.
 PASS_BYTES = 16_000_000
 SLICE_BYTES = 8_000_000
-WINDOWS_AT_ONCE = 1 << 16
 _FILTER_BITS = 22
-
-
-def simhashes(words: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
-    """Fingerprints of the windows of ``size`` words that begin at ``starts`` (in order)."""
-    out = np.zeros(len(starts), dtype=np.uint64)
-    if not len(starts):
-        return out
-    first = int(starts[0])
-    part = mix(words[first : int(starts[-1]) + size])
-    for bit in range(64):
-        ones = np.concatenate([[0], np.cumsum(part >> np.uint64(bit) & np.uint64(1), dtype=np.int64)])
-        more = 2 * (ones[starts - first + size] - ones[starts - first]) > size
-        out |= more.astype(np.uint64) << np.uint64(bit)
-    return out
+#: Allowance for rounding in sums of weights.
+_ROUNDING = 1e-9
 
 
 class Items:
-    """Benchmark items indexed by the blocks of their fingerprints, apart for each length."""
+    """Benchmark items with the weights of their shingles, indexed by their keys."""
 
-    def __init__(self, ids: list, texts: pa.Array) -> None:
+    def __init__(self, ids: list, texts: pa.Array, threshold: float) -> None:
         words, at = word_hashes(texts)
         every = shingle_hashes(words, SHINGLE)
-        self.ids = ids
-        self.shingles: dict[int, tuple[np.ndarray, np.ndarray]] = {}
-        by_size: dict[int, list[int]] = {}
-        for i, size in enumerate(np.diff(at)):
-            if size >= SHINGLE:
-                own = every[at[i] : at[i + 1] - SHINGLE + 1]
-                self.shingles[i] = np.unique(own, return_counts=True)
-                by_size.setdefault(int(size), []).append(i)
+        self.ids, self.threshold = ids, threshold
+        self.sizes = np.diff(at)
+        self.shingles = {
+            int(i): np.unique(every[at[i] : at[i + 1] - SHINGLE + 1], return_counts=True)
+            for i in np.flatnonzero(self.sizes >= SHINGLE)
+        }
         held = [own for own, _ in self.shingles.values()]
-        self.known, owners = np.unique(np.concatenate(held), return_counts=True) if held else (np.zeros(0, np.uint64), np.zeros(0))
-        self.weights = 1 / np.maximum(owners, 1)
+        known, owners = np.unique(np.concatenate(held or [every[:0]]), return_counts=True)
+        self.shared, self.owners = known[owners > 1], owners[owners > 1]
+        keys = [self._keys(*own) for own in self.shingles.values()]
+        holders = np.repeat(np.array(list(self.shingles), dtype=np.int64), [len(k) for k in keys])
+        keys = np.concatenate(keys or [every[:0]])
+        order = np.argsort(keys, kind="stable")
+        self.keys, self.holders = keys[order], holders[order]
         self.filter = np.zeros(1 << _FILTER_BITS, dtype=bool)
-        self.filter[(self.known >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] = True
-        self.sizes: dict[int, tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]] = {}
-        for size, members in by_size.items():
-            prints = np.concatenate([simhashes(words, at[i : i + 1], size) for i in members])
-            tables = []
-            for block in range(RADIUS + 1):
-                values = _block(prints, block)
-                order = np.argsort(values, kind="stable")
-                tables.append((values[order], order))
-            self.sizes[size] = (np.array(members), prints, tables)
+        self.filter[(keys >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)] = True
 
     def weight(self, shingles: np.ndarray) -> np.ndarray:
         """Weight of each shingle; one that no item has counts as much as one that a single item has."""
-        at = np.searchsorted(self.known, shingles)
-        at[at == len(self.known)] = 0
-        return np.where(self.known[at] == shingles, self.weights[at], 1.0)
-
-    def contains(self, shingles: np.ndarray) -> np.ndarray:
-        """Places of the shingles that some item has."""
-        maybe = np.flatnonzero(self.filter[(shingles >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)])
-        return maybe[np.isin(shingles[maybe], self.known)]
-
-    def near(self, size: int, prints: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a window and an item of that size whose fingerprints are within the radius."""
-        members, own, tables = self.sizes[size]
-        pairs = []
-        for block, (values, order) in enumerate(tables):
-            wanted = _block(prints, block)
-            start, end = np.searchsorted(values, wanted), np.searchsorted(values, wanted, "right")
-            window = np.repeat(np.arange(len(prints)), end - start)
-            step = np.arange(len(window)) - np.repeat(np.cumsum(end - start) - (end - start), end - start)
-            item = order[np.repeat(start, end - start) + step]
-            close = np.bitwise_count(prints[window] ^ own[item]) <= RADIUS
-            pairs.append(window[close] * len(own) + item[close])
-        found = np.unique(np.concatenate(pairs))
-        return found // len(own), members[found % len(own)]
+        if not len(self.shared):
+            return np.ones(len(shingles))
+        at = np.minimum(np.searchsorted(self.shared, shingles), len(self.shared) - 1)
+        return np.where(self.shared[at] == shingles, 1 / self.owners[at], 1.0)
+
+    def _keys(self, own: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        """The rarest shingles of an item that weigh more than a window may lack."""
+        weights = self.weight(own)
+        order = np.argsort(-weights, kind="stable")
+        total = np.cumsum((weights * counts)[order])
+        return own[order[: np.searchsorted(total, (1 - self.threshold) * total[-1] + _ROUNDING, "right") + 1]]
+
+    def hits(self, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places of all keys among the shingles, each with every item that has the key."""
+        place = np.flatnonzero(self.filter[(shingles >> np.uint64(64 - _FILTER_BITS)).astype(np.int64)])
+        start = np.searchsorted(self.keys, shingles[place])
+        count = np.searchsorted(self.keys, shingles[place], "right") - start
+        step = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        return np.repeat(place, count), self.holders[np.repeat(start, count) + step]
 
     def similarity(self, item: int, shingles: np.ndarray) -> float:
         """Weighted Jaccard similarity of an item and a window, as multisets of shingles."""
@@ -108,56 +83,60 @@ class Items:
         total = float((self.weight(own) * own_counts).sum() + (self.weight(other) * counts).sum())
         return both / (total - both)
 
-
-def _block(prints: np.ndarray, block: int) -> np.ndarray:
-    low, high = 64 * block // (RADIUS + 1), 64 * (block + 1) // (RADIUS + 1)
-    return prints >> np.uint64(low) & np.uint64((1 << (high - low)) - 1)
-
-
-def _regions(hits: np.ndarray, owner: np.ndarray, at: np.ndarray, reach: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Stretches of text within ``reach`` words of a hit: first word, end and text of each."""
-    low, high = np.maximum(hits - reach, at[owner]), np.minimum(hits + reach, at[owner + 1])
-    opens = np.append(True, (low[1:] > high[:-1]) | (owner[1:] != owner[:-1]))
+    def best_window(self, item: int, shingles: np.ndarray, size: int) -> tuple[float, int]:
+        """Similarity and start of the most similar window of ``size`` words; the earliest of several."""
+        own, own_counts = self.shingles[item]
+        weights = self.weight(shingles)
+        at = np.minimum(np.searchsorted(own, shingles), len(own) - 1)
+        sums = np.zeros((2, len(shingles) + 1))
+        np.cumsum([weights, np.where(own[at] == shingles, weights, 0)], axis=1, out=sums[:, 1:])
+        span = size - SHINGLE + 1
+        whole, both = sums[:, span:] - sums[:, :-span]
+        total = float((self.weight(own) * own_counts).sum())
+        both = np.minimum(both, total)
+        # Exact but for shingles that a window repeats, which then count too often.
+        bound = both / (total + whole - both) + _ROUNDING
+        best = (0.0, 0)
+        for start in np.argsort(-bound, kind="stable"):
+            if bound[start] < max(best[0], self.threshold):
+                break
+            best = max(best, (self.similarity(item, shingles[start : start + span]), -int(start)))
+        return best[0], -best[1]
+
+
+def _regions(
+    hits: np.ndarray, found: np.ndarray, owner: np.ndarray, at: np.ndarray, sizes: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Stretches of text that hold all windows around an item's keys: a hit, first word and end of each."""
+    order = np.lexsort((hits, found))
+    hits, found, owner = hits[order], found[order], owner[order]
+    reach = sizes[found]
+    low, high = np.maximum(hits + SHINGLE - reach, at[owner]), np.minimum(hits + reach, at[owner + 1])
+    opens = np.append(True, (low[1:] > high[:-1]) | (owner[1:] != owner[:-1]) | (found[1:] != found[:-1]))
     first = np.flatnonzero(opens)
-    return low[first], high[np.append(first[1:], len(hits)) - 1], owner[first]
+    return order[first], low[first], high[np.append(first[1:], len(hits)) - 1]
 
 
-def matches(items: Items, texts: pa.Array, threshold: float) -> list[tuple[int, int, int, float]]:
+def matches(items: Items, texts: pa.Array) -> list[tuple[int, int, int, float]]:
     """Best window of each item in each text: text, item, first word and similarity."""
     words, at = word_hashes(texts)
-    hits = items.contains(shingle_hashes(words, SHINGLE))
+    shingles = shingle_hashes(words, SHINGLE)
+    hits, found = items.hits(shingles)
     owner = np.searchsorted(at, hits, side="right") - 1
     inside = hits + SHINGLE <= at[owner + 1]
-    hits, owner = hits[inside], owner[inside]
+    hits, found, owner = hits[inside], found[inside], owner[inside]
     if not len(hits):
         return []
-    # Only the stretches around hits are looked at from here on, one after the other.
-    low, high, text = _regions(hits, owner, at, max(items.sizes))
-    starts = np.concatenate([[0], np.cumsum(high - low)])
-    words = words[np.repeat(low - starts[:-1], high - low) + np.arange(starts[-1])]
-    shingles = shingle_hashes(words, SHINGLE)
-    known = np.isin(shingles, items.known)
-    weights = np.concatenate([[0], np.cumsum(np.where(known, items.weight(shingles), 0))])
-    foreign = np.concatenate([[0], np.cumsum(~known)])
-    region = np.repeat(np.arange(len(low)), high - low)
     best: dict[tuple[int, int], tuple[float, int]] = {}
-    for size in items.sizes:
-        place = np.arange(len(words) - size + 1)
-        place = place[region[place] == region[place + size - 1]]
-        end = place + size - SHINGLE + 1
-        # What no item has lies in the union only, so much of it rules the threshold out.
-        room = (1 - threshold) * (weights[end] - weights[place]) + 1e-9
-        place = place[threshold * (foreign[end] - foreign[place]) <= room]
-        for k in range(0, len(place), WINDOWS_AT_ONCE):
-            some = place[k : k + WINDOWS_AT_ONCE]
-            window, found = items.near(size, simhashes(words, some, size))
-            for start, item in zip(some[window], found):
-                score = items.similarity(int(item), shingles[start : start + size - SHINGLE + 1])
-                if score >= threshold:
-                    part = region[start]
-                    first = int(start - starts[part] + low[part] - at[text[part]])
-                    key, value = (int(text[part]), int(item)), (score, -first)
-                    best[key] = max(best.get(key, value), value)
+    for hit, low, high in zip(*_regions(hits, found, owner, at, items.sizes)):
+        doc, item = int(owner[hit]), int(found[hit])
+        size = int(items.sizes[item])
+        if high - low < size:
+            continue
+        score, start = items.best_window(item, shingles[low : high - SHINGLE + 1], size)
+        if score >= items.threshold:
+            value = (score, -int(low + start - at[doc]))
+            best[doc, item] = max(best.get((doc, item), value), value)
     return [(doc, item, -first, score) for (doc, item), (score, first) in sorted(best.items())]
 
 
@@ -191,10 +170,10 @@ def _search(part: pa.Table, threshold: float):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = part.column("text").combine_chunks()
-        items = Items(part.column("item_id").to_pylist(), texts)
+        items = Items(part.column("item_id").to_pylist(), texts, threshold)
         for batch in batches:
             for piece in by_bytes(batch, "text", SLICE_BYTES):
-                found = matches(items, piece.column("text"), threshold)
+                found = matches(items, piece.column("text"))
                 doc, item, place, score = (list(x) for x in zip(*found)) if found else ([], [], [], [])
                 yield pa.RecordBatch.from_arrays(
                     [

@@ -43,6 +43,26 @@ def test_items_are_found_whole_and_nearly_whole(spark):
     assert benchmark_matches(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_windows_just_at_the_threshold_equal_all_windows(spark):
+    items = [(i, sentence(500 + i, 50)) for i in range(60)]
+    texts = []
+    for i, text in items:
+        # 41 of 51 shingles are shared with five other words at the end, 40 of 52 with six.
+        kept = text.split()[: 45 - i % 2]
+        texts.append(" ".join([sentence(600 + i, 20), *kept, sentence(700 + i, 20)]))
+    expected = set()
+    for doc, text in enumerate(texts):
+        runs = [tuple(text.split()[k : k + 5]) for k in range(len(text.split()) - 4)]
+        for item, whole in items:
+            own = {tuple(whole.split()[k : k + 5]) for k in range(46)}
+            shared = max(len(own & set(runs[k : k + 46])) for k in range(len(runs) - 45))
+            if shared >= 0.8 * (92 - shared):
+                expected.add((doc, item))
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    found = benchmark_matches(documents(spark, texts), benchmark).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == expected == {(i, i) for i in range(0, 60, 2)}
+
+
 def test_aliases_take_over_decisions(spark):
     link = '<link rel="canonical" href="{}">'
     pages = [
