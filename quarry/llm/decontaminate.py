@@ -1,7 +1,7 @@
 """Benchmark items inside documents, found by their rarest shingles and compared exactly.
 
-A window of a text that is as long as an item is compared with it by the share of its five-word shingles,
-weighted by how few items have them. A window that reaches the threshold lacks little of the item, so
+A window of a text that is as long as an item, or the whole of a shorter text, is compared with the item by
+the share of its five-word shingles, weighted by how few items have them. A window that reaches the threshold lacks little of the item, so
 it holds one of any shingles of the item that together weigh more than that. The rarest such
 shingles are the item's keys. Only the windows around a key are looked at, and none that can reach the
 threshold is left out.
@@ -130,9 +130,7 @@ def matches(items: Items, texts: pa.Array) -> list[tuple[int, int, int, float]]:
     best: dict[tuple[int, int], tuple[float, int]] = {}
     for hit, low, high in zip(*_regions(hits, found, owner, at, items.sizes)):
         doc, item = int(owner[hit]), int(found[hit])
-        size = int(items.sizes[item])
-        if high - low < size:
-            continue
+        size = min(int(items.sizes[item]), int(high - low))
         score, start = items.best_window(item, shingles[low : high - SHINGLE + 1], size)
         if score >= items.threshold:
             value = (score, -int(low + start - at[doc]))

@@ -43,6 +43,14 @@ def test_items_are_found_whole_and_nearly_whole(spark):
     assert benchmark_matches(documents(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_texts_shorter_than_the_item_are_compared_whole(spark):
+    benchmark = spark.createDataFrame([(1, sentence(9, 44))], "item_id int, text string")
+    words = sentence(9, 44).split()
+    texts = [" ".join(part) for part in (words[:-1], words[5:], words[:30], words[:4])]
+    found = benchmark_matches(documents(spark, texts), benchmark).collect()
+    assert sorted((r.doc_id, r.first_word, r.similarity) for r in found) == [(0, 0, 39 / 40), (1, 0, 35 / 40)]
+
+
 def test_windows_just_at_the_threshold_equal_all_windows(spark):
     items = [(i, sentence(500 + i, 50)) for i in range(60)]
     texts = []
