@@ -30,9 +30,9 @@ _ROUNDING = 1e-9
 
 
 class Items:
-    """Benchmark items with the weights of their shingles, indexed by their keys."""
+    """Benchmark items indexed by their keys; ``shared`` has the shingles of several items, sorted, and how many."""
 
-    def __init__(self, ids: list, texts: pa.Array, threshold: float) -> None:
+    def __init__(self, ids: list, texts: pa.Array, threshold: float, shared: tuple[np.ndarray, np.ndarray]) -> None:
         words, at = word_hashes(texts)
         every = shingle_hashes(words, SHINGLE)
         self.ids, self.threshold = ids, threshold
@@ -41,9 +41,7 @@ class Items:
             int(i): np.unique(every[at[i] : at[i + 1] - SHINGLE + 1], return_counts=True)
             for i in np.flatnonzero(self.sizes >= SHINGLE)
         }
-        held = [own for own, _ in self.shingles.values()]
-        known, owners = np.unique(np.concatenate(held or [every[:0]]), return_counts=True)
-        self.shared, self.owners = known[owners > 1], owners[owners > 1]
+        self.shared, self.owners = shared
         keys = [self._keys(*own) for own in self.shingles.values()]
         holders = np.repeat(np.array(list(self.shingles), dtype=np.int64), [len(k) for k in keys])
         keys = np.concatenate(keys or [every[:0]])
@@ -138,6 +136,25 @@ def matches(items: Items, texts: pa.Array) -> list[tuple[int, int, int, float]]:
     return [(doc, item, -first, score) for (doc, item), (score, first) in sorted(best.items())]
 
 
+def _item_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of every item."""
+    for batch in batches:
+        for piece in by_bytes(batch, "text", SLICE_BYTES):
+            words, at = word_hashes(piece.column("text"))
+            every = shingle_hashes(words, SHINGLE)
+            held = [np.unique(every[a : b - SHINGLE + 1]) for a, b in zip(at, at[1:]) if b - a >= SHINGLE]
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(held or [every[:0]]).view(np.int64))], ["shingle"])
+
+
+def _shared_shingles(items: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several items of the whole benchmark have, sorted, and how many items have each."""
+    counts = items.select("text").mapInArrow(_item_shingles, "shingle long").groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
+    found = counts.where("n > 1").toArrow()
+    shingles = found.column("shingle").to_numpy().view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], found.column("n").to_numpy()[order]
+
+
 def benchmark_matches(docs: DataFrame, items: DataFrame, threshold: float = 0.8) -> DataFrame:
     """Documents that hold a benchmark item, whole or nearly so.
 
@@ -152,23 +169,24 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, threshold: float = 0.8)
     passes = int(size // PASS_BYTES) + 1
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     kind = items.schema["item_id"].dataType.simpleString()
+    shared = _shared_shingles(items)
     found = None
     for k in range(passes):
         # One pass collects about PASS_BYTES of items at most.
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(passes)) == k).toArrow()
         held = rows.mapInArrow(
-            _search(part, threshold), f"doc_id long, item_id {kind}, first_word long, similarity double"
+            _search(part, threshold, shared), f"doc_id long, item_id {kind}, first_word long, similarity double"
         )
         found = held if found is None else found.unionByName(held)
     return found
 
 
-def _search(part: pa.Table, threshold: float):
+def _search(part: pa.Table, threshold: float, shared: tuple[np.ndarray, np.ndarray]):
     part = part.combine_chunks()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = part.column("text").combine_chunks()
-        items = Items(part.column("item_id").to_pylist(), texts, threshold)
+        items = Items(part.column("item_id").to_pylist(), texts, threshold, shared)
         for batch in batches:
             for piece in by_bytes(batch, "text", SLICE_BYTES):
                 found = matches(items, piece.column("text"))

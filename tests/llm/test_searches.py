@@ -4,6 +4,7 @@ import math
 
 import numpy as np
 
+from quarry.llm import decontaminate
 from quarry.llm.ann_search import nearest_neighbours
 from quarry.llm.decontaminate import benchmark_matches
 from quarry.llm.url_filters import judge_urls, rule_table
@@ -51,6 +52,19 @@ def test_texts_shorter_than_the_item_are_compared_whole(spark):
     assert sorted((r.doc_id, r.first_word, r.similarity) for r in found) == [(0, 0, 39 / 40), (1, 0, 35 / 40)]
 
 
+def test_similarities_do_not_depend_on_the_number_of_passes(spark, monkeypatch):
+    common = sentence(1, 20)
+    items = [(i, f"{common} {sentence(30 + i, 20)}") for i in range(12)]
+    benchmark = spark.createDataFrame(items, "item_id int, text string")
+    # The shared words at the start weigh little, so leaving out some of them keeps the similarity high.
+    docs = documents(spark, [text.split(" ", 6)[6] for _, text in items])
+    whole = sorted(map(tuple, benchmark_matches(docs, benchmark).collect()))
+    monkeypatch.setattr(decontaminate, "PASS_BYTES", 400)
+    parts = sorted(map(tuple, benchmark_matches(docs, benchmark).collect()))
+    assert len(whole) == 12 and [x[:3] for x in parts] == [x[:3] for x in whole]
+    assert np.allclose([x[3] for x in parts], [x[3] for x in whole])
+
+
 def test_windows_just_at_the_threshold_equal_all_windows(spark):
     items = [(i, sentence(500 + i, 50)) for i in range(60)]
     texts = []
