@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.decontaminate import benchmark_matches
@@ -23,23 +23,33 @@ from quarry.sources.tables import read_table
 
 #: A document whose likeliest language has a smaller share of its words is rejected.
 LEAST_LANGUAGE_SHARE = 0.3
-#: Ids of rejected documents that may be sent to all executors; more are joined by a shuffle.
+#: Keys of chosen documents that may be sent to all executors; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but for those whose ``doc_id`` is in ``rejected``."""
-    ids = stored(rejected.select(F.col("doc_id").alias("rejected_id")).distinct())
-    if ids.count() <= BROADCAST_IDS:  # then the texts need no shuffle
-        ids = F.broadcast(ids)
-    return docs.join(ids, F.col("doc_id").cast("long").eqNullSafe(F.col("rejected_id")), "left_anti")
+def _key() -> Column:
+    """What tells one document from another, also without an id: rows with the same id and text are one."""
+    return F.xxhash64(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+
+
+def _keyed(docs: DataFrame) -> DataFrame:
+    """``docs`` with each document's key as its ``doc_id``."""
+    return docs.withColumn("doc_id", _key())
+
+
+def _chosen(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """``docs`` whose key is (``left_semi``) or is not (``left_anti``) a ``doc_id`` of ``keys``."""
+    keys = stored(keys.select(F.col("doc_id").alias("chosen_key")).distinct())
+    if keys.count() <= BROADCAST_IDS:  # then the texts need no shuffle
+        keys = F.broadcast(keys)
+    return docs.join(keys, _key() == F.col("chosen_key"), how)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without letters, and those in which no learned language is frequent enough."""
-    found = identify_languages(docs, F.lit(False))
+    found = identify_languages(_keyed(docs), F.lit(False))
     unclear = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SHARE)
-    return _without(docs, found.where(unclear))
+    return _chosen(docs, found.where(unclear), "left_anti")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,13 +63,23 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near copies."""
-    return _without(docs, near_groups(docs).where("doc_id != component_id"))
+    """Keep one row of every group of near copies: of the document with the smallest id, if any has one."""
+    groups = near_groups(_keyed(docs)).groupBy("doc_id", "component_id").agg(F.count(F.lit(1)).alias("n"))
+    ids = docs.select(_key().alias("doc_id"), F.col("doc_id").cast("long").alias("own_id")).distinct()
+    members = stored(groups.join(ids, "doc_id"))
+    order = F.struct(F.col("own_id").isNull().alias("unnamed"), "own_id", "doc_id")
+    first = members.groupBy("component_id").agg(F.min(order)["doc_id"].alias("doc_id")).select("doc_id")
+    copies = members.join(first, "doc_id", "left_anti")
+    repeated = members.where("n > 1")
+    once = _chosen(docs, copies.unionByName(repeated), "left_anti")
+    several = _chosen(docs, repeated.join(first, "doc_id", "left_semi"), "left_semi")
+    return once.unionByName(several.withColumn("row_key", _key()).dropDuplicates(["row_key"]).drop("row_key"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold an item of the benchmark."""
-    return _without(docs, benchmark_matches(docs, read_table(spark, data_dir, "benchmark")))
+    found = benchmark_matches(_keyed(docs), read_table(spark, data_dir, "benchmark"))
+    return _chosen(docs, found, "left_anti")
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -40,7 +40,7 @@ BROADCAST_TILES = 500_000
 SHARED_KEYS = 10
 
 TILES = "array<struct<tile:bigint,part:bigint,side:int>>"
-FEATURES = "doc_id long, n_shingles long, set_a long, set_b long, needed long, keys array<long>"
+FEATURES = "doc_id long, row_key long, n_shingles long, set_a long, set_b long, needed long, keys array<long>"
 
 
 def size_bands(percent: int, largest: int) -> np.ndarray:
@@ -80,14 +80,13 @@ def _features(size: int, percent: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in by_bytes(batch, "text", BATCH_BYTES):
-                ids = piece.column("doc_id")
                 sets, at = shingle_sets(piece.column("text"), size)
                 sizes = np.diff(at)
                 full = np.flatnonzero(sizes)
                 set_a = _set_sums(mix(sets), at, full)
                 set_b = _set_sums(mix(sets ^ np.uint64(0x5851F42D4C957F2D)), at, full)
-                # A text without words is alone: its own id stands for its set.
-                own = np.array([x if x is not None else 0 for x in ids.to_pylist()], dtype=np.int64)
+                # A text without words is alone: its own key stands for its set.
+                own = piece.column("row_key").to_numpy()
                 set_a[sizes == 0] = mix(own.astype(np.uint64))[sizes == 0]
                 set_b[sizes == 0] = own.astype(np.uint64)[sizes == 0]
                 counts, needed = key_counts(sizes, percent)
@@ -98,32 +97,35 @@ def _features(size: int, percent: int):
                 lists = pa.ListArray.from_arrays(pa.array(keys_at.astype(np.int32)), pa.array(keys.view(np.int64)))
                 yield pa.RecordBatch.from_arrays(
                     [
-                        ids.cast(pa.int64()),
+                        piece.column("doc_id"),
+                        piece.column("row_key"),
                         pa.array(sizes.astype(np.int64)),
                         pa.array(set_a.view(np.int64)),
                         pa.array(set_b.view(np.int64)),
                         pa.array(needed),
                         lists,
                     ],
-                    names=["doc_id", "n_shingles", "set_a", "set_b", "needed", "keys"],
+                    names=["doc_id", "row_key", "n_shingles", "set_a", "set_b", "needed", "keys"],
                 )
 
     return run
 
 
 def _arrays(size: int):
-    """Sorted shingles of the text of each row; a row whose text is another one's is left out."""
+    """Sorted shingles of each node's text; a task gives those of repeated rows once."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for piece in by_bytes(batch, "text", BATCH_BYTES):
                 sets, at = shingle_sets(piece.column("text"), size)
                 sums = _set_sums(mix(sets), at, np.flatnonzero(np.diff(at))).view(np.int64)
-                same = np.flatnonzero(sums == piece.column("node").to_numpy())
+                nodes = piece.column("node").to_numpy()
+                same = [d for d in np.flatnonzero(sums == nodes) if not (nodes[d] in seen or seen.add(nodes[d]))]
                 yield pa.RecordBatch.from_arrays(
                     [
-                        piece.column("tiles").take(pa.array(same)),
-                        piece.column("node").take(pa.array(same)),
+                        piece.column("tiles").take(pa.array(same, pa.int64())),
+                        piece.column("node").take(pa.array(same, pa.int64())),
                         pa.array([sets[at[d] : at[d + 1]].tobytes() for d in same], pa.binary()),
                     ],
                     names=["tiles", "node", "shingles"],
@@ -200,7 +202,7 @@ def _compare(percent: int):
 
 
 def _tiles(members: DataFrame, percent: int) -> DataFrame:
-    """``doc_id`` and ``node`` of ``members`` with the ``tiles`` they go to: tile, part and side of each.
+    """``row_key`` and ``node`` of ``members`` with the ``tiles`` they go to: tile, part and side of each.
 
     A cluster below the weight of a tile is one part of a shared tile. A heavier one is cut into
     blocks by size band and hash; a block meets the blocks of its own band and of the next.
@@ -245,7 +247,7 @@ def _tiles(members: DataFrame, percent: int) -> DataFrame:
 
     shared = F.concat(meeting(-1), meeting(0), meeting(1))
     tiles = F.when(F.col("weight") <= TILE_WEIGHT, F.array(alone)).otherwise(shared)
-    return rows.withColumn("block", block).select("doc_id", "node", tiles.cast(TILES).alias("tiles"))
+    return rows.withColumn("block", block).select("row_key", "node", tiles.cast(TILES).alias("tiles"))
 
 
 def _candidates(features: DataFrame) -> DataFrame:
@@ -279,20 +281,24 @@ def near_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     one group; ``component_id`` is null only if every ``doc_id`` of the group is.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    # Texts are fetched by a key that rows without an id have as well.
+    texts = texts.withColumn("row_key", F.xxhash64("doc_id", "text"))
     features = stored(texts.mapInArrow(_features(size, percent), FEATURES))
     clusters = connected_components(_candidates(features))
 
-    sets = features.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first_id"))
+    sets = features.groupBy("set_a", "set_b", "n_shingles").agg(
+        F.min("doc_id").alias("first_id"), F.min("row_key").alias("row_key")
+    )
     members = stored(
         clusters.join(sets, F.col("node") == F.col("set_a")).select(
-            F.col("component").alias("cluster"), "node", F.col("first_id").alias("doc_id"), F.col("n_shingles").alias("n")
+            F.col("component").alias("cluster"), "node", "row_key", F.col("n_shingles").alias("n")
         )
     )
     # Tiles are dealt before the shingles exist, so these are shuffled once and stored nowhere else.
     dealt = stored(_tiles(members, percent))
     wanted = F.broadcast(dealt) if (dealt.agg(F.sum(F.size("tiles"))).first()[0] or 0) <= BROADCAST_TILES else dealt
     links = (
-        texts.join(wanted, "doc_id")
+        texts.join(wanted, "row_key")
         .select("tiles", "node", "text")
         .mapInArrow(_arrays(size), f"tiles {TILES}, node long, shingles binary")
         .select(F.inline("tiles"), "node", "shingles")
@@ -305,7 +311,7 @@ def near_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     groups = linked.join(least, "component").select(F.col("node").alias("set_a"), "least_id")
     return (
         features.select("doc_id", "n_shingles", "set_a", "set_b")
-        .join(sets, ["set_a", "set_b", "n_shingles"])
+        .join(sets.drop("row_key"), ["set_a", "set_b", "n_shingles"])
         .join(groups, "set_a", "left")
         .select("doc_id", "n_shingles", F.coalesce("least_id", "first_id").alias("component_id"))
     )

@@ -65,6 +65,12 @@ def test_linked_sets_share_the_needed_keys(percent):
             assert len(shared) >= needed.max() >= 1
 
 
+def test_texts_without_ids_are_linked(spark):
+    rows = [(sentence(1), None, "a", "b"), (sentence(1) + " more", 9, "a", "b"), (sentence(2), None, "a", "b")]
+    found = ngram_join.near_groups(spark.createDataFrame(rows, SCHEMA), 3, 90).collect()
+    assert sorted((str(r.doc_id), r.component_id) for r in found if r.component_id) == [("9", 9), ("None", 9)]
+
+
 def test_odd_rows_stand_alone(spark):
     found = ngram_join.near_groups(spark.createDataFrame(odd_rows(), SCHEMA))
     assert all(r.doc_id == r.component_id for r in found.collect())
