@@ -23,6 +23,8 @@ from quarry.sources.tables import read_table
 
 #: A document whose likeliest language has a smaller share of its words is rejected.
 LEAST_LANGUAGE_SHARE = 0.3
+#: A document is also rejected if its words fit that language less than this; 1 is usual for the language.
+LEAST_LANGUAGE_FIT = 0.75
 #: Keys of chosen documents that may be sent to all executors; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -46,10 +48,14 @@ def _chosen(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without letters, and those in which no learned language is frequent enough."""
+    """Drop documents without letters, in too many languages, or in one that was not learned.
+
+    All documents stay if none has a language to learn from.
+    """
     found = identify_languages(_keyed(docs), F.lit(False))
-    unclear = (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < LEAST_LANGUAGE_SHARE)
-    return _chosen(docs, found.where(unclear), "left_anti")
+    foreign = (F.col("score") < LEAST_LANGUAGE_SHARE) | (F.col("fit") < LEAST_LANGUAGE_FIT)
+    unclear = (F.col("lang_pred") == UNDETERMINED) | foreign
+    return _chosen(docs, found.where(F.col("fit").isNotNull() & unclear), "left_anti")
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

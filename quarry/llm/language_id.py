@@ -36,6 +36,8 @@ CHAIN_WORDS = 512
 SLICE_BYTES = 4_000_000
 REMEMBERED_WORDS = 1_000_000
 UNDETERMINED = "und"
+#: Words of usual familiarity that are added to every text, so that a few odd words don't decide on a short one.
+USUAL_WORDS = 5
 
 
 def letters(word: str) -> str:
@@ -98,28 +100,48 @@ def forward_backward(
 
 @dataclass(eq=False)
 class Field:
-    """A trained field: languages, a row of weights per feature, and the scores of changes."""
+    """A trained field: languages, a row of weights per feature, and the scores of changes.
+
+    ``familiar`` is the share of a language's words of which all affixes and letter groups are known
+    from other lines.
+    """
 
     languages: list[str]
     index: dict[str, int]
     weights: np.ndarray
     moves: np.ndarray
+    familiar: np.ndarray
 
     def scores(self, words: list[str]) -> np.ndarray:
-        """Scores of each word per language, and whether it has letters."""
+        """Scores of each word per language, whether all its parts are known, and whether it has letters."""
         words = [letters(word) for word in words]
-        named = [[i for f in word_features(w) if (i := self.index.get(f)) is not None] for w in words]
+        features = [word_features(word) for word in words]
+        named = [[i for f in own if (i := self.index.get(f)) is not None] for own in features]
         sizes = np.array([len(x) for x in named], dtype=np.int64)
         chosen = np.fromiter(chain.from_iterable(named), np.int64, int(sizes.sum()))
-        out = np.zeros((len(words), len(self.languages) + 1))
+        out = np.zeros((len(words), len(self.languages) + 2))
         some = np.flatnonzero(sizes)
         if len(some):
             starts = (np.cumsum(sizes) - sizes)[some]
-            out[some, :-1] = np.add.reduceat(self.weights[chosen], starts)
+            out[some, :-2] = np.add.reduceat(self.weights[chosen], starts)
+        # Rare words are no features themselves.
+        out[:, -2] = [bool(own) and size >= len(own) - 1 for own, size in zip(features, sizes)]
         out[:, -1] = [bool(word) for word in words]
         return out
 
 
+def usual_familiarity(lines: list[tuple[list[str], int]], languages: int) -> np.ndarray:
+    """Share of each language's words of which all affixes and letter groups occur in other lines as well."""
+    lines = sorted({(tuple(words), label) for words, label in lines})
+    parts = {word: word_features(word)[1:] for words, _ in lines for word in words}
+    seen = Counter(chain.from_iterable({f for word in words for f in parts[word]} for words, _ in lines))
+    known = {word: all(seen[f] > 1 for f in own) for word, own in parts.items()}
+    totals = np.zeros((2, languages))
+    for words, label in lines:
+        totals[:, label] += sum(known[word] for word in words), len(words)
+    return totals[0] / np.maximum(totals[1], 1)
+
+
 def train_field(lines: list[tuple[list[str], str]]) -> Field:
     """Fit a field to ``lines``, each a list of words and its language."""
     languages = sorted({language for _, language in lines})
@@ -169,7 +191,7 @@ def train_field(lines: list[tuple[list[str], str]]) -> Field:
         for value, slope, size in zip((weights, moves), slopes, sizes):
             size += slope**2
             value += RATE * slope / np.sqrt(size)
-    return Field(languages, index, weights, moves)
+    return Field(languages, index, weights, moves, usual_familiarity(lines, len(languages)))
 
 
 def sample_lines(docs: DataFrame, train: Column) -> list[tuple[list[str], str]]:
@@ -197,15 +219,15 @@ def sample_lines(docs: DataFrame, train: Column) -> list[tuple[list[str], str]]:
 
 @lru_cache(maxsize=1)
 def _table(model: Field) -> WordTable:
-    return WordTable(model.scores, len(model.languages) + 1, REMEMBERED_WORDS)
+    return WordTable(model.scores, len(model.languages) + 2, REMEMBERED_WORDS)
 
 
-def label_texts(model: Field, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Best language (an index) of each text, its share of the words, and whether it has letters."""
+def label_texts(model: Field, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Best language (an index) of each text, its share of the words, its fit, and whether it has letters."""
     raw, at = text_bytes(texts)
     hashes, firsts, ends = word_spans(raw, at)
     rows = _table(model).rows(raw, hashes, firsts, ends)
-    scores, counted = rows[:, :-1], rows[:, -1]
+    scores, familiar, counted = rows[:, :-2], rows[:, -2], rows[:, -1]
     words_at = np.searchsorted(firsts, at)
     lines = np.searchsorted(firsts, np.flatnonzero(raw == 10))
     begins = np.unique(np.concatenate([words_at[:-1], lines]))
@@ -221,16 +243,22 @@ def label_texts(model: Field, texts: pa.Array) -> tuple[np.ndarray, np.ndarray,
     size = totals.sum(axis=1)
     best = totals.argmax(axis=1)
     share = totals[np.arange(len(best)), best] / np.maximum(size, 1e-9)
-    return best, np.clip(share, 0, 1), size > 0.5
+    counts = np.concatenate([np.zeros((1, 2)), np.cumsum(np.stack([familiar, counted], axis=1), axis=0)])
+    held, words = (counts[words_at[1:]] - counts[words_at[:-1]]).T
+    usual = model.familiar[best]
+    fit = (held + USUAL_WORDS * usual) / np.maximum((words + USUAL_WORDS) * usual, 1e-9)
+    return best, np.clip(share, 0, 1), np.where(usual > 0, fit, 1), size > 0.5
 
 
 def identify_languages(docs: DataFrame, held_out: Column) -> DataFrame:
     """Language of every text, learned from the labelled texts that are not held out.
 
     ``docs`` has ``doc_id``, ``text`` and ``lang``; ``held_out`` is a boolean column of it. Returns a
-    row per row with ``doc_id``, ``held_out``, ``lang_pred`` and ``score``, the share of the text's
-    words that are expected to be in that language. A null text, or one without letters, is ``und``
-    with score 0; so are all texts if no text is labelled.
+    row per row with ``doc_id``, ``held_out``, ``lang_pred``, ``score``, the share of the text's
+    words that are expected to be in that language, and ``fit``: how many of its words are built from
+    known parts, against what is usual in that language (about 1). A text in a language that was not
+    learned has a low fit. A null text, or one without letters, is ``und`` with score and fit 0; if no
+    text is labelled, all texts are, and their fit is null.
     """
     held_out = F.coalesce(held_out, F.lit(False))
     lines = sample_lines(docs, ~held_out)
@@ -240,21 +268,22 @@ def identify_languages(docs: DataFrame, held_out: Column) -> DataFrame:
         for batch in batches:
             for piece in by_bytes(batch, "text", SLICE_BYTES):
                 names = np.full(len(piece), UNDETERMINED, dtype=object)
-                scores = np.zeros(len(piece))
+                scores, fits = np.zeros((2, len(piece)))
                 if model:
-                    best, share, known = label_texts(model, piece.column("text"))
+                    best, share, fit, known = label_texts(model, piece.column("text"))
                     names[known] = np.array(model.languages, dtype=object)[best[known]]
-                    scores[known] = share[known]
+                    scores[known], fits[known] = share[known], fit[known]
+                fits = pa.array(fits) if model else pa.nulls(len(piece), pa.float64())
                 yield pa.RecordBatch.from_arrays(
-                    [piece.column("doc_id"), piece.column("held_out"), pa.array(names, pa.string()), pa.array(scores)],
-                    names=["doc_id", "held_out", "lang_pred", "score"],
+                    [piece.column("doc_id"), piece.column("held_out"), pa.array(names, pa.string()), pa.array(scores), fits],
+                    names=["doc_id", "held_out", "lang_pred", "score", "fit"],
                 )
 
     rows = docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), F.col("text").cast("string"))
-    return rows.mapInArrow(run, "doc_id long, held_out boolean, lang_pred string, score double")
+    return rows.mapInArrow(run, "doc_id long, held_out boolean, lang_pred string, score double, fit double")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Languages of all documents; one in four, chosen by a checksum of the id, is held out."""
     docs = read_table(spark, data_dir, "documents")
-    return identify_languages(docs, F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    return identify_languages(docs, F.crc32(F.col("doc_id").cast("string")) % 4 == 2).drop("fit")

@@ -1,4 +1,8 @@
-"""Stages of the corpus pipeline on documents without ids, with shared ids and in repeated rows."""
+"""Stages of the corpus pipeline on odd documents: without ids, repeated, or in unknown languages."""
+
+import random
+
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.samples import SCHEMA, sentence
@@ -25,3 +29,20 @@ def test_one_row_of_each_group_of_near_copies_stays(spark):
     assert len(found) == 4
     assert {(3, copied), (3, sentence(4)), (8, repeated)} < set(found)
     assert [text.startswith(unnamed) for doc_id, text in found if doc_id is None] == [True]
+
+
+def invented(seed: int, syllables: str) -> str:
+    """Words of an invented language, made of its syllables."""
+    rng = random.Random(seed)
+    return " ".join("".join(rng.choices(syllables.split(), k=rng.randint(1, 3))) for _ in range(60))
+
+
+def test_only_documents_in_learned_languages_stay(spark):
+    first, second, similar = "ka to mi ru se", "bel dor fin gam hul", "kat tom mir rus sek"
+    rows = [(i, invented(i, (first, second)[i % 2]), ("aa", "bb")[i % 2]) for i in range(40)]
+    rows += [(50, invented(50, first), None), (51, invented(51, similar), None), (52, "12 34", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    stage = corpus_pipeline.keep_known_languages
+    assert sorted(r.doc_id for r in stage(spark, docs, "").collect()) == [*range(40), 50]
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert stage(spark, unlabelled, "").count() == len(rows)
