@@ -3,8 +3,9 @@
 Strict patterns with checks find plain e-mail and IP addresses, card and phone numbers. Generous
 patterns propose further spans, which may overlap: addresses spelled with "(at)" and "(dot)", and
 numbers that stand next to other digits. Gradient-boosted trees judge each by its format and by
-what stands around it. They learn from the candidates that the strict patterns confirm or don't, and
-a threshold per kind is set on other texts so that most of what it accepts is confirmed.
+what stands around it. They learn from the candidates for which there is evidence: a strict match, a word
+such as "tel" or "card" before a number, or an address with "at" in brackets and a plausible ending. A
+threshold per kind is set on all candidates of other texts so that most of what it accepts has evidence.
 """
 
 from __future__ import annotations
@@ -37,9 +38,9 @@ GENEROUS = {
 }
 #: Characters kept on each side of a candidate as its context.
 CONTEXT = 24
-#: Candidates that the trees learn from, and as many more that set the thresholds, at most.
+#: Candidates that the trees learn from, at most.
 SAMPLE_ROWS = 20_000
-#: Share of accepted candidates that strict patterns must confirm.
+#: Share of accepted candidates for which there must be evidence.
 PRECISION = 0.9
 TREES, DEPTH = 10, 3
 
@@ -97,6 +98,16 @@ def candidate_spans(docs: DataFrame) -> DataFrame:
     )
 
 
+def _evident() -> Column:
+    """Whether a strict match, the words before a candidate or its format show that it is what it looks like."""
+    value, before = F.col("value"), F.col("before")
+    spelled = value.rlike(r"[(\[]at[)\]]") & value.rlike(r"(?:\.|[(\[]dot[)\]]) ?[A-Za-z]{2,}$")
+    called = before.rlike(r"(?i)\b(?:tele)?(?:tel|phone|call|fax|mobile)\b\W*\w*\W*$")
+    paid = before.rlike(r"(?i)\b(?:card|visa|mastercard)\b\W*\w*\W*$")
+    known = F.when(F.col("kind") == "email", spelled).when(F.col("kind") == "phone", called & _passes(value))
+    return F.col("confirmed") | known.when(F.col("kind") == "card", paid & _passes(value)).otherwise(False)
+
+
 def _features() -> dict[str, Column]:
     value, before, after = F.col("value"), F.col("before"), F.col("after")
     digits = F.regexp_replace(value, "[^0-9]", "")
@@ -128,7 +139,7 @@ def _features() -> dict[str, Column]:
 
 
 def _thresholds(scored: DataFrame) -> dict[str, float]:
-    """Per kind, the lowest score from which on at least PRECISION of the candidates are confirmed."""
+    """Per kind, the lowest score from which on at least PRECISION of the candidates have evidence."""
     step = F.floor(F.col("chance") * 50).alias("step")
     bins = scored.groupBy("kind", step).agg(F.sum(F.col("label")).alias("good"), F.count(F.lit(1)).alias("all"))
     found: dict[str, float] = {}
@@ -145,7 +156,7 @@ def _judged(spans: DataFrame) -> DataFrame:
     """Candidates that the trees accept, with their ``chance``; none if there is nothing to learn from."""
     features = _features()
     rows = spans.where("not strict").select(
-        "*", F.col("confirmed").cast("double").alias("label"), *[v.alias(f"f_{k}") for k, v in features.items()]
+        "*", _evident().cast("double").alias("label"), *[v.alias(f"f_{k}") for k, v in features.items()]
     )
     assembled = VectorAssembler(inputCols=[f"f_{k}" for k in features], outputCol="features").transform(rows)
     half = F.pmod(F.xxhash64("text_hash"), F.lit(2))
@@ -160,7 +171,7 @@ def _judged(spans: DataFrame) -> DataFrame:
     def scored(df: DataFrame) -> DataFrame:
         return model.transform(df).withColumn("chance", vector_to_array("probability")[1])
 
-    limits = _thresholds(scored(sample.where(half == 1).limit(SAMPLE_ROWS)))
+    limits = _thresholds(scored(assembled.where(half == 1)))
     limit = F.lit(None).cast("double")
     for kind, least in limits.items():
         limit = F.when(F.col("kind") == kind, least).otherwise(limit)

@@ -47,3 +47,15 @@ def test_strict_spans_and_additions(spark):
         added += len(set(r.spans.split(",")) - set(listed) - {""})
     assert added <= 10
     assert find_personal_data(docs.limit(0)).count() == 0
+
+
+def test_common_spans_that_no_strict_pattern_finds_are_added(spark):
+    mails = [f"ann{i}(at)mail(dot)org" for i in range(80)]
+    phones = [f"(202) 555-{1000 + i}" for i in range(80)]
+    texts = [f"{sentence(i, 5)} {mail} or tel {phone} end" for i, (mail, phone) in enumerate(zip(mails, phones))]
+    texts += [f"{sentence(i, 5)} order 123 456 {1000 + i} end" for i in range(80)]
+    spans = {r.doc_id: r.spans for r in find_personal_data(documents(spark, texts, odd=False)).collect()}
+    for i, (mail, phone) in enumerate(zip(mails, phones)):
+        places = [(kind, texts[i].index(value), len(value)) for kind, value in (("email", mail), ("phone", phone))]
+        assert spans[i] == ",".join(f"{kind}:{start}:{start + size}" for kind, start, size in places)
+    assert not any(spans[i] for i in range(80, 160))
