@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -22,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.words import WordTable, by_bytes, text_bytes, word_spans
+from quarry.llm.words import WordTable, by_bytes, kept_alone, text_bytes, word_spans
 from quarry.sources.tables import read_table
 
 #: Labelled texts drawn per language, about; lines drawn from each, and words drawn from a line.
@@ -217,7 +216,7 @@ def sample_lines(docs: DataFrame, train: Column) -> list[tuple[list[str], str]]:
     return [(r["words"], r["lang"]) for r in found]
 
 
-@lru_cache(maxsize=1)
+@kept_alone
 def _table(model: Field) -> WordTable:
     return WordTable(model.scores, len(model.languages) + 2, REMEMBERED_WORDS)
 

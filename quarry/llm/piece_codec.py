@@ -15,7 +15,6 @@ import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -24,7 +23,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
-from quarry.llm.words import ONLY_SPACE, by_bytes, mix, text_bytes, word_spans
+from quarry.llm.words import ONLY_SPACE, by_bytes, kept_alone, mix, text_bytes, word_spans
 from quarry.sources.tables import read_table
 
 SPACE = "▁"
@@ -193,8 +192,10 @@ class Encoder:
         ids = [e.ids for e in encoded]
         wanted = self.reference.encode(texts, num_threads=self.threads)
         same = np.array([a == b for a, b in zip(ids, wanted)], dtype=bool)
-        back = self.tokenizer.decode_batch(wanted, skip_special_tokens=False)
-        return wanted, same, np.array([a == b for a, b in zip(back, texts)], dtype=bool)
+        for i in np.flatnonzero(~same):
+            ids[i] = wanted[i]
+        back = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+        return ids, same, np.array([a == b for a, b in zip(back, texts)], dtype=bool)
 
     def encode_column(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray, np.ndarray]:
         """As ``encode``, for an Arrow column; distinct words are encoded once where that is the same."""
@@ -242,7 +243,7 @@ class Encoder:
         return lists, same, back
 
 
-@lru_cache(maxsize=1)
+@kept_alone
 def _encoder(model: bytes, threads: int) -> Encoder:
     """One encoder per process, so that later tasks know the words of earlier ones."""
     return Encoder(model, threads)

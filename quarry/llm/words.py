@@ -15,6 +15,8 @@ import pyarrow as pa
 
 #: Bytes hashed at a time; a slice ends at white space, so only a longer single word exceeds it.
 SLICE_BYTES = 1 << 16
+#: New words whose rows are computed at a time, which bounds the memory for what is made from them.
+WORDS_AT_ONCE = 20_000
 
 _BASE = 0x9E3779B97F4A7C15
 _EXACT = np.arange(1, 257, dtype=np.uint64)
@@ -168,6 +170,24 @@ def shingle_sets(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
     return out[keep], kept[out_at]
 
 
+_kept: dict[str, object] = {}
+
+
+def kept_alone(make: Callable) -> Callable:
+    """Remember the last result of ``make`` in this process, in place of any other so remembered.
+
+    Worker processes outlive a job, so the tables of one operator would else stay while the next runs.
+    """
+
+    def get(*args: object) -> object:
+        if "key" not in _kept or _kept["key"] != (make, args):
+            _kept.clear()
+            _kept.update(value=make(*args), key=(make, args))
+        return _kept["value"]
+
+    return get
+
+
 class WordTable:
     """Rows of numbers computed once per distinct word, remembered by hash while a process lives."""
 
@@ -184,9 +204,12 @@ class WordTable:
         new = np.flatnonzero(~np.isin(distinct, self.hashes, assume_unique=True))
         if len(new):
             data = raw.tobytes()
-            words = [data[firsts[i] : ends[i]].decode() for i in example[new]]
+            parts = [self.values]
+            for k in range(0, len(new), WORDS_AT_ONCE):
+                some = example[new[k : k + WORDS_AT_ONCE]]
+                parts.append(self.compute([data[firsts[i] : ends[i]].decode() for i in some]))
             known = np.concatenate([self.hashes, distinct[new]])
             order = np.argsort(known)
-            self.values = np.concatenate([self.values, self.compute(words)])[order]
+            self.values = np.concatenate(parts)[order]
             self.hashes = known[order]
         return self.values[np.searchsorted(self.hashes, distinct)][place]
