@@ -15,7 +15,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.config import new_run_dir
+from quarry.config import new_run_dir, published_path
 from quarry.operators import cleaning, cohorts, metrics, quality, summary, trends
 from quarry.sources.documents import read_json_document, write_json_document
 from quarry.sources.csv import write_csv
@@ -116,13 +116,13 @@ class CleaningRun:
 
 
 def run_cleaning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> CleaningRun:
-    """Validate, clean and write the cleaned table to ``output_dir`` (replacing it).
+    """Validate, clean and write the cleaned table to ``output_dir`` (its published place by default), replacing it.
 
     Raises before writing anything when required columns are missing or there are no rows.
     """
     raw = raw_transactions(spark, data_dir)
     cleaned = cleaning.clean_transactions(raw)
-    path = output_dir or f"{new_run_dir(spark, 'transaction_cleaning')}/cleaned"
+    path = output_dir or published_path(spark, "transaction_cleaning_job", "cleaned")
     cleaned.write.mode("overwrite").parquet(path)
     rows_in = raw.count()
     rows_out = spark.read.parquet(path).count()
@@ -311,22 +311,24 @@ def analysis_summary(spark: SparkSession, data_dir: str, as_of: datetime | None
     return write_summary(spark, data_dir, path, as_of)
 
 
-def export_summary_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary flattened one level to (category, metric, value), written as one CSV."""
+def export_summary_csv(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The summary flattened one level to (category, metric, value), written as one CSV in place of the last."""
     run = new_run_dir(spark, "export_summary_csv")
     written = write_summary(spark, data_dir, f"{run}/summary.json")
     flat = summary.flatten_one_level(written)
-    write_csv(flat, f"{run}/summary.csv", header=True, single_file=True)
+    target = path or published_path(spark, "export_summary_csv", "summary.csv")
+    write_csv(flat, target, header=True, single_file=True)
     return flat
 
 
-def export_summary_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The summary flattened to one wide row, written as Parquet."""
+def export_summary_parquet(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The summary flattened to one wide row, written as Parquet in place of the last."""
     run = new_run_dir(spark, "export_summary_parquet")
     written = write_summary(spark, data_dir, f"{run}/summary.json")
     wide = summary.flatten_all_levels(written)
-    wide.coalesce(1).write.mode("overwrite").parquet(f"{run}/summary.parquet")
-    return spark.read.parquet(f"{run}/summary.parquet")
+    target = path or published_path(spark, "export_summary_parquet", "summary.parquet")
+    wide.coalesce(1).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 def export_summary_json(
@@ -335,14 +337,16 @@ def export_summary_json(
     exported_at: datetime | None = None,
     job_id: str = "transaction_etl_job",
     run_id: str | None = None,
+    path: str | None = None,
 ) -> DataFrame:
-    """The summary with export metadata, written as JSON and read back."""
+    """The summary with export metadata, written as JSON in place of the last, and read back."""
     run = new_run_dir(spark, "export_summary_json")
     written = write_summary(spark, data_dir, f"{run}/summary.json")
     exported = summary.with_export_metadata(written, exported_at, job_id, run_id)
-    write_json_document(exported, f"{run}/export.json")
+    target = path or published_path(spark, "export_summary_json", "summary.json")
+    write_json_document(exported, target)
     return read_json_document(
-        spark, f"{run}/export.json", f"{summary.SUMMARY_SCHEMA}, {summary.EXPORT_METADATA}"
+        spark, target, f"{summary.SUMMARY_SCHEMA}, {summary.EXPORT_METADATA}"
     )
 
 

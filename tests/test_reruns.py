@@ -8,6 +8,7 @@ import time
 
 import pytest
 
+from quarry.config import shared_root
 from quarry.plans import catalog, transactions
 from quarry.sources.tables import CATALOG_TITLES_SCHEMA
 
@@ -92,3 +93,24 @@ def test_quality_report_of_a_table_without_rows_fails_overall(spark, sf0001, scr
     raw.limit(0).write.parquet(f"{scratch_dir}/customer_transactions.parquet")
     report = {r["check"]: r["status"] for r in transactions.quality_report(spark, scratch_dir).collect()}
     assert report["overall"] == "FAIL"
+
+
+@pytest.mark.parametrize(
+    "job, name",
+    [
+        (transactions.export_summary_csv, "export_summary_csv/summary.csv"),
+        (transactions.export_summary_json, "export_summary_json/summary.json"),
+        (transactions.transaction_cleaning_job, "transaction_cleaning_job/cleaned"),
+    ],
+)
+def test_second_run_replaces_the_published_files(spark, sf0001, scratch_dir, job, name):
+    raw = transactions.raw_transactions(spark, sf0001)
+    raw.where("transaction_date < '2023-03-01'").write.parquet(f"{scratch_dir}/customer_transactions.parquet")
+    path = f"{shared_root(spark)}/quarry/published/{name}"
+    job(spark, sf0001).collect()
+    before = set(os.listdir(path))
+    rows = sorted(map(str, job(spark, scratch_dir).collect()))
+    after = set(os.listdir(path))
+    parts = [f for f in after if f.startswith("part-")]
+    assert parts and not before & set(parts)
+    assert rows != sorted(map(str, job(spark, sf0001).collect()))
