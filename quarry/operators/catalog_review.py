@@ -1,4 +1,4 @@
-"""Reviewing title catalogs: what deliveries change, and merges that were missed or look wrong."""
+"""Reviewing and searching title catalogs: changes by delivery, missed and doubtful merges, title texts."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numbers import coerce_int
 from quarry.functions.text import blank_na, normalize_title
+from quarry.operators.catalog import latest_deliveries
 from quarry.operators.spelling import near_pairs
 
 #: What a delivery may change in a show, in the order of reporting.
@@ -102,3 +103,21 @@ def missed_merges(unified: DataFrame, max_edit_share: float = 0.2) -> DataFrame:
     )
     pairs = near_pairs(named, "show_id", "director", "merge_key", max_edit_share)
     return pairs.select(F.col("id_a").alias("show_id_a"), F.col("id_b").alias("show_id_b"), "edits")
+
+
+def title_texts(titles: DataFrame, platforms: DataFrame) -> DataFrame:
+    """``show_id`` and ``text`` of every unified title: its title and its first description in merge order."""
+    ranks = F.broadcast(platforms.select("platform", "source_rank"))
+    rank = F.struct("source_rank", "row_id")
+    rows = latest_deliveries(titles).join(ranks, "platform").select(
+        rank.alias("rank"),
+        F.concat_ws("_", "platform", "show_id").alias("show_id"),
+        blank_na("title").alias("title"),
+        blank_na("description").alias("description"),
+    )
+    described = F.min_by("description", F.when(F.col("description") != "", F.col("rank")))
+    merged = rows.groupBy(normalize_title("title").alias("_key")).agg(
+        F.min_by(F.struct("show_id", "title"), F.col("rank")).alias("first"),
+        F.coalesce(described, F.lit("")).alias("description"),
+    )
+    return merged.select("first.show_id", F.concat_ws(" ", "first.title", "description").alias("text"))

@@ -1,12 +1,15 @@
-"""Jobs that review the title catalog: changes by delivery, missed merges and conflicting merges."""
+"""Jobs that review and search the title catalog."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.config import new_run_dir
-from quarry.operators import catalog_review
-from quarry.plans.catalog import catalog_staging, titles, unified_catalog
+from quarry.operators import catalog_review, search
+from quarry.plans.catalog import catalog_staging, platforms, titles, unified_catalog
+
+SEARCHES = ("quiet harbor", "Stolen letter, island", "café orchestra")
 
 
 def catalog_change_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -25,3 +28,20 @@ def catalog_missed_merges(spark: SparkSession, data_dir: str, max_edit_share: fl
 def catalog_merge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Unified titles whose merged rows disagree on type or release year."""
     return catalog_review.merge_conflicts(catalog_staging(spark, data_dir))
+
+
+def title_search_job(
+    spark: SparkSession, data_dir: str, queries: tuple[str, ...] = SEARCHES, k: int = 10, output_dir: str | None = None
+) -> DataFrame:
+    """Write the word index of all titles and descriptions, and answer ``queries`` from it with ``k`` titles each.
+
+    The index is stored in order of words, so that a search reads only the parts that hold its words.
+    """
+    path = f"{output_dir or new_run_dir(spark, 'title_search')}/index"
+    texts = catalog_review.title_texts(titles(spark, data_dir), platforms(spark, data_dir)).checkpoint()
+    index = search.word_index(texts, "show_id", "text")
+    index.repartitionByRange("word", "id").sortWithinPartitions("word").write.mode("overwrite").parquet(path)
+    total = texts.agg(F.count(F.lit(1)), F.coalesce(F.avg(F.size(search.words("text"))), F.lit(0.0))).first()
+    asked = spark.createDataFrame([(q,) for q in dict.fromkeys(queries)], "query string")
+    found = search.best_matches(spark.read.schema(index.schema).parquet(path), total[0], total[1], asked, k)
+    return found.select("query", "position", F.col("id").alias("show_id"), "score")

@@ -10,6 +10,7 @@ from quarry.operators.cleaning import clean_transactions
 from quarry.operators.users import flatten_users
 from quarry.plans.feed import append_feed, read_feed
 from quarry.sources.tables import FEED_SCHEMA, TRANSACTION_SCHEMA, USER_PAYLOADS_SCHEMA
+from quarry.streaming.daily import live_daily_stream, read_live_daily
 from quarry.streaming.feed import consume_feed
 from quarry.streaming.transactions import clean_transactions_stream, read_cleaned
 from quarry.streaming.users import ingest_users_stream
@@ -67,3 +68,28 @@ def test_feed_stream_holds_every_row_once(spark, scratch_dir):
     append_feed(updates.filter("batch_id >= 3"), feed)
     consume_feed(spark, feed, sink, f"{scratch_dir}/checkpoint", 2)
     assert sorted(map(tuple, read_feed(spark, sink).collect())) == sorted(rows)
+
+
+def test_live_table_follows_every_batch_and_restart(spark, scratch_dir):
+    """Late rows, repeats in later files and a stop after every file."""
+    at, day = dt.datetime(2023, 1, 1), dt.date(2023, 1, 1)
+    rng = random.Random(8)
+    landing, table = f"{scratch_dir}/landing", f"{scratch_dir}/table"
+    seen = []
+    for part in range(4):
+        rows = []
+        for i in range(40):
+            date = day + dt.timedelta(rng.randint(0, part)) if rng.random() > 0.1 else None
+            amount, customer = rng.choice([None, 1.1, 2.2]), rng.choice(["a", "b", "c", None])
+            arrival = at + dt.timedelta(hours=part * 40 + i)
+            rows.append((part * 40 + i, f"t{i}", customer, date, amount, "purchase", None, arrival))
+        spark.createDataFrame(rows, TRANSACTION_SCHEMA).write.mode("append").parquet(landing)
+        live_daily_stream(spark, landing, table, f"{scratch_dir}/checkpoint", 3)
+        seen += rows
+        wanted = []
+        for d in sorted({r[3] for r in seen if r[3]}):
+            own = {(r[2], r[4]) for r in seen if r[3] == d}
+            amounts = [a for _, a in own if a is not None]
+            last = max(r[7] for r in seen if r[3] == d)
+            wanted.append((d, round(sum(amounts), 2), len(amounts), len({c for c, _ in own} - {None}), last))
+        assert sorted(map(tuple, read_live_daily(spark, table).collect())) == wanted
