@@ -36,41 +36,33 @@ def fill_forward(
     ``carry_in`` (the last value of earlier input, for incremental runs) or else ``default``.
 
     A single window over all rows would put the whole table in one task. Instead the order column
-    is cut into equal-width ranges ("buckets") of about ``bucket_rows`` rows; each bucket fills
-    itself with a window partitioned by bucket, and the last non-null value of every bucket is
-    carried forward over a small per-bucket table (at most ``max_buckets`` rows), which is
-    broadcast back to close the gaps at bucket starts.
+    is cut into ranges ("buckets") of about ``bucket_rows`` rows; each bucket fills itself with a window
+    partitioned by bucket, and the last non-null value of every bucket is carried forward over a small
+    per-bucket table (a small multiple of ``max_buckets`` rows at most), which is broadcast back to close the gaps at
+    bucket starts.
     """
     stats = df.agg(
         F.min(order).alias("lo"), F.max(order).alias("hi"), F.count(F.lit(1)).alias("n")
     ).first()
     if stats is None or stats["n"] == 0:
         return df
-    lo, hi, n = int(stats["lo"]), int(stats["hi"]), int(stats["n"])
     # Enough buckets to keep every core busy, none smaller than FILL_MIN_BUCKET_ROWS rows
     # unless asked for, and never more than max_buckets.
     cores = df.sparkSession.sparkContext.defaultParallelism
-    by_size = math.ceil(n / bucket_rows)
-    by_cores = min(2 * cores, math.ceil(n / FILL_MIN_BUCKET_ROWS))
+    by_size = math.ceil(stats["n"] / bucket_rows)
+    by_cores = min(2 * cores, math.ceil(stats["n"] / FILL_MIN_BUCKET_ROWS))
     buckets = max(1, min(max_buckets, max(by_size, by_cores)))
-    width = max(1, math.ceil((hi - lo + 1) / buckets))
-
-    bucket = F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long")
-    staged = df.withColumn("_fill_bucket", bucket)
+    staged = _in_buckets(df, order, stats["lo"], stats["hi"], stats["n"], buckets)
 
     within = F.last(column, ignorenulls=True).over(
         Window.partitionBy("_fill_bucket")
         .orderBy(order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-
-    spine = staged.sparkSession.range(0, buckets).withColumnRenamed("id", "_fill_bucket")
-    last_per_bucket = (
-        staged.filter(F.col(column).isNotNull())
-        .groupBy("_fill_bucket")
-        .agg(F.max_by(column, order).alias("_bucket_last"))
+    last_per_bucket = staged.groupBy("_fill_bucket").agg(
+        F.max_by(column, F.when(F.col(column).isNotNull(), F.col(order))).alias("_bucket_last")
     )
-    carry = spine.join(last_per_bucket, "_fill_bucket", "left").select(
+    carry = last_per_bucket.select(
         "_fill_bucket",
         F.last("_bucket_last", ignorenulls=True)
         .over(
@@ -88,6 +80,36 @@ def fill_forward(
     return filled.select(*df.columns)
 
 
+def _in_buckets(df: DataFrame, order: str, lo: int, hi: int, rows: int, buckets: int) -> DataFrame:
+    """``df`` with ``_fill_bucket``: ascending ranges of ``order`` that hold about equally many rows.
+
+    Ranges of equal width do if the order column has no large gaps. Otherwise the rows of every range are
+    counted, and each range is cut again between its own least and greatest value, by how many rows it
+    holds, until none has more than twice its share. That takes one or two counts for a few gaps.
+    """
+    width = max(1, math.ceil((hi - lo + 1) / buckets))
+    placed = df.withColumn("_fill_bucket", F.floor((F.col(order) - F.lit(lo)) / F.lit(width)).cast("long"))
+    share = math.ceil(rows / buckets)
+    while buckets > 1 and hi - lo + 1 > 2 * rows:
+        counts = placed.groupBy("_fill_bucket").agg(
+            F.min(order).alias("_least"), F.max(order).alias("_most"), F.count(F.lit(1)).alias("_rows")
+        )
+        if counts.agg(F.max("_rows")).first()[0] <= 2 * share:
+            break
+        parts = F.ceil(F.col("_rows") / share)
+        so_far = Window.orderBy("_fill_bucket").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        cuts = counts.select(
+            "_fill_bucket",
+            "_least",
+            (F.sum(parts).over(so_far) - parts).alias("_before"),
+            F.ceil((F.col("_most") - F.col("_least") + 1) / parts).alias("_width"),
+        )
+        own = F.floor((F.col(order) - F.col("_least")) / F.col("_width"))
+        cut = placed.join(F.broadcast(cuts), "_fill_bucket")
+        placed = cut.select(*df.columns, (F.col("_before") + own).cast("long").alias("_fill_bucket"))
+    return placed
+
+
 def numeric_columns(df: DataFrame, exclude: tuple[str, ...] = ("row_id",)) -> list[str]:
     return [
         f.name

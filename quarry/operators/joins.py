@@ -7,9 +7,9 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Keys with at least this many rows on the large side are joined by broadcast.
+# Keys with fewer rows than this on the large side never need a broadcast.
 MIN_HOT_ROWS = 1 << 16
-# The most hot keys in one broadcast, about; more of them take several.
+# The most hot keys in the broadcast.
 BROADCAST_KEYS = 1 << 18
 
 
@@ -24,19 +24,17 @@ def join_splitting_hot_keys(
     """Inner join of ``large`` with ``per_key`` (one row per ``key``) that splits off hot keys.
 
     ``per_key[weight]`` is the number of ``large`` rows of each key, usually taken in the same
-    aggregation that built ``per_key``. Every key holding at least ``min_hot_rows`` rows is joined by
-    a broadcast hash join, which needs no shuffle of ``large``, however many such keys there are:
-    they are broadcast in parts of about ``broadcast_keys``. The remaining rows are filtered by
-    broadcast anti joins before their shuffle join, so a hot key never lands whole in one task.
+    aggregation that built ``per_key``. Keys that hold more than one in ``broadcast_keys`` of all rows, and at
+    least ``min_hot_rows``, are hot. There can't be more than ``broadcast_keys`` of them, so one broadcast
+    hash join, which needs no shuffle of ``large``, takes them all. Every other key is too small to
+    matter to the task that gets it in the shuffle join of the remaining rows.
     """
-    hot = per_key.filter(F.col(weight) >= min_hot_rows).drop(weight)
-    cold = per_key.filter(F.col(weight) < min_hot_rows).drop(weight)
-    parts = math.ceil(hot.count() / broadcast_keys)
-    joined, rest = None, large
-    for part in range(parts):
-        some = hot.filter(F.pmod(F.xxhash64(key), F.lit(parts)) == part)
-        found = large.join(F.broadcast(some), key, "inner")
-        joined = found if joined is None else joined.unionByName(found)
-        rest = rest.join(F.broadcast(some.select(key)), key, "left_anti")
-    cold_part = rest.join(cold, key, "inner")
-    return cold_part if joined is None else joined.unionByName(cold_part)
+    rows = per_key.agg(F.sum(weight)).first()[0] or 0
+    least = max(min_hot_rows, math.ceil(rows / broadcast_keys))
+    hot = per_key.filter(F.col(weight) >= least).drop(weight)
+    cold = per_key.filter(F.col(weight) < least).drop(weight)
+    if hot.isEmpty():
+        return large.join(cold, key, "inner")
+    found = large.join(F.broadcast(hot), key, "inner")
+    rest = large.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return rest.join(cold, key, "inner").unionByName(found)

@@ -22,17 +22,21 @@ def data_columns(df: DataFrame, order: str = "row_id") -> list[str]:
     return [c for c in df.columns if c != order]
 
 
+def table_size(raw: DataFrame, order: str = "row_id") -> DataFrame:
+    """One row with the number of rows and of data columns."""
+    return raw.agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.lit(len(data_columns(raw, order))).cast("int").alias("total_columns"),
+    )
+
+
 def raw_validation(
     raw: DataFrame, required: tuple[str, ...] = REQUIRED_COLUMNS, order: str = "row_id"
 ) -> DataFrame:
     """One row (total_rows, total_columns, status); raises when a required column is missing or
     the table is empty."""
     require_columns(raw, required)
-    return raw.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.lit(len(data_columns(raw, order))).cast("int").alias("total_columns"),
-        F.lit("PASS").alias("status"),
-    )
+    return table_size(raw, order).withColumn("status", F.lit("PASS"))
 
 
 def completeness_report(

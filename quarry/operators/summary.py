@@ -260,18 +260,20 @@ def quality_report(
     duplicates: DataFrame,
     outlier_count: DataFrame,
     summary_checks: DataFrame,
+    missing: list[str] | tuple[str, ...] = (),
 ) -> DataFrame:
     """One (check, status, value, detail) row per check plus an 'overall' row.
 
-    ``raw_check`` is raw_validation's row, ``outlier_count`` a one-row frame with columns
-    ``flagged`` and ``rate``.
+    ``raw_check`` has one row with ``total_rows`` and ``total_columns``, ``outlier_count`` one with ``flagged``
+    and ``rate``. ``missing`` names the required columns that the table lacks.
     """
+    lacking = f"missing: {', '.join(missing)}" if missing else "all required columns present"
     rows = (
         raw_check.select(
             F.lit("required_columns").alias("check"),
-            F.lit("PASS").alias("status"),
+            F.lit("FAIL" if missing else "PASS").alias("status"),
             F.col("total_columns").cast("double").alias("value"),
-            F.lit("all required columns present").alias("detail"),
+            F.lit(lacking).alias("detail"),
         )
         .unionByName(
             raw_check.select(
@@ -326,23 +328,8 @@ def quality_report(
     ).select("r.*")
 
 
-def failed_report(raw: DataFrame, missing: list[str]) -> DataFrame:
-    """The report of a table that lacks required columns or has no rows: its checks and a failed
-    'overall' row."""
-    rows = raw.agg(F.count(F.lit(1)).alias("n"))
-    columns = ", ".join(missing)
-    status = "FAIL" if missing else "PASS"
-    detail = f"missing: {columns}" if missing else "all required columns present"
-    checks = [
-        ("required_columns", F.lit(status), F.lit(float(len(raw.columns))), F.lit(detail)),
-        (
-            "row_count",
-            F.when(F.col("n") > 0, "PASS").otherwise("FAIL"),
-            F.col("n").cast("double"),
-            F.format_string("%d rows", "n"),
-        ),
-        ("overall", F.lit("FAIL"), F.lit(None).cast("double"), F.lit("2 checks")),
-    ]
-    names = ("check", "status", "value", "detail")
-    entries = [F.struct(*[c.alias(n) for c, n in zip((F.lit(k), *rest), names)]) for k, *rest in checks]
-    return rows.select(F.inline(F.array(*entries)))
+def no_sections(raw: DataFrame) -> DataFrame:
+    """The section checks of a run that has no summary: all fail."""
+    names = ("check", "status", "message")
+    rows = [F.struct(*[F.lit(x).alias(n) for n, x in zip(names, (f"{s}_exists", "FAIL", f"{s} missing"))]) for s in SECTIONS]
+    return raw.agg(F.count(F.lit(1))).select(F.inline(F.array(*rows)))

@@ -29,11 +29,6 @@ def raw_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, TRANSACTIONS)
 
 
-def cleaned_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed transactions after the merchant forward fill and keep-first (lazy)."""
-    return cleaning.clean_transactions(raw_transactions(spark, data_dir))
-
-
 # The columns the summary's cohort, insight and trend sections read. Storing only these lets
 # Spark skip the merchant fill, which none of them needs.
 SUMMARY_INPUT = ("row_id", "customer_id", "transaction_date", "transaction_amount", "transaction_type")
@@ -201,7 +196,7 @@ def customer_monthly_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Calendar parts of every cleaned row's date."""
-    return metrics.time_features(cleaned_transactions(spark, data_dir))
+    return metrics.time_features(distinct_transactions(spark, data_dir))
 
 
 def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -246,7 +241,7 @@ def transaction_insights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def assign_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned, dated row with its customer's cohort month and period."""
-    return cohorts.assign_cohorts(cleaned_transactions(spark, data_dir))
+    return cohorts.assign_cohorts(distinct_transactions(spark, data_dir))
 
 
 def cohort_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -369,33 +364,38 @@ def summary_validation(
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The data-quality report of a run; a table that can't be analysed gives a report that fails."""
+    """The data-quality report of a run, one row per check.
+
+    A table that lacks required columns or has no rows can't be analysed: its report has the same checks, of
+    which those that need an analysis fail."""
     raw = raw_transactions(spark, data_dir)
     path = f"{new_run_dir(spark, 'quality_report')}/report"
     missing = [c for c in cleaning.REQUIRED_COLUMNS if c not in raw.columns]
     if missing or raw.isEmpty():
-        summary.failed_report(raw, missing).write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
-    cleaned = summary_input(cleaning.dedup_keep_first(raw))
-    checks = summary.summary_validation(build_summary(cleaned))
-    _quality_report(spark, raw, checks, quality.outliers_iqr(raw)).write.mode("overwrite").parquet(path)
+        checks = summary.no_sections(raw)
+    else:
+        checks = summary.summary_validation(build_summary(summary_input(cleaning.dedup_keep_first(raw))))
+    measured = raw if "transaction_amount" in raw.columns else raw.withColumn("transaction_amount", F.lit(None).cast("double"))
+    report = _quality_report(spark, raw, checks, quality.outliers_iqr(measured), missing)
+    report.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
 
 def _quality_report(
-    spark: SparkSession, raw: DataFrame, checks: DataFrame, flagged: DataFrame
+    spark: SparkSession, raw: DataFrame, checks: DataFrame, flagged: DataFrame, missing: list[str] | tuple[str, ...] = ()
 ) -> DataFrame:
     count = flagged.count()
-    values = raw.filter(F.col("transaction_amount").isNotNull()).count()
+    values = 0 if "transaction_amount" in missing else raw.where(F.col("transaction_amount").isNotNull()).count()
     outlier_row = spark.range(1).select(
         F.lit(count).alias("flagged"), F.lit(count / values if values else 0.0).alias("rate")
     )
     return summary.quality_report(
-        quality.raw_validation(raw),
+        quality.table_size(raw),
         quality.completeness_report(raw),
         quality.duplicate_report(raw),
         outlier_row,
         checks,
+        missing,
     )
 
 

@@ -7,7 +7,7 @@ import random
 
 import pytest
 
-from quarry.operators.cleaning import clean_transactions, dedup_keep_first, fill_forward, fill_mean
+from quarry.operators.cleaning import _in_buckets, clean_transactions, dedup_keep_first, fill_forward, fill_mean
 from quarry.sources.tables import TRANSACTION_SCHEMA
 
 
@@ -112,3 +112,20 @@ def test_unknown_strategy_and_method_raise(spark):
     with pytest.raises(ValueError):
         detect_outliers(df, "mad")
     assert fill_missing(df, "forward_fill").filter("merchant is null").count() == 0
+
+
+def test_fill_forward_buckets_stay_even_across_large_gaps(spark):
+    """Ids in two dense stretches far apart, and one id on its own."""
+    ids = [*range(5000), *range(10**12, 10**12 + 3000), 10**15]
+    rows = [(i, f"m{i}" if n % 700 == 3 else None) for n, i in enumerate(ids)]
+    df = spark.createDataFrame(rows, "row_id long, merchant string")
+    last, wanted = "Unknown", []
+    for i, merchant in rows:
+        last = merchant or last
+        wanted.append((i, last))
+    assert sorted(map(tuple, fill_forward(df, bucket_rows=500).collect())) == wanted
+    staged = _in_buckets(df, "row_id", ids[0], ids[-1], len(ids), 16)
+    sizes = [r["count"] for r in staged.groupBy("_fill_bucket").count().collect()]
+    assert len(sizes) <= 3 * 16 and max(sizes) <= 2 * len(ids) / 16
+    order = staged.groupBy("_fill_bucket").agg({"row_id": "min"}).orderBy("_fill_bucket").collect()
+    assert [r[1] for r in order] == sorted(r[1] for r in order)

@@ -36,3 +36,16 @@ def test_hot_key_join_equals_plain_join(spark):
     )
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
+
+
+def test_many_heavy_keys_take_one_broadcast(spark):
+    # Every key is heavy, but only those above their share of the rows are broadcast.
+    large = spark.range(0, 4000).select((F.sqrt(F.col("id")).cast("int")).alias("k"), "id")
+    per_key = large.groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("first"))
+    got = join_splitting_hot_keys(large, per_key, "k", "n", min_hot_rows=1, broadcast_keys=40)
+    assert sorted(map(tuple, got.select("k", "id", "first").collect())) == sorted(
+        map(tuple, large.join(per_key, "k").select("k", "id", "first").collect())
+    )
+    plan = got._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("strategy=broadcast") == 2  # one to join them, one to leave them out of the rest
+    assert per_key.where(F.col("n") >= 4000 / 40).count() <= 40

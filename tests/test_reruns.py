@@ -88,11 +88,17 @@ def test_jobs_that_write_results_return_rows(spark, sf0001, job):
     assert job(spark, sf0001).count() > 0
 
 
-def test_quality_report_of_a_table_without_rows_fails_overall(spark, sf0001, scratch_dir):
+@pytest.mark.parametrize("lacking", [None, "customer_id", "transaction_amount"])
+def test_quality_report_of_a_failing_table_has_every_check(spark, sf0001, scratch_dir, lacking):
     raw = transactions.raw_transactions(spark, sf0001)
-    raw.limit(0).write.parquet(f"{scratch_dir}/customer_transactions.parquet")
+    given = raw.drop(lacking) if lacking else raw.limit(0)
+    given.write.parquet(f"{scratch_dir}/customer_transactions.parquet")
     report = {r["check"]: r["status"] for r in transactions.quality_report(spark, scratch_dir).collect()}
+    whole = {r["check"] for r in transactions.quality_report(spark, sf0001).collect()}
+    assert set(report) == whole - {f"completeness:{lacking}"}
     assert report["overall"] == "FAIL"
+    assert report["required_columns"] == ("FAIL" if lacking else "PASS")
+    assert report["row_count"] == ("PASS" if lacking else "FAIL")
 
 
 @pytest.mark.parametrize(
