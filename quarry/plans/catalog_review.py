@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.config import new_run_dir
-from quarry.operators import catalog_review, search
-from quarry.plans.catalog import catalog_staging, platforms, titles, unified_catalog
+from quarry.operators import catalog_review, combinations, search
+from quarry.plans.catalog import catalog_staging, platforms, title_lists, titles, unified_catalog
 
 SEARCHES = ("quiet harbor", "Stolen letter, island", "café orchestra")
 
@@ -45,3 +45,16 @@ def title_search_job(
     asked = spark.createDataFrame([(q,) for q in dict.fromkeys(queries)], "query string")
     found = search.best_matches(spark.read.schema(index.schema).parquet(path), total[0], total[1], asked, k)
     return found.select("query", "position", F.col("id").alias("show_id"), "score")
+
+
+def recurring_combinations_job(spark: SparkSession, data_dir: str, min_titles: int = 3) -> DataFrame:
+    """Cast members who appear together, and genres that are listed together, in ``min_titles`` titles or more."""
+    # Numbered and stored once, as a show_id may be repeated.
+    rows = title_lists(spark, data_dir).select("cast_members", "genres")
+    lists = rows.withColumn("id", F.monotonically_increasing_id()).checkpoint()
+    found = None
+    for name, column in (("cast", "cast_members"), ("genres", "genres")):
+        sets = combinations.frequent_combinations(lists, "id", column, min_titles)
+        named = sets.select(F.lit(name).alias("list_name"), "members", F.col("list_count").alias("title_count"))
+        found = named if found is None else found.unionByName(named)
+    return found
