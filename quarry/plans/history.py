@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.config import new_run_dir
-from quarry.operators import history
+from quarry.operators import history, returns
 from quarry.plans.transactions import CLEANED_TRANSACTIONS_SQL, distinct_transactions, raw_transactions
 
 
@@ -35,6 +38,20 @@ def period_estimates_job(spark: SparkSession, data_dir: str, output_dir: str | N
     return history.period_estimates(spark.read.parquet(path))
 
 
+def customer_return_job(
+    spark: SparkSession, data_dir: str, horizon_days: int = 30, as_of: dt.date | None = None
+) -> DataFrame:
+    """How likely every customer is to transact within ``horizon_days`` after ``as_of``.
+
+    ``as_of`` defaults to the latest date that leaves that many days to compare with. Repeated rows don't
+    matter, so the rows need no cleaning first."""
+    raw = raw_transactions(spark, data_dir)
+    if as_of is None:
+        latest = raw.where(F.col("customer_id").isNotNull()).agg(F.max("transaction_date")).first()[0]
+        as_of = (latest or dt.date(1970, 2, 1)) - dt.timedelta(days=horizon_days)
+    return returns.return_chances(raw, as_of, horizon_days)
+
+
 # Reference SQL (DuckDB) over the raw tables, used by the tests as an independent check.
 
 # The daily summary of all rows arrived so far, run again for every arrival date.
