@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.config import new_run_dir
-from quarry.operators import catalog_review, combinations, search
+from quarry.functions.text import split_list
+from quarry.operators import catalog_review, combinations, related, search
 from quarry.plans.catalog import catalog_staging, platforms, title_lists, titles, unified_catalog
 
 SEARCHES = ("quiet harbor", "Stolen letter, island", "café orchestra")
@@ -58,3 +59,12 @@ def recurring_combinations_job(spark: SparkSession, data_dir: str, min_titles: i
         named = sets.select(F.lit(name).alias("list_name"), "members", F.col("list_count").alias("title_count"))
         found = named if found is None else found.unionByName(named)
     return found
+
+
+def related_titles_job(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For every title the ``k`` titles that share most of its cast, directors and genres with it."""
+    people = F.concat(split_list("cast"), split_list("director"))
+    lists = unified_catalog(spark, data_dir).select(
+        "show_id", people.alias("people"), split_list("listed_in").alias("genres")
+    )
+    return related.related_titles(lists, k)
