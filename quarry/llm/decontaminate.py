@@ -4,7 +4,8 @@ A window of a text that is as long as an item, or the whole of a shorter text, i
 the share of its five-word shingles, weighted by how few items have them. A window that reaches the threshold lacks little of the item, so
 it holds one of any shingles of the item that together weigh more than that. The rarest such
 shingles are the item's keys. Only the windows around a key are looked at, and none that can reach the
-threshold is left out.
+threshold is left out. An item of fewer words than a shingle is found only in texts that consist of just its words,
+as so few words may stand in any text.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from quarry.llm.words import by_bytes, shingle_hashes, word_hashes
 from quarry.sources.tables import read_table
 
-#: Words of a shingle; items with fewer words say too little and are left out.
+#: Words of a shingle.
 SHINGLE = 5
 #: Bytes of item texts that are sent to all executors at once; more items take more passes.
 PASS_BYTES = 16_000_000
@@ -29,6 +30,15 @@ _FILTER_BITS = 22
 _ROUNDING = 1e-9
 
 
+def short_texts(words: np.ndarray, at: np.ndarray) -> dict[bytes, list[int]]:
+    """Places of the texts that have words, but too few for a shingle, by their word hashes."""
+    found: dict[bytes, list[int]] = {}
+    sizes = np.diff(at)
+    for i in np.flatnonzero((sizes > 0) & (sizes < SHINGLE)):
+        found.setdefault(words[at[i] : at[i + 1]].tobytes(), []).append(int(i))
+    return found
+
+
 class Items:
     """Benchmark items indexed by their keys; ``shared`` has the shingles of several items, sorted, and how many."""
 
@@ -41,6 +51,7 @@ class Items:
             int(i): np.unique(every[at[i] : at[i + 1] - SHINGLE + 1], return_counts=True)
             for i in np.flatnonzero(self.sizes >= SHINGLE)
         }
+        self.short = short_texts(words, at)
         self.shared, self.owners = shared
         keys = [self._keys(*own) for own in self.shingles.values()]
         holders = np.repeat(np.array(list(self.shingles), dtype=np.int64), [len(k) for k in keys])
@@ -123,9 +134,12 @@ def matches(items: Items, texts: pa.Array) -> list[tuple[int, int, int, float]]:
     owner = np.searchsorted(at, hits, side="right") - 1
     inside = hits + SHINGLE <= at[owner + 1]
     hits, found, owner = hits[inside], found[inside], owner[inside]
-    if not len(hits):
-        return []
     best: dict[tuple[int, int], tuple[float, int]] = {}
+    if items.short:
+        for text, docs in short_texts(words, at).items():
+            best |= {(doc, item): (1.0, 0) for doc in docs for item in items.short.get(text, [])}
+    if not len(hits):
+        return [(doc, item, -first, score) for (doc, item), (score, first) in sorted(best.items())]
     for hit, low, high in zip(*_regions(hits, found, owner, at, items.sizes)):
         doc, item = int(owner[hit]), int(found[hit])
         size = min(int(items.sizes[item]), int(high - low))
@@ -161,8 +175,8 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, threshold: float = 0.8)
     ``docs`` has ``doc_id`` and ``text``, ``items`` has ``item_id`` and ``text``; other columns are
     ignored. Returns ``doc_id``, ``item_id``, ``first_word`` (the place of the most similar window,
     from 0; the earliest of several) and ``similarity``, at least ``threshold``. Null and empty texts
-    and items of fewer than five words match nothing; repeated items count once, repeated documents
-    each get their rows.
+    match nothing, and items of fewer than five words only texts of the same words; repeated items count once,
+    repeated documents each get their rows.
     """
     items = items.select("item_id", F.col("text").cast("string")).where("text is not null").distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0

@@ -74,18 +74,54 @@ class Chains:
             yield starts[:count] + step
 
 
+def across_cuts(
+    scores: np.ndarray, moves: np.ndarray, chains: Chains, goes_on: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """What the rest of its line says about the labels of each chain's first and last word.
+
+    ``goes_on`` marks the chains that continue the line of the chain before them. The effect of a whole chain on what
+    passes through it is one small matrix; all chains get theirs at once, and only these are multiplied in turn.
+    """
+    entry, leaving = np.ones((2, len(chains.starts), len(moves)))
+    cut = np.flatnonzero(goes_on | np.append(goes_on[1:], False))
+    if not len(cut):
+        return entry, leaving
+    change = np.exp(moves)
+    parts = Chains(chains.starts[cut], chains.lengths[cut])
+    passing = np.tile(np.eye(len(moves)), (len(cut), 1, 1))
+    for step, at in enumerate(parts.steps()):
+        weights = np.exp(scores[at] - scores[at].max(axis=1, keepdims=True))[:, None, :]
+        value = (passing[: len(at)] @ change if step else passing[: len(at)]) * weights
+        passing[: len(at)] = value / value.sum(axis=(1, 2), keepdims=True)
+    matrix = dict(zip(cut[parts.order].tolist(), passing))
+    later = np.flatnonzero(goes_on)
+    for i in later:
+        value = entry[i - 1] @ matrix[i - 1] @ change
+        entry[i] = value / value.sum()
+    for i in later[::-1]:
+        value = change @ (matrix[i] @ leaving[i])
+        leaving[i - 1] = value / value.sum()
+    return entry, leaving
+
+
 def forward_backward(
-    scores: np.ndarray, moves: np.ndarray, chains: Chains
+    scores: np.ndarray, moves: np.ndarray, chains: Chains, goes_on: np.ndarray | None = None
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Probability of each label at each word, and the expected number of each change of label."""
+    """Probability of each label at each word, and the expected number of each change of label within chains.
+
+    ``goes_on`` marks chains that continue the line of the chain before them; without it, each is a whole line.
+    """
     weights = np.exp(scores - scores.max(axis=1, keepdims=True))
     change = np.exp(moves)
     places = list(chains.steps())
-    ahead = np.empty_like(weights)
+    ahead, behind = np.empty_like(weights), np.ones_like(weights)
+    if goes_on is None:
+        goes_on = np.zeros(len(chains.starts), dtype=bool)
+    entry, leaving = across_cuts(scores, moves, chains, goes_on)
+    behind[chains.starts + chains.lengths - 1] = leaving
     for step, at in enumerate(places):
-        value = weights[at] if step == 0 else (ahead[at - 1] @ change) * weights[at]
+        value = (entry[chains.order] if step == 0 else ahead[at - 1] @ change) * weights[at]
         ahead[at] = value / value.sum(axis=1, keepdims=True)
-    behind = np.ones_like(weights)
     changes = np.zeros_like(moves)
     for at in reversed(places[1:]):
         later = behind[at] * weights[at]
@@ -236,7 +272,7 @@ def label_texts(model: Field, texts: pa.Array) -> tuple[np.ndarray, np.ndarray,
     part = np.arange(pieces.sum()) - np.repeat(np.cumsum(pieces) - pieces, pieces)
     starts = np.repeat(begins, pieces) + part * CHAIN_WORDS
     chains = Chains(starts, np.diff(np.append(starts, len(firsts))))
-    chance, _ = forward_backward(scores, model.moves, chains)
+    chance, _ = forward_backward(scores, model.moves, chains, part > 0)
     sums = np.concatenate([np.zeros((1, chance.shape[1])), np.cumsum(chance * counted[:, None], axis=0)])
     totals = np.maximum(sums[words_at[1:]] - sums[words_at[:-1]], 0)
     size = totals.sum(axis=1)

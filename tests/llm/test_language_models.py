@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm.elias_fano import EliasFano
-from quarry.llm.language_id import identify_languages
+from quarry.llm.language_id import Chains, forward_backward, identify_languages
 from quarry.llm.lm_score import score_texts
 from tests.llm.samples import documents, odd_rows
 
@@ -33,6 +33,18 @@ def test_languages_of_held_out_texts(spark):
     assert {r.lang_pred for r in identify_languages(unlabelled, F.lit(False)).collect()} == {"und"}
 
 
+def test_lines_cut_into_chains_keep_their_chances():
+    rng = np.random.default_rng(3)
+    scores, moves = rng.normal(size=(900, 4)), 3 * np.eye(4) + rng.normal(size=(4, 4))
+    lines = np.array([0, 5, 640, 641])
+    whole, _ = forward_backward(scores, moves, Chains(lines, np.diff(np.append(lines, 900))))
+    starts = np.unique(np.concatenate([lines, np.arange(5, 640, 50), np.arange(641, 900, 50)]))
+    goes_on = ~np.isin(starts, lines)
+    parts = Chains(starts, np.diff(np.append(starts, 900)))
+    assert np.allclose(forward_backward(scores, moves, parts, goes_on)[0], whole)
+    assert not np.allclose(forward_backward(scores, moves, parts)[0], whole, atol=0.01)
+
+
 def test_scores(spark):
     texts = [invented("aa", i) for i in range(40)]
     docs = documents(spark, texts)

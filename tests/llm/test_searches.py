@@ -52,6 +52,15 @@ def test_texts_shorter_than_the_item_are_compared_whole(spark):
     assert sorted((r.doc_id, r.first_word, r.similarity) for r in found) == [(0, 0, 39 / 40), (1, 0, 35 / 40)]
 
 
+def test_items_shorter_than_a_shingle_match_only_the_same_text(spark):
+    benchmark = spark.createDataFrame([(1, "one two Three four"), (2, "word"), (3, ""), (4, sentence(9))], "item_id int, text string")
+    found = benchmark_matches(documents(spark, ["One  two three four", "one two three four five", "two", sentence(9)]), benchmark)
+    # The last document of the odd rows with the single word also matches.
+    assert sorted((r.doc_id, r.item_id, r.first_word, r.similarity) for r in found.collect()) == [
+        (0, 1, 0, 1.0), (3, 4, 0, 1.0), (903, 2, 0, 1.0)
+    ]
+
+
 def test_similarities_do_not_depend_on_the_number_of_passes(spark, monkeypatch):
     common = sentence(1, 20)
     items = [(i, f"{common} {sentence(30 + i, 20)}") for i in range(12)]

@@ -1,12 +1,13 @@
 """Token counts and piece ids against the libraries themselves."""
 
 import os
+import struct
 
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from quarry.llm.piece_codec import decode_pieces, encode_texts
+from quarry.llm.piece_codec import SPACE, build_tokenizer, decode_pieces, encode_texts
 from quarry.llm.token_counts import count_tokens
 from tests.llm.samples import documents, sentence
 
@@ -37,3 +38,39 @@ def test_pieces_and_back(spark):
         assert r.round_trip == ("▁" not in texts[r.doc_id])  # the marker itself comes back as a space
     back = {r.doc_id: r.text for r in decode_pieces(encoded, path).collect()}
     assert back == {i: text.replace("▁", " ") for i, text in texts.items()}
+
+
+def message(*fields: tuple[int, int | float | bytes]) -> bytes:
+    """A protobuf message of small fields, each a number and a value."""
+    out = b""
+    for number, value in fields:
+        if isinstance(value, int):
+            kind, body = 0, bytes([value])
+        elif isinstance(value, float):
+            kind, body = 5, struct.pack("<f", value)
+        else:
+            kind, body = 2, bytes([len(value)]) + value
+        tag = number << 3 | kind
+        out += (bytes([tag]) if tag < 128 else bytes([tag & 127 | 128, tag >> 7])) + body
+    return out
+
+
+def test_unigram_model(spark, scratch_dir):
+    """A small model made up for this test: scores decide between several ways to cut a word."""
+    special = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3)] + [(f"<0x{i:02X}>", 0.0, 6) for i in range(256)]
+    words = [SPACE, "a", "b", "c", "ab", "bc", "abc", f"{SPACE}a", f"{SPACE}ab", "cab", "é"]
+    pieces = special + [(word, -1.5 - 0.7 * (i % 4) - i / 10, 1) for i, word in enumerate(words)]
+    model = b"".join(message((1, message((1, p.encode()), (2, s), (3, k)))) for p, s, k in pieces)
+    model += message((2, message((3, 1), (35, 1), (40, 0))), (3, message((1, b"identity"), (3, 1), (4, 0))))
+    path = f"{scratch_dir}/unigram.model"
+    with open(path, "wb") as file:
+        file.write(model)
+    texts = ["abcab cab", "abcabcabc  bca", "a", "xé 日 ab", "c" * 50, " bcab"]
+    reference = SentencePieceProcessor(model_file=path)
+    tokenizer = build_tokenizer(model)
+    for text in texts:
+        assert tokenizer.encode(text, add_special_tokens=False).ids == reference.encode(text)
+    docs = documents(spark, texts)
+    wanted = {r.doc_id: r.text or "" for r in docs.collect()}
+    for r in encode_texts(docs, path).collect():
+        assert r.backends_agree and r.round_trip and r.piece_ids == reference.encode(wanted[r.doc_id])
