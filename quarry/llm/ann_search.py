@@ -46,12 +46,20 @@ def _packed(bits: np.ndarray) -> np.ndarray:
     return np.packbits(padded, axis=1).view(np.uint64)
 
 
+def _unit(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Vectors at length one, and their lengths; squares neither overflow nor vanish."""
+    peaks = np.abs(vectors).max(axis=1, keepdims=True)
+    scaled = vectors / peaks
+    lengths = np.sqrt(np.einsum("ij,ij->i", scaled, scaled))
+    return scaled / lengths[:, None], lengths * peaks[:, 0]
+
+
 class Codes:
     """One-bit codes of vectors: packed signs, lengths and the share of each vector they keep."""
 
     def __init__(self, vectors: np.ndarray) -> None:
-        self.norms = np.sqrt(np.einsum("ij,ij->i", vectors, vectors))
-        turned = vectors @ rotation(vectors.shape[1]) / self.norms[:, None]
+        units, self.norms = _unit(vectors)
+        turned = units @ rotation(vectors.shape[1])
         self.words = _packed(turned > 0)
         self.ones = np.bitwise_count(self.words).sum(axis=1, dtype=np.int64)
         self.kept = np.abs(turned).sum(axis=1) / np.sqrt(vectors.shape[1])
@@ -59,10 +67,9 @@ class Codes:
         self.error = ERROR_WIDTH * spread / np.sqrt(max(vectors.shape[1] - 1, 1))
 
     def bounds(self, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Lower and upper bounds of the inner products of ``queries`` with all coded vectors."""
+        """Lower and upper bounds of the inner products of ``queries``, at length one, with all coded vectors."""
         size = queries.shape[1]
-        lengths = np.sqrt(np.einsum("ij,ij->i", queries, queries))
-        turned = queries @ rotation(size) / lengths[:, None]
+        turned = _unit(queries)[0] @ rotation(size)
         low = turned.min(axis=1, keepdims=True)
         step = (turned.max(axis=1, keepdims=True) - low) / (2**QUERY_BITS - 1)
         step[step == 0] = 1
@@ -77,8 +84,7 @@ class Codes:
         signed = 2 * over_ones - (step[:, 0] * whole.sum(axis=1) + size * low[:, 0])[:, None]
         estimate = signed / np.sqrt(size) / self.kept
         error = self.error + step * 0.5 / self.kept * ERROR_WIDTH / np.sqrt(3)
-        scale = lengths[:, None] * self.norms
-        return (estimate - error) * scale, (estimate + error) * scale
+        return (estimate - error) * self.norms, (estimate + error) * self.norms
 
 
 def nearest_in_tile(

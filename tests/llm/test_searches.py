@@ -3,6 +3,7 @@
 import math
 
 import numpy as np
+import pytest
 
 from quarry.llm import decontaminate
 from quarry.llm.ann_search import nearest_neighbours
@@ -52,6 +53,21 @@ def test_texts_shorter_than_the_item_are_compared_whole(spark):
     assert sorted((r.doc_id, r.first_word, r.similarity) for r in found) == [(0, 0, 39 / 40), (1, 0, 35 / 40)]
 
 
+@pytest.mark.parametrize("scale", [1e160, 1e-170])
+def test_neighbours_of_extreme_vectors(spark, scale):
+    vectors = np.random.default_rng(6).normal(size=(60, 16))
+    vectors[7] *= scale
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = nearest_neighbours(table, table.where("vec_id in (0, 7)"), k=10).collect()
+    for query in (0, 7):
+        with np.errstate(over="ignore"):  # only its product with itself is too large
+            scores = np.add.reduce(vectors * vectors[query], axis=1)
+        scores[query] = -np.inf
+        best = np.lexsort((np.arange(60), -scores))[:10]
+        rows = sorted((r.rank, r.vec_id, r.score) for r in found if r.query_id == query)
+        assert rows == [(n, i, scores[i]) for n, i in enumerate(best, 1)]
+
+
 def test_items_shorter_than_a_shingle_match_only_the_same_text(spark):
     benchmark = spark.createDataFrame([(1, "one two Three four"), (2, "word"), (3, ""), (4, sentence(9))], "item_id int, text string")
     found = benchmark_matches(documents(spark, ["One  two three four", "one two three four five", "two", sentence(9)]), benchmark)
