@@ -44,3 +44,11 @@ def test_repeated_rows_are_one_document(spark):
     rows = [(sentence(1), 5, "a", "b")] * 3
     assert [r.text for r in remove_repeated_lines(spark.createDataFrame(rows, SCHEMA)).collect()] == [sentence(1)] * 3
     assert remove_repeated_lines(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_columns_may_have_any_name(spark):
+    rows = [(sentence(1), i, "k", i, "r", 7) for i in range(2)]
+    docs = spark.createDataFrame(rows, "text string, doc_id long, key string, `a.b` long, runs string, removed_lines int")
+    found = remove_repeated_lines(docs)
+    assert found.columns == docs.columns
+    assert sorted(map(tuple, found.collect())) == [("", 1, "k", 1, "r", 1), (sentence(1), 0, "k", 0, "r", 0)]
