@@ -1,14 +1,18 @@
 """Scoring texts with an n-gram language model kept as a memory-mapped Elias-Fano trie.
 
-The model is a trie of two levels: words, and the words that follow each of them. It is cut into
-shards by word hash, one file each. A shard holds its words with their counts, monotone pointers to
-each word's successors, the successors themselves as one monotone sequence (a successor is stored
-relative to its context's place), and for each the probability that smoothing leaves it, rounded to
-one byte. Tasks map the files into memory and only touch the pages they ask for.
+The trie has three levels: words, pairs and triples. An entry of a level has a number, its place in
+the order of the level, and an entry of the next level is known by the number of its context and the
+number of its last word. Each level holds these as one monotone sequence, with monotone pointers to
+where each context's successors begin, running counts, and for each entry its share of the context,
+rounded to one byte. Tasks map the files into memory and only touch the pages they ask for.
+
+A level is cut into shards, one file each. Words are dealt by their hash. For the next levels the
+running counts say which share of all training tokens follows a context, so that every shard gets
+about as many tokens, and the successors of a frequent context fill as many shards as they need.
 
 Smoothing is Witten-Bell's: a context that was seen C times with T different successors gives the
-share C / (C + T) to the successors it had, by their counts, and the rest to all words by their
-plain frequency.
+share C / (C + T) to the successors it had, by their counts, and the rest to what the context without
+its first word says; a word alone has its plain frequency.
 """
 
 from __future__ import annotations
@@ -17,6 +21,7 @@ import os
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from typing import NamedTuple
 from urllib.parse import urlparse
 
 import numpy as np
@@ -29,59 +34,39 @@ from quarry.llm.storage import shared_dir
 from quarry.llm.words import by_bytes, word_hashes
 from quarry.sources.tables import read_table
 
+#: Words of the longest entries.
+ORDER = 3
 #: Training tokens of a shard, about, and bytes of text that a task takes up at a time.
 SHARD_TOKENS = 1 << 21
-SLICE_BYTES = 16_000_000
-#: One step of the rounded probabilities, as a decimal logarithm: a byte reaches down to 1e-9.
+SLICE_BYTES = 8_000_000
+#: One step of the rounded shares, as a decimal logarithm: a byte reaches down to 1e-9.
 STEP = 9 / 255
 #: The mark at the end of a text, which is also the context of the first word.
 END = np.uint64(0xFFFFFFFFFFFFFFFF)
 
-_HALF = np.uint64(32)
+_BLOCKS = "shard long, first long, keys binary, counts binary"
+_SUMMARY = "shard long, entries long, tokens long, first long, first_size long, last long, last_size long"
 
 
-def _sequence(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Context and token hashes of all texts, and where each text's tokens begin."""
-    words, at = word_hashes(texts)
-    tokens = np.insert(words, at[1:], END)
-    return np.concatenate([[END], tokens[:-1]]), tokens, at[:-1] + np.arange(len(at) - 1)
+def _squeezed(keys: np.ndarray) -> bytes:
+    """Sorted numbers as the byte planes of their differences, which compress well."""
+    return np.diff(keys, prepend=np.uint64(0)).view(np.uint8).reshape(-1, 8).T.tobytes()
 
 
-def _shard_starts(hashes: np.ndarray, bits: int) -> np.ndarray:
-    """Where each shard begins in sorted hashes, and the end."""
-    starts = np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits) if bits else np.zeros(1, np.uint64)
-    return np.append(np.searchsorted(hashes, starts), len(hashes))
+def _restored(data: pa.Buffer) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(8, -1)
+    return np.cumsum(np.ascontiguousarray(planes.T).view(np.uint64)[:, 0], dtype=np.uint64)
 
 
-def _count(bits: int):
-    """Counts of successors in each slice of text, one row per shard."""
+def _runs(values: np.ndarray) -> Iterator[tuple[int, slice]]:
+    """Each distinct one of sorted values and where it stands."""
+    edges = np.flatnonzero(np.diff(values, prepend=-1, append=-1)) if len(values) else []
+    for a, b in zip(edges[:-1], edges[1:]):
+        yield int(values[a]), slice(a, b)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for piece in by_bytes(batch, "text", SLICE_BYTES):
-                contexts, tokens, _ = _sequence(piece.column("text"))
-                distinct, place = np.unique(contexts, return_inverse=True)
-                pairs = place.astype(np.uint64) << _HALF | tokens >> _HALF
-                pairs, counts = np.unique(pairs, return_counts=True)
-                owners = (pairs >> _HALF).astype(np.int64)
-                sizes = np.bincount(owners, minlength=len(distinct)).astype(np.uint32)
-                successors, counts = pairs.astype(np.uint32), counts.astype(np.uint32)
-                pairs_at = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
-                starts = _shard_starts(distinct, bits)
-                used = np.flatnonzero(np.diff(starts))
-                rows = [(starts[s], starts[s + 1]) for s in used]
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(used.astype(np.int64)),
-                        pa.array([distinct[a:b].tobytes() for a, b in rows], pa.binary()),
-                        pa.array([sizes[a:b].tobytes() for a, b in rows], pa.binary()),
-                        pa.array([successors[pairs_at[a] : pairs_at[b]].tobytes() for a, b in rows], pa.binary()),
-                        pa.array([counts[pairs_at[a] : pairs_at[b]].tobytes() for a, b in rows], pa.binary()),
-                    ],
-                    names=["shard", "contexts", "sizes", "successors", "counts"],
-                )
 
-    return run
+def _word_shards(hashes: np.ndarray, bits: int) -> np.ndarray:
+    return (hashes >> np.uint64(64 - bits)).astype(np.int64) if bits else np.zeros(len(hashes), np.int64)
 
 
 def _write(path: str, arrays: list[np.ndarray]) -> None:
@@ -94,41 +79,16 @@ def _write(path: str, arrays: list[np.ndarray]) -> None:
     os.replace(part, path)  # a task that runs twice writes the same file
 
 
-def _build(folder: str):
-    """Write the shard of all its rows; returns its numbers of words and tokens."""
+class Trie(NamedTuple):
+    """Where a model's files are, how many bits of a hash deal the words, and the tokens of a later shard."""
 
-    def run(table: pa.Table) -> pa.Table:
-        def joined(name: str, kind: type) -> np.ndarray:
-            return np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in table.column(name)])
-
-        contexts, sizes = joined("contexts", np.uint64), joined("sizes", np.uint32)
-        words, place = np.unique(contexts, return_inverse=True)
-        pairs = np.repeat(place.astype(np.uint64), sizes) << _HALF | joined("successors", np.uint32)
-        order = np.argsort(pairs)
-        pairs = pairs[order]
-        first = np.flatnonzero(np.append(True, pairs[1:] != pairs[:-1]))
-        counts = np.add.reduceat(joined("counts", np.uint32)[order].astype(np.int64), first)
-        pairs = pairs[first]
-        owners = (pairs >> _HALF).astype(np.int64)
-        different = np.bincount(owners, minlength=len(words))
-        pointers = np.concatenate([[0], np.cumsum(different)])
-        totals = np.add.reduceat(counts, pointers[:-1])
-        kept = counts / (totals + different)[owners]
-        codes = np.clip(np.rint(-np.log10(kept) / STEP), 0, 255).astype(np.uint8)
-        first_level = EliasFano.encode(pointers, len(pairs) + 1)
-        second_level = EliasFano.encode(pairs, len(words) << 32)
-        arrays = [words, totals]
-        for level in (first_level, second_level):
-            arrays += [np.array([level.size, level.bits]), level.low, level.high, level.ranks]
-        shard = table.column("shard")[0].as_py()
-        _write(f"{folder}/{shard}.trie", [*arrays, codes])
-        return pa.table({"words": [len(words)], "tokens": [int(totals.sum())]})
-
-    return run
+    folder: str
+    bits: int
+    shard_tokens: int
 
 
 class Shard:
-    """One memory-mapped file of the trie."""
+    """One memory-mapped file of a level."""
 
     def __init__(self, path: str) -> None:
         raw = np.memmap(path, dtype=np.uint8, mode="r")
@@ -139,77 +99,267 @@ class Shard:
             size = int(length) * (1 if k == count - 1 else 8)
             parts.append(raw[at : at + size])
             at += size
-        self.words, self.totals = parts[0].view(np.uint64), parts[1].view(np.int64)
-        levels = []
-        for k in (2, 6):
+        sequences = []
+        for k in range(0, count - 1, 4):
             size, bits = (int(x) for x in parts[k].view(np.int64))
             low, high, ranks = (parts[k + 1].view(np.uint64), parts[k + 2].view(np.uint64), parts[k + 3].view(np.int64))
-            levels.append(EliasFano(low, high, ranks, size, bits))
-        self.pointers, self.successors = levels
-        self.codes = parts[10]
-
-    def look_up(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Place (or -1), count and number of different successors of each word."""
-        place = np.searchsorted(self.words, words)
-        place[place == len(self.words)] = 0
-        place[self.words[place] != words] = -1
-        known = np.flatnonzero(place >= 0)
-        totals, different = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
-        totals[known] = self.totals[place[known]]
-        begin, end = self.pointers.get(place[known]), self.pointers.get(place[known] + 1)
-        different[known] = (end - begin).astype(np.int64)
-        return place, totals, different
-
-    def kept(self, places: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """Probability that smoothing leaves each successor in the context at its place, or 0."""
-        found = self.successors.find(places.astype(np.uint64) << _HALF | tokens >> _HALF)
-        return np.where(found >= 0, 10.0 ** (-STEP * self.codes[found].astype(float)), 0.0)
+            sequences.append(EliasFano(low, high, ranks, size, bits))
+        self.keys, self.sums, self.pointers = sequences
+        self.codes = parts[-1]
+
+
+class Entries(NamedTuple):
+    """Entries of a level: number (or -1), count, tokens counted before it, and share of its context."""
+
+    number: np.ndarray
+    count: np.ndarray
+    before: np.ndarray
+    share: np.ndarray
+
+    @classmethod
+    def unknown(cls, size: int) -> Entries:
+        return cls(np.full(size, -1), np.zeros(size, np.int64), np.zeros(size, np.int64), np.zeros(size))
+
+
+class Level:
+    """All shards of one level; the words of the trie are its first."""
+
+    def __init__(self, trie: Trie, order: int) -> None:
+        self.path, self.shard_tokens = f"{trie.folder}/{order}", trie.shard_tokens
+        summary = np.load(f"{self.path}.npy")
+        self.places = {int(s): k for k, s in enumerate(summary[:, 0])}
+        self.entries_at = np.concatenate([[0], np.cumsum(summary[:, 1])])
+        self.tokens_at = np.concatenate([[0], np.cumsum(summary[:, 2])])
+        self.firsts = summary[:, 3]
+        # A context that goes on in the next shard is the last of one and the first of the other.
+        lasts = np.where(summary[:, 5] == self.firsts, 0, summary[:, 6])
+        self.edges, place = np.unique(summary[:, [3, 5]].T, return_inverse=True)
+        self.edge_sizes = np.bincount(place.ravel(), np.concatenate([summary[:, 4], lasts]), len(self.edges))
+        self.shards: dict[int, Shard] = {}
+
+    @property
+    def size(self) -> int:
+        return int(self.entries_at[-1])
+
+    @property
+    def tokens(self) -> int:
+        return int(self.tokens_at[-1])
+
+    def shard(self, k: int) -> Shard:
+        if k not in self.shards:
+            self.shards[k] = Shard(f"{self.path}-{k}.trie")
+        return self.shards[k]
+
+    def find(self, shards: np.ndarray, keys: np.ndarray, contexts: np.ndarray | None, words: int) -> Entries:
+        """Entries by sorted shards: words by hash, others by context and the number of the last word."""
+        found = Entries.unknown(len(keys))
+        for s, part in _runs(shards):
+            k = self.places.get(s)
+            if k is None:
+                continue
+            shard, asked, at = self.shard(s), keys[part], np.arange(part.start, part.stop)
+            if contexts is not None:
+                own = contexts[part] - self.firsts[k]
+                inside = (own >= 0) & (own < shard.pointers.size - 1)
+                asked, at = own[inside].astype(np.uint64) * np.uint64(words) + asked[inside].astype(np.uint64), at[inside]
+            place = shard.keys.find(asked)
+            at, place = at[place >= 0], place[place >= 0]
+            begin = shard.sums.get(place).astype(np.int64)
+            found.number[at] = self.entries_at[k] + place
+            found.count[at] = shard.sums.get(place + 1).astype(np.int64) - begin
+            found.before[at] = self.tokens_at[k] + begin
+            if contexts is not None:
+                found.share[at] = 10.0 ** (-STEP * shard.codes[place].astype(float))
+        return found
+
+    def counts(self, numbers: np.ndarray) -> np.ndarray:
+        """Counts of the entries with these sorted numbers."""
+        out, names = np.zeros(len(numbers), np.int64), list(self.places)
+        for k, part in _runs(np.searchsorted(self.entries_at, numbers, side="right") - 1):
+            place, sums = numbers[part] - self.entries_at[k], self.shard(names[k]).sums
+            out[part] = (sums.get(place + 1) - sums.get(place)).astype(np.int64)
+        return out
+
+    def different(self, contexts: Entries, words: int) -> np.ndarray:
+        """How many different successors each of the sorted contexts has; 0 for one that is unknown."""
+        out = np.zeros(len(contexts.number), np.int64)
+        shards = shard_of(contexts, np.zeros(1), words, self.shard_tokens)
+        split = (contexts.number >= 0) & (shards != shard_of(contexts, np.full(1, words - 1), words, self.shard_tokens))
+        if len(self.edges):
+            place = np.minimum(np.searchsorted(self.edges, contexts.number[split]), len(self.edges) - 1)
+            out[split] = np.where(self.edges[place] == contexts.number[split], self.edge_sizes[place], 0)
+        whole = np.flatnonzero((contexts.number >= 0) & ~split)
+        for s, part in _runs(shards[whole]):
+            k = self.places.get(s)
+            if k is not None:
+                pointers, own = self.shard(s).pointers, contexts.number[whole[part]] - self.firsts[k]
+                inside = (own >= 0) & (own < pointers.size - 1)
+                own = own[inside]
+                out[whole[part][inside]] = (pointers.get(own + 1) - pointers.get(own)).astype(np.int64)
+        return out
+
+
+def shard_of(contexts: Entries, last: np.ndarray, words: int, shard_tokens: int) -> np.ndarray:
+    """The shard of each context with the word of the number ``last``: it never falls in their order."""
+    return ((contexts.before + contexts.count * (last / words)) // shard_tokens).astype(np.int64)
 
 
 @lru_cache(maxsize=1)
-def _shards(folder: str, bits: int) -> list[Shard | None]:
-    paths = [f"{folder}/{s}.trie" for s in range(1 << bits)]
-    return [Shard(p) if os.path.exists(p) else None for p in paths]
+def _levels(trie: Trie, orders: int) -> list[Level]:
+    return [Level(trie, order) for order in range(1, orders + 1)]
+
+
+class Grams(NamedTuple):
+    """The distinct runs of some words in a slice of text, in the order of their level."""
+
+    at: np.ndarray  # for each token, which run ends there, or -1
+    left: np.ndarray  # for each run, which run it extends
+    entries: Entries
+    counts: np.ndarray
+
+
+class Slice:
+    """The tokens of some texts, looked up in the levels that exist."""
+
+    def __init__(self, texts: pa.Array, levels: list[Level], trie: Trie) -> None:
+        words, at = word_hashes(texts)
+        tokens = np.insert(words, at[1:], END)
+        self.levels, self.trie = levels, trie
+        self.starts, self.length = at[:-1] + np.arange(len(at) - 1), len(tokens)
+        self.hashes, place, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+        shards = _word_shards(self.hashes, trie.bits)
+        entries = levels[0].find(shards, self.hashes, None, 0) if levels else Entries.unknown(len(self.hashes))
+        self.words = Grams(place, np.zeros(0, np.int64), entries, counts)
+
+    def extended(self, context: Grams, order: int) -> tuple[Grams, np.ndarray, np.ndarray]:
+        """Runs one word longer, with the places among them that may be known and the shards of these."""
+        # Every text ends with END, so the last token is also the context of the first.
+        before = np.roll(context.at, 1)
+        if order > 2:
+            before[self.starts] = -1
+        has, size = before >= 0, len(self.hashes)
+        runs, place, counts = np.unique(before[has] * size + self.words.at[has], return_inverse=True, return_counts=True)
+        at = np.full(self.length, -1)
+        at[has] = place
+        left, right = runs // size, runs % size
+        numbers = self.words.entries.number[right]
+        known = np.flatnonzero((context.entries.number[left] >= 0) & (numbers >= 0))
+        owners = Entries(*(x[left[known]] for x in context.entries))
+        shards = shard_of(owners, numbers[known], self.levels[0].size, self.trie.shard_tokens)
+        entries = Entries.unknown(len(runs))
+        if order <= len(self.levels):
+            found = self.levels[order - 1].find(shards, numbers[known], owners.number, self.levels[0].size)
+            for all_, some in zip(entries, found):
+                all_[known] = some
+        else:
+            entries.number[known] = numbers[known]
+        return Grams(at, left, entries, counts), known, shards
+
+
+def _count(trie: Trie, order: int):
+    """Counts of the runs of ``order`` words in each slice of text, one row per shard."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        levels = _levels(trie, order - 1)
+        for batch in batches:
+            for piece in by_bytes(batch, "text", SLICE_BYTES):
+                texts = Slice(piece.column("text"), levels, trie)
+                grams, rows = texts.words, []
+                if order == 1:
+                    for s, part in _runs(_word_shards(texts.hashes, trie.bits)):
+                        rows.append((s, 0, texts.hashes[part], grams.counts[part]))
+                else:
+                    for longer in range(2, order + 1):
+                        context = grams
+                        grams, known, shards = texts.extended(context, longer)
+                    contexts, last = context.entries.number[grams.left[known]], grams.entries.number[known]
+                    for s, part in _runs(shards):
+                        first = contexts[part][0]
+                        keys = (contexts[part] - first) * levels[0].size + last[part]
+                        rows.append((s, first, keys.astype(np.uint64), grams.counts[known[part]]))
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([r[0] for r in rows], pa.int64()),
+                        pa.array([r[1] for r in rows], pa.int64()),
+                        pa.array([_squeezed(r[2]) for r in rows], pa.binary()),
+                        pa.array([r[3].astype(np.uint32).tobytes() for r in rows], pa.binary()),
+                    ],
+                    names=["shard", "first", "keys", "counts"],
+                )
+
+    return run
 
-def _score(folder: str, bits: int, train_tokens: int, train_words: int):
+
+def _build(trie: Trie, order: int):
+    """Write the shard of all its rows; returns its size and how its first and last contexts go on."""
+
+    def run(table: pa.Table) -> pa.Table:
+        levels = _levels(trie, order - 1)
+        words = levels[0].size if levels else 0
+        firsts = table.column("first").to_numpy()
+        first = int(firsts.min())
+        keys = np.concatenate(
+            [_restored(x.as_buffer()) + np.uint64((int(f) - first) * words) for x, f in zip(table.column("keys"), firsts)]
+        )
+        counts = np.concatenate([np.frombuffer(x.as_buffer(), np.uint32) for x in table.column("counts")])
+        ranks = np.argsort(keys, kind="stable")
+        keys = keys[ranks]
+        new = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        keys, counts = keys[new], np.add.reduceat(counts[ranks].astype(np.int64), new)
+        sums = np.concatenate([[0], np.cumsum(counts)])
+        if levels:
+            owners = (keys // np.uint64(words)).astype(np.int64)
+            sizes = np.bincount(owners)
+            used = np.flatnonzero(sizes)
+            totals = np.zeros(len(sizes), np.int64)
+            totals[used] = levels[-1].counts(first + used)
+            codes = np.clip(np.rint(np.log10(totals[owners] / counts) / STEP), 0, 255).astype(np.uint8)
+            universe = len(sizes) * words
+        else:
+            sizes, codes, universe = np.zeros(1, np.int64), np.zeros(0, np.uint8), 1 << 64
+        pointers = np.concatenate([[0], np.cumsum(sizes)])
+        arrays = []
+        for values, end in ((keys, universe), (sums, sums[-1] + 1), (pointers, pointers[-1] + 1)):
+            level = EliasFano.encode(values, end)
+            arrays += [np.array([level.size, level.bits]), level.low, level.high, level.ranks]
+        shard = table.column("shard")[0].as_py()
+        _write(f"{trie.folder}/{order}-{shard}.trie", [*arrays, codes])
+        row = [shard, len(keys), sums[-1], first, sizes[0], first + len(sizes) - 1, sizes[-1]]
+        return pa.table({name.split()[0]: [int(x)] for name, x in zip(_SUMMARY.split(", "), row)})
+
+    return run
+
+
+def _score(trie: Trie, longest: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards = _shards(folder, bits)
+        levels = _levels(trie, longest)
+        tokens, words = levels[0].tokens, levels[0].size
         for batch in batches:
             for piece in by_bytes(batch, "text", SLICE_BYTES):
-                contexts, tokens, at = _sequence(piece.column("text"))
-                words, place = np.unique(tokens, return_inverse=True)
-                # Every text ends with END, so contexts are tokens too: those one place before.
-                before = np.append(len(words) - 1, place[:-1])
-                spots = np.full(len(words), -1)
-                totals, different = np.zeros(len(words), np.int64), np.zeros(len(words), np.int64)
-                starts = _shard_starts(words, bits)
-                for s in np.flatnonzero(np.diff(starts)):
-                    if shards[s]:
-                        part = slice(starts[s], starts[s + 1])
-                        spots[part], totals[part], different[part] = shards[s].look_up(words[part])
-                plain = (totals + 1) / (train_tokens + train_words + 1)
-                pairs, pair = np.unique(before * len(words) + place, return_inverse=True)
-                left, right = pairs // len(words), pairs % len(words)
-                kept = np.zeros(len(pairs))
-                pair_starts = np.searchsorted(left, starts)
-                for s in np.flatnonzero(np.diff(pair_starts)):
-                    if shards[s]:
-                        some = np.arange(pair_starts[s], pair_starts[s + 1])
-                        some = some[(spots[left[some]] >= 0) & (totals[right[some]] > 0)]
-                        kept[some] = shards[s].kept(spots[left[some]], words[right[some]])
-                seen = np.maximum(totals + different, 1)
-                rest = np.where(totals > 0, different / seen, 1.0)
-                model = np.log10(kept + rest[left] * plain[right])
+                texts = Slice(piece.column("text"), levels, trie)
+                grams, starts = texts.words, texts.starts
+                counts = grams.entries.count
+                plain = ((counts + 1) / (tokens + words + 1))[grams.at]
+                model = plain.copy()
+                for order in range(2, longest + 1):
+                    context = grams
+                    grams, _, _ = texts.extended(context, order)
+                    different = levels[order - 1].different(context.entries, max(words, 1))
+                    seen = np.where(different > 0, context.entries.count, 0)
+                    rest = np.where(different > 0, different / np.maximum(seen + different, 1), 1.0)
+                    has = grams.at >= 0
+                    runs = grams.at[has]
+                    left = grams.left[runs]
+                    model[has] = grams.entries.share[runs] * (1 - rest[left]) + rest[left] * model[has]
                 yield pa.RecordBatch.from_arrays(
                     [
                         piece.column("doc_id"),
                         piece.column("held_out"),
-                        pa.array(np.diff(np.append(at, len(tokens)))),
-                        pa.array(np.add.reduceat((totals > 0).astype(np.int64)[place], at)),
-                        pa.array(np.full(len(at), train_tokens, dtype=np.int64)),
-                        pa.array(np.add.reduceat(np.log10(plain)[place], at)),
-                        pa.array(np.add.reduceat(model[pair], at)),
+                        pa.array(np.diff(np.append(starts, texts.length))),
+                        pa.array(np.add.reduceat((counts > 0).astype(np.int64)[texts.words.at], starts)),
+                        pa.array(np.full(len(starts), tokens, dtype=np.int64)),
+                        pa.array(np.add.reduceat(np.log10(plain), starts)),
+                        pa.array(np.add.reduceat(np.log10(model), starts)),
                     ],
                     names=["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
                 )
@@ -227,34 +377,42 @@ def model_folder(spark: SparkSession) -> str:
     return folder
 
 
-def score_texts(docs: DataFrame, held_out: Column) -> DataFrame:
+def train(texts: DataFrame, longest: int = ORDER, shard_tokens: int = SHARD_TOKENS) -> Trie:
+    """Write the trie of a ``text`` column, level by level up to runs of ``longest`` words."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    bits = int(size // 6 // shard_tokens).bit_length()
+    trie = Trie(model_folder(texts.sparkSession), bits, shard_tokens)
+    for order in range(1, longest + 1):
+        counted = texts.mapInArrow(_count(trie, order), _BLOCKS)
+        built = counted.groupBy("shard").applyInArrow(_build(trie, order), _SUMMARY)
+        rows = sorted(tuple(r) for r in built.collect())  # one short row per shard
+        np.save(f"{trie.folder}/{order}.npy", np.array(rows, dtype=np.int64).reshape(-1, 7))
+    return trie
+
+
+def score_texts(
+    docs: DataFrame, held_out: Column, longest: int = ORDER, shard_tokens: int = SHARD_TOKENS
+) -> DataFrame:
     """Log10 probability of every text under a model of the texts that are not held out.
 
     ``docs`` has ``doc_id`` and ``text``; ``held_out`` is a boolean column of it, and null counts as
     false. Tokens are words (runs of characters other than ASCII white space, A to Z lower-cased) and
     one end mark per text; a null text has only its end mark. Returns a row per row with ``n_tokens``,
     ``n_known`` (tokens that occur in training), ``train_tokens``, ``base_score`` (word frequencies with
-    one added) and ``score`` (the model). Without training texts all tokens are unknown.
+    one added) and ``score`` (the model, which knows runs of up to ``longest`` words). Repeated rows are
+    learned and scored one by one. Without training texts all tokens are unknown.
     """
     rows = docs.select(
         F.col("doc_id").cast("long"),
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         F.col("text").cast("string"),
     )
-    train = rows.where(~F.col("held_out")).select("text")
-    size = train.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    bits = max(0, int(size // 6 // SHARD_TOKENS).bit_length())
-    folder = model_folder(docs.sparkSession)
-    counted = train.mapInArrow(
-        _count(bits), "shard long, contexts binary, sizes binary, successors binary, counts binary"
-    )
-    built = counted.groupBy("shard").applyInArrow(_build(folder), "words long, tokens long")
-    words, tokens = built.agg(F.sum("words"), F.sum("tokens")).first()
+    trie = train(rows.where(~F.col("held_out")).select("text"), longest, shard_tokens)
     schema = (
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
         "base_score double, score double"
     )
-    return rows.mapInArrow(_score(folder, bits, tokens or 0, words or 0), schema)
+    return rows.mapInArrow(_score(trie, longest), schema)
 
 
 def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,12 +5,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.llm.elias_fano import EliasFano
 from quarry.llm.language_id import Chains, forward_backward, identify_languages
-from quarry.llm.lm_score import score_texts
+from quarry.llm.lm_score import Level, score_texts, train
+from quarry.llm.words import word_hashes
 from tests.llm.samples import documents, odd_rows
 
 _SYLLABLES = {"aa": ["ka", "ti", "mo", "ra"], "bb": ["sch", "er", "un", "ei"]}
@@ -61,6 +63,58 @@ def test_scores(spark):
     held = [r for r in found if r.held_out and r.n_tokens > 20]
     assert sum(r.score for r in held) > sum(r.base_score for r in held)
     assert score_texts(docs.limit(0), F.lit(False)).count() == 0
+    assert {r.n_known for r in score_texts(docs, F.lit(True)).collect()} == {0}
+
+
+def smoothed(training: list[list], texts: list[list], longest: int) -> list[float]:
+    """Witten-Bell scores from plain counts; every list of tokens ends with None, the end mark."""
+    counts, followers = Counter(), Counter()
+    for tokens in training:
+        line = [None, *tokens]
+        counts.update((w,) for w in tokens)
+        for n in range(2, longest + 1):
+            runs = [tuple(line[i : i + n]) for i in range(len(line) - n + 1)]
+            followers.update(run[:-1] for run in set(runs) - counts.keys())
+            counts.update(runs)
+    total, distinct = sum(len(t) for t in training), sum(len(run) == 1 for run in counts)
+    scores = []
+    for tokens in texts:
+        line, score = [None, *tokens], 0.0
+        for i in range(1, len(line)):
+            chance = (counts[(line[i],)] + 1) / (total + distinct + 1)
+            for n in range(2, min(longest, i + 1) + 1):
+                run = tuple(line[i - n + 1 : i + 1])
+                if different := followers[run[:-1]]:
+                    chance = (counts[run] + different * chance) / (counts[run[:-1]] + different)
+            score += math.log10(chance)
+        scores.append(score)
+    return scores
+
+
+def test_scores_equal_plain_counts_when_a_word_fills_many_shards(spark):
+    rng = random.Random(5)
+    words = ["".join(rng.choices("abcdef", k=4)) for _ in range(300)]
+    phrases = [" ".join(["the", rng.choice(words), "the", *rng.choices(words, k=2)]) for _ in range(150)]
+    texts = [" ".join(rng.choices(phrases, k=rng.randint(0, 12))) for _ in range(120)]
+    docs = documents(spark, texts, odd=False).repartition(5)
+    tokens = [text.split() + [None] for text in texts]
+    totals = {}
+    for longest in (2, 3):
+        found = score_texts(docs, F.col("doc_id") % 4 == 2, longest, shard_tokens=100).orderBy("doc_id").collect()
+        exact = smoothed([t for i, t in enumerate(tokens) if i % 4 != 2], tokens, longest)
+        # A rounded share is off by half a step of 9 / 255 at most.
+        assert all(abs(r.score - score) < 0.018 * r.n_tokens for r, score in zip(found, exact, strict=True))
+        assert abs(sum(r.score for r in found) - sum(exact)) < 0.003 * sum(r.n_tokens for r in found)
+        totals[longest] = sum(r.score for r in found if r.held_out)
+    assert totals[3] > totals[2]
+
+    trie = train(docs.select("text"), shard_tokens=100)
+    words_of, pairs = Level(trie, 1), Level(trie, 2)
+    hashed = word_hashes(pa.array(["the"]))[0]
+    the = words_of.find((hashed >> np.uint64(64 - trie.bits)).astype(np.int64), hashed, None, 0).number[0]
+    holding = [k for k, s in enumerate(pairs.places) if pairs.firsts[k] <= the < pairs.firsts[k] + pairs.shard(s).pointers.size - 1]
+    assert len(holding) > 5
+    assert max(pairs.shard(s).keys.size for s in pairs.places) < 100
 
 
 @pytest.mark.parametrize("size,universe", [(0, 5), (1, 1), (5000, 6000), (5000, 1 << 40), (900, 1 << 62)])
