@@ -6,6 +6,27 @@ import numpy as np
 
 #: Bits between two entries of the directory that speeds up finding the k-th bit.
 BLOCK_BITS = 512
+#: Words of 64 bits in which the next bit is looked for before the directory is asked.
+NEAR_WORDS = 4
+
+_ONE_PER_BYTE = np.uint64(0x0101010101010101)
+_TOP_OF_BYTE = np.uint64(0x8080808080808080)
+#: For every byte, the position of its k-th one.
+_IN_BYTE = np.zeros((256, 8), dtype=np.int64)
+for _byte in range(256):
+    _ones = [bit for bit in range(8) if _byte >> bit & 1]
+    _IN_BYTE[_byte, : len(_ones)] = _ones
+
+
+def _select_in_words(words: np.ndarray, k: np.ndarray) -> np.ndarray:
+    """Position of the k-th (from 0) one of each 64-bit word."""
+    octets = np.bitwise_count(words.view(np.uint8)).view(np.uint64)
+    sums = octets * _ONE_PER_BYTE  # byte j holds the ones of bytes 0 to j
+    full = ((k.astype(np.uint64) * _ONE_PER_BYTE | _TOP_OF_BYTE) - sums) & _TOP_OF_BYTE
+    shift = np.bitwise_count(full).astype(np.uint64) << np.uint64(3)
+    passed = (sums << np.uint64(8) >> shift & np.uint64(255)).astype(np.int64)
+    byte = (words >> shift & np.uint64(255)).astype(np.int64)
+    return shift.astype(np.int64) + _IN_BYTE[byte, k - passed]
 
 
 class EliasFano:
@@ -53,14 +74,20 @@ class EliasFano:
             left[moving] -= count
             word[moving] += 1
         value = self.high[word] if ones else ~self.high[word]
-        at = np.zeros(len(k), dtype=np.int64)
-        for width in (32, 16, 8, 4, 2, 1):
-            count = np.bitwise_count(value & np.uint64((1 << width) - 1)).astype(np.int64)
-            up = left >= count
-            left -= np.where(up, count, 0)
-            at += np.where(up, width, 0)
-            value = np.where(up, value >> np.uint64(width), value)
-        return word * 64 + at
+        return word * 64 + _select_in_words(value, left)
+
+    def _following(self, at: np.ndarray, k: np.ndarray, ones: bool) -> np.ndarray:
+        """Position of the k-th one or zero, which is the next after the position ``at``."""
+        word, turned = (at + 1) >> 6, np.uint64(0 if ones else 0xFFFFFFFFFFFFFFFF)
+        value = (self.high[word] ^ turned) >> ((at + 1) & 63).astype(np.uint64) << ((at + 1) & 63).astype(np.uint64)
+        far = np.flatnonzero(value == 0)
+        for _ in range(NEAR_WORDS):
+            word[far] += 1
+            value[far] = self.high[np.minimum(word[far], len(self.high) - 1)] ^ turned
+            far = far[value[far] == 0]
+        found = word * 64 + np.bitwise_count((value - np.uint64(1)) & ~value)
+        found[far] = self._select(k[far], ones)
+        return found
 
     def _low(self, i: np.ndarray) -> np.ndarray:
         at = i * self.bits
@@ -74,14 +101,24 @@ class EliasFano:
         high = (self._select(i, True) - i).astype(np.uint64)
         return high << np.uint64(self.bits) | self._low(i)
 
+    def get_with_next(self, i: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values at the places ``i`` and right after them."""
+        at = self._select(i, True)
+        following = self._following(at, i + 1, True)
+        shift = np.uint64(self.bits)
+        return (
+            (at - i).astype(np.uint64) << shift | self._low(i),
+            (following - i - 1).astype(np.uint64) << shift | self._low(i + 1),
+        )
+
     def find(self, values: np.ndarray) -> np.ndarray:
         """The place of each value, or -1: the first element that isn't smaller decides."""
         high = (values >> np.uint64(self.bits)).astype(np.int64)
         rest = values & np.uint64((1 << self.bits) - 1)
-        end = self._select(high, False) - high
-        start = np.zeros_like(end)
+        before = np.full(len(high), -1)
         later = high > 0
-        start[later] = self._select(high[later] - 1, False) - high[later] + 1
+        before[later] = self._select(high[later] - 1, False)
+        start, end = before - high + 1, self._following(before, high, False) - high
         last = end.copy()
         open_ = np.flatnonzero(start < end)
         while len(open_):

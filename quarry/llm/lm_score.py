@@ -91,7 +91,7 @@ class Shard:
     """One memory-mapped file of a level."""
 
     def __init__(self, path: str) -> None:
-        raw = np.memmap(path, dtype=np.uint8, mode="r")
+        raw = np.asarray(np.memmap(path, dtype=np.uint8, mode="r"))
         count = int(raw[:8].view(np.int64)[0])
         lengths = raw[8 : 8 + 8 * count].view(np.int64)
         parts, at = [], 8 + 8 * count
@@ -150,8 +150,13 @@ class Level:
             self.shards[k] = Shard(f"{self.path}-{k}.trie")
         return self.shards[k]
 
-    def find(self, shards: np.ndarray, keys: np.ndarray, contexts: np.ndarray | None, words: int) -> Entries:
-        """Entries by sorted shards: words by hash, others by context and the number of the last word."""
+    def find(
+        self, shards: np.ndarray, keys: np.ndarray, contexts: np.ndarray | None, words: int, counts: bool = True
+    ) -> Entries:
+        """Entries by sorted shards: words by hash, others by context and the number of the last word.
+
+        Without ``counts``, only numbers and shares are read.
+        """
         found = Entries.unknown(len(keys))
         for s, part in _runs(shards):
             k = self.places.get(s)
@@ -164,10 +169,10 @@ class Level:
                 asked, at = own[inside].astype(np.uint64) * np.uint64(words) + asked[inside].astype(np.uint64), at[inside]
             place = shard.keys.find(asked)
             at, place = at[place >= 0], place[place >= 0]
-            begin = shard.sums.get(place).astype(np.int64)
             found.number[at] = self.entries_at[k] + place
-            found.count[at] = shard.sums.get(place + 1).astype(np.int64) - begin
-            found.before[at] = self.tokens_at[k] + begin
+            if counts:
+                begin, end = (x.astype(np.int64) for x in shard.sums.get_with_next(place))
+                found.count[at], found.before[at] = end - begin, self.tokens_at[k] + begin
             if contexts is not None:
                 found.share[at] = 10.0 ** (-STEP * shard.codes[place].astype(float))
         return found
@@ -177,7 +182,8 @@ class Level:
         out, names = np.zeros(len(numbers), np.int64), list(self.places)
         for k, part in _runs(np.searchsorted(self.entries_at, numbers, side="right") - 1):
             place, sums = numbers[part] - self.entries_at[k], self.shard(names[k]).sums
-            out[part] = (sums.get(place + 1) - sums.get(place)).astype(np.int64)
+            begin, end = sums.get_with_next(place)
+            out[part] = (end - begin).astype(np.int64)
         return out
 
     def different(self, contexts: Entries, words: int) -> np.ndarray:
@@ -194,8 +200,8 @@ class Level:
             if k is not None:
                 pointers, own = self.shard(s).pointers, contexts.number[whole[part]] - self.firsts[k]
                 inside = (own >= 0) & (own < pointers.size - 1)
-                own = own[inside]
-                out[whole[part][inside]] = (pointers.get(own + 1) - pointers.get(own)).astype(np.int64)
+                begin, end = pointers.get_with_next(own[inside])
+                out[whole[part][inside]] = (end - begin).astype(np.int64)
         return out
 
 
@@ -221,10 +227,10 @@ class Grams(NamedTuple):
 class Slice:
     """The tokens of some texts, looked up in the levels that exist."""
 
-    def __init__(self, texts: pa.Array, levels: list[Level], trie: Trie) -> None:
+    def __init__(self, texts: pa.Array, levels: list[Level], trie: Trie, longest: int) -> None:
         words, at = word_hashes(texts)
         tokens = np.insert(words, at[1:], END)
-        self.levels, self.trie = levels, trie
+        self.levels, self.trie, self.longest = levels, trie, longest
         self.starts, self.length = at[:-1] + np.arange(len(at) - 1), len(tokens)
         self.hashes, place, counts = np.unique(tokens, return_inverse=True, return_counts=True)
         shards = _word_shards(self.hashes, trie.bits)
@@ -248,7 +254,8 @@ class Slice:
         shards = shard_of(owners, numbers[known], self.levels[0].size, self.trie.shard_tokens)
         entries = Entries.unknown(len(runs))
         if order <= len(self.levels):
-            found = self.levels[order - 1].find(shards, numbers[known], owners.number, self.levels[0].size)
+            level, last = self.levels[order - 1], order == self.longest
+            found = level.find(shards, numbers[known], owners.number, self.levels[0].size, counts=not last)
             for all_, some in zip(entries, found):
                 all_[known] = some
         else:
@@ -263,7 +270,7 @@ def _count(trie: Trie, order: int):
         levels = _levels(trie, order - 1)
         for batch in batches:
             for piece in by_bytes(batch, "text", SLICE_BYTES):
-                texts = Slice(piece.column("text"), levels, trie)
+                texts = Slice(piece.column("text"), levels, trie, order)
                 grams, rows = texts.words, []
                 if order == 1:
                     for s, part in _runs(_word_shards(texts.hashes, trie.bits)):
@@ -336,7 +343,7 @@ def _score(trie: Trie, longest: int):
         tokens, words = levels[0].tokens, levels[0].size
         for batch in batches:
             for piece in by_bytes(batch, "text", SLICE_BYTES):
-                texts = Slice(piece.column("text"), levels, trie)
+                texts = Slice(piece.column("text"), levels, trie, longest)
                 grams, starts = texts.words, texts.starts
                 counts = grams.entries.count
                 plain = ((counts + 1) / (tokens + words + 1))[grams.at]

@@ -117,11 +117,13 @@ def test_scores_equal_plain_counts_when_a_word_fills_many_shards(spark):
     assert max(pairs.shard(s).keys.size for s in pairs.places) < 100
 
 
-@pytest.mark.parametrize("size,universe", [(0, 5), (1, 1), (5000, 6000), (5000, 1 << 40), (900, 1 << 62)])
+@pytest.mark.parametrize("size,universe", [(0, 5), (1, 1), (5000, 6000), (5000, 1 << 40), (900, 1 << 62), (1, 1 << 63)])
 def test_sequences_keep_their_values(size, universe):
     rng = np.random.default_rng(size)
     values = np.unique(rng.integers(0, universe, size, dtype=np.uint64))
     coded, places = EliasFano.encode(values, universe), np.arange(len(values))
     assert (coded.get(places) == values).all() and (coded.find(values) == places).all()
+    begin, end = coded.get_with_next(places[:-1])
+    assert (begin == values[:-1]).all() and (end == values[1:]).all()
     others = rng.integers(0, universe, 500, dtype=np.uint64)
     assert (coded.find(others) >= 0).tolist() == np.isin(others, values).tolist()
