@@ -5,14 +5,17 @@ import math
 import numpy as np
 import pytest
 
-from quarry.llm import decontaminate
+from quarry.llm import ann_search, decontaminate
 from quarry.llm.ann_search import nearest_neighbours
 from quarry.llm.decontaminate import benchmark_matches
 from quarry.llm.url_filters import judge_urls, rule_table
 from tests.llm.samples import documents, sentence
 
 
-def test_neighbours_equal_all_inner_products(spark):
+@pytest.mark.parametrize("candidates,queries", [(16_384, 4_096), (150, 12)])
+def test_neighbours_equal_all_inner_products(spark, monkeypatch, candidates, queries):
+    monkeypatch.setattr(ann_search, "TILE_CANDIDATES", candidates)
+    monkeypatch.setattr(ann_search, "TILE_QUERIES", queries)
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(600, 48)) * rng.uniform(0.5, 2, size=(600, 1))
     vectors[300:330] = vectors[7]  # ties go to the smaller id
@@ -29,6 +32,7 @@ def test_neighbours_equal_all_inner_products(spark):
         own = sorted((r.rank, r.vec_id) for r in found if r.query_id == query)
         assert [rank for rank, _ in own] == list(range(1, 11))
         right += len({i for _, i in own} & set(best.tolist()))
+        assert all(r.score == scores[r.vec_id] for r in found if r.query_id == query)
     assert len(found) == 300 and right >= 0.98 * 300
     assert nearest_neighbours(table.limit(0), table.limit(0)).count() == 0
 
