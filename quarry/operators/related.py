@@ -1,8 +1,9 @@
 """Titles related by the people in them, best first.
 
 People in few titles are compared title by title. Someone in a large share of all titles would relate too many
-titles for that. So titles with the same frequent people and the same genres form one group, of which only the first
-few ids can be among anyone's best, and groups are compared instead of titles.
+titles for that. Where two titles share just one such person, only genres and ids decide, so that the first few ids of
+every person and set of genres are enough to find the best. Titles that share two frequent people or more are far fewer and
+are compared, in groups of titles that have the same frequent people and genres.
 """
 
 from __future__ import annotations
@@ -13,7 +14,9 @@ from pyspark.sql import functions as F
 from quarry.operators.joins import join_splitting_hot_keys
 
 #: People in more titles than this are frequent.
-FREQUENT_TITLES = 200
+FREQUENT_TITLES = 50
+#: Titles with more genres than this are compared, as they have too many sets of genres.
+LISTED_GENRES = 6
 
 
 def _shared(a: str, b: str) -> Column:
@@ -26,11 +29,17 @@ def _best(pairs: DataFrame, owner: str, related: str, k: int) -> DataFrame:
     return pairs.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
 
 
+def _most_shared(pairs: DataFrame, owner: str) -> DataFrame:
+    """Each pair once. Of pairs found in several ways, the largest counts are the full ones."""
+    counts = F.max(F.struct("shared_people", "shared_genres")).alias("counts")
+    return pairs.groupBy(owner, "related_show_id").agg(counts).select(owner, "related_show_id", "counts.*")
+
+
 def _split_people(titles: DataFrame, frequent_titles: int) -> DataFrame:
     """``show_id``, ``genres``, and the ``frequent`` and ``rare`` people of every title that has any; all sorted."""
     listed = titles.select(
         "show_id",
-        F.array_sort(F.array_distinct("genres")).alias("genres"),
+        F.array_sort(F.array_distinct(F.coalesce("genres", F.array().cast("array<string>")))).alias("genres"),
         F.explode(F.array_distinct("people")).alias("person"),
     )
     counts = listed.groupBy("person").agg(F.count(F.lit(1)).alias("titles"))
@@ -47,42 +56,90 @@ def _by_rare_people(titles: DataFrame) -> DataFrame:
     sides = [
         titles.select(
             F.explode("rare").alias("person"),
-            F.col("show_id").alias(f"id_{s}"),
-            F.col("rare").alias(f"rare_{s}"),
-            F.concat("rare", "frequent").alias(f"people_{s}"),
-            F.col("genres").alias(f"genres_{s}"),
+            *[F.col(c).alias(f"{c}_{s}") for c in ("show_id", "rare", "frequent", "genres")],
         )
         for s in "ab"
     ]
+
+    def way(a: str, b: str) -> Column:
+        return F.struct(F.col(f"show_id_{a}").alias("show_id"), F.col(f"show_id_{b}").alias("related_show_id"))
+
     first = F.array_min(F.array_intersect("rare_a", "rare_b"))
-    return sides[0].join(sides[1], "person").where((F.col("id_a") != F.col("id_b")) & (first == F.col("person"))).select(
-        F.col("id_a").alias("show_id"),
-        F.col("id_b").alias("related_show_id"),
-        _shared("people_a", "people_b").alias("shared_people"),
+    pairs = sides[0].join(sides[1], "person").where((F.col("show_id_a") < F.col("show_id_b")) & (first == F.col("person")))
+    return pairs.select(
+        F.array(way("a", "b"), way("b", "a")).alias("ways"),
+        (_shared("rare_a", "rare_b") + _shared("frequent_a", "frequent_b")).alias("shared_people"),
         _shared("genres_a", "genres_b").alias("shared_genres"),
+    ).select(F.inline("ways"), "shared_people", "shared_genres")
+
+
+def _subsets(items: str) -> Column:
+    """All sets of some, all or none of the items, each in their order."""
+    none = F.array(F.array().cast("array<string>"))
+    return F.aggregate(items, none, lambda sets, x: F.concat(sets, F.transform(sets, lambda s: F.concat(s, F.array(x)))))
+
+
+def _by_one_person(kinds: DataFrame, k: int) -> DataFrame:
+    """For every kind, the first ids that have one of its people and any set of its genres."""
+    listed = kinds.where(F.size("kind.genres") <= LISTED_GENRES)
+    listed = listed.select("kind", "ids", F.explode("kind.frequent").alias("person")).select(
+        "kind", "ids", "person", F.explode(_subsets("kind.genres")).alias("genres")
+    )
+    order = Window.partitionBy("person", "genres").orderBy("related_show_id")
+    leading = (
+        listed.select("person", "genres", F.explode("ids").alias("related_show_id"))
+        .withColumn("place", F.row_number().over(order))
+        .where(F.col("place") <= k + 1)
+        .groupBy("person", "genres")
+        .agg(F.collect_list("related_show_id").alias("leading"))
+    )
+    return listed.drop("ids").join(leading, ["person", "genres"]).select(
+        "kind", F.explode("leading").alias("related_show_id"), F.lit(1).alias("shared_people"), F.size("genres").alias("shared_genres")
     )
 
 
-def _by_frequent_people(titles: DataFrame, k: int) -> DataFrame:
-    """Every title's best ``k`` others by frequent people and genres alone; a few more may be among them."""
-    grouped = titles.where(F.size("frequent") > 0).select(F.struct("frequent", "genres").alias("kind"), "show_id")
-    # One more than k, as a title may be among its own group's best.
-    order = Window.partitionBy("kind").orderBy("show_id")
-    leading = grouped.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
-    kinds = leading.groupBy("kind").agg(F.array_sort(F.collect_list("show_id")).alias("ids")).checkpoint()
-    a = kinds.select(F.explode("kind.frequent").alias("person"), F.col("kind").alias("kind_a"))
-    b = kinds.select(F.explode("kind.frequent").alias("person"), F.col("kind").alias("kind_b"), "ids")
-    first = F.array_min(F.array_intersect("kind_a.frequent", "kind_b.frequent"))
-    pairs = a.join(b, "person").where(first == F.col("person")).select(
+def _compared(a: DataFrame, b: DataFrame, people: int, k: int) -> DataFrame:
+    """For every kind of ``a``, the best ids of the kinds of ``b`` that share at least ``people`` (1 or 2) people with it."""
+    frequent = F.col("kind.frequent")
+    if people == 1:
+        sets = F.transform(frequent, lambda p: F.array(p))
+    else:
+        sets = F.flatten(
+            F.transform(
+                frequent,
+                lambda p, i: F.transform(F.slice(frequent, i + 2, F.size(frequent)), lambda q: F.array(p, q)),
+            )
+        )
+    left = a.select(F.explode(sets).alias("together"), F.col("kind").alias("kind_a"))
+    right = b.select(F.explode(sets).alias("together"), F.col("kind").alias("kind_b"), "ids")
+    first = F.slice(F.array_intersect("kind_a.frequent", "kind_b.frequent"), 1, people)
+    pairs = left.join(right, "together").where(first == F.col("together")).select(
         F.col("kind_a").alias("kind"),
         "ids",
         F.col("ids")[0].alias("first_id"),
         _shared("kind_a.frequent", "kind_b.frequent").alias("shared_people"),
         _shared("kind_a.genres", "kind_b.genres").alias("shared_genres"),
     )
-    each = _best(pairs, "kind", "first_id", k + 1).select(
+    return _best(pairs, "kind", "first_id", k + 1).select(
         "kind", F.explode("ids").alias("related_show_id"), "shared_people", "shared_genres"
     )
+
+
+def _by_frequent_people(titles: DataFrame, k: int) -> DataFrame:
+    """Every title's best ``k`` others by frequent people and genres alone; a few more may be among them."""
+    grouped = titles.where(F.size("frequent") > 0).select(F.struct("frequent", "genres").alias("kind"), "show_id")
+    # One more than k, as a title may be among its own group's best.
+    order = Window.partitionBy("kind").orderBy("show_id")
+    leading = grouped.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k + 1)
+    kinds = leading.groupBy("kind").agg(F.array_sort(F.collect_list("show_id")).alias("ids")).checkpoint()
+    several = F.size("kind.genres") > LISTED_GENRES
+    each = (
+        _by_one_person(kinds, k)
+        .unionByName(_compared(kinds, kinds, 2, k))
+        .unionByName(_compared(kinds.where(several), kinds, 1, k))
+        .unionByName(_compared(kinds.where(~several), kinds.where(several), 1, k))
+    )
+    each = _most_shared(each, "kind")
     found = F.struct("related_show_id", "shared_people", "shared_genres")
     best = _best(each, "kind", "related_show_id", k + 1).groupBy("kind").agg(F.collect_list(found).alias("found"))
     sizes = grouped.groupBy("kind").agg(F.count(F.lit(1)).alias("titles"))
@@ -101,16 +158,8 @@ def related_titles(titles: DataFrame, k: int = 5, frequent_titles: int = FREQUEN
     that share no person aren't related. ``frequent_titles`` only decides how people are compared, not the result.
     """
     split = _split_people(titles, frequent_titles).checkpoint()
-    # A pair that also shares a rare person is found both ways; its full counts are the larger ones.
-    counts = F.max(F.struct("shared_people", "shared_genres")).alias("counts")
-    pairs = (
-        _best(_by_rare_people(split), "show_id", "related_show_id", k)
-        .drop("position")
-        .unionByName(_by_frequent_people(split, k))
-        .groupBy("show_id", "related_show_id")
-        .agg(counts)
-        .select("show_id", "related_show_id", "counts.*")
-    )
+    rare = _best(_by_rare_people(split), "show_id", "related_show_id", k).drop("position")
+    pairs = _most_shared(rare.unionByName(_by_frequent_people(split, k)), "show_id")
     return _best(pairs, "show_id", "related_show_id", k).select(
         "show_id", "position", "related_show_id", "shared_people", "shared_genres"
     )

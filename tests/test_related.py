@@ -4,6 +4,7 @@ import random
 
 import pytest
 
+from quarry.operators import related
 from quarry.operators.related import related_titles
 from quarry.plans import catalog, catalog_review
 
@@ -30,6 +31,22 @@ def test_related_equals_all_pairs(spark, frequent):
     assert related_titles(df.limit(0), 5, frequent).count() == 0
 
 
+def test_many_genres_and_frequent_people(spark):
+    rng = random.Random(5)
+    people = [f"often {i}" for i in range(6)]
+    rows = [(f"t{i:03}", rng.sample(people, rng.randint(1, 4)), rng.sample("abcdefghij", rng.choice((0, 1, 2, 6, 7, 10)))) for i in range(120)]
+    df = spark.createDataFrame(rows, "show_id string, people array<string>, genres array<string>")
+    assert sorted(tuple(r) for r in related_titles(df, 3, 5).collect()) == by_all_pairs(rows, 3)
+
+
+def test_one_frequent_person_needs_no_pairs(spark):
+    """Titles that share only one frequent person meet its first titles by genre, not all others."""
+    rows = [((["star"], [f"genre {i}"]), [f"t{i:04}"]) for i in range(300)]
+    kinds = spark.createDataFrame(rows, "kind struct<frequent: array<string>, genres: array<string>>, ids array<string>")
+    assert related._compared(kinds, kinds, 2, 5).count() == 0
+    assert related._by_one_person(kinds, 5).count() == 300 * (6 + 1)
+
+
 def test_related_titles_of_the_catalog(spark, sf0001):
     def pieces(text):
         return [x.strip() for x in text.split(",") if x.strip()]
