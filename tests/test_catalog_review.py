@@ -7,7 +7,7 @@ from itertools import combinations, groupby
 import pytest
 
 from quarry.operators.catalog_review import COMPARED, missed_merges
-from quarry.operators.spelling import near_pairs
+from quarry.operators.spelling import _sharing_a_segment, near_pairs
 from quarry.plans import catalog, catalog_review
 
 TOKENS = ("NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", None)
@@ -104,6 +104,14 @@ def test_near_pairs_equal_all_pairs(spark, share):
     assert len(found) == len({r[:2] for r in found}) and found == all_pairs(rows, share)
 
 
+def test_texts_with_a_piece_at_different_places_are_not_compared(spark):
+    texts = ["abc uvwxyz 123456789", "___abc" + "-" * 14, "abc" + "." * 17]
+    rows = [(f"t{i}", "g", text, len(text)) for i, text in enumerate(texts)]
+    df = spark.createDataFrame(rows, "id string, `group` string, text string, size int")
+    met = _sharing_a_segment(df, 0.2).where("id_s < id").select("id_s", "id").distinct().collect()
+    assert sorted(map(tuple, met)) == [("t0", "t2")]
+
+
 def test_missed_merges_of_a_busy_director(spark):
     rng = random.Random(7)
     words = ["".join(rng.choices("aeilmnorst", k=rng.randint(3, 8))) for _ in range(300)]
