@@ -20,18 +20,20 @@ def daily_revisions(raw: DataFrame) -> DataFrame:
 
     A transaction counts from its first arrival on, and so does a customer for a date. So each arrival date
     only adds to the figures before it, and running totals per date give what a rerun of the daily summary
-    over all rows arrived so far would give. Repeats are reduced on the map side, and a date's running
-    totals have one row for each arrival date.
+    over all rows arrived so far would give. Few rows are repeats, so they are dealt out first and sorted once
+    for both: a task then holds its share of the rows, however large the files are that they come from. A date's
+    running totals have one row for each arrival date.
     """
-    dated = raw.where(F.col(DATE).isNotNull())
-    first = dated.groupBy(*DEDUP_SUBSET).agg(F.min(F.to_date(ARRIVAL)).alias("run_date"))
-    by_customer = first.groupBy(DATE, CUSTOMER, "run_date").agg(
-        F.sum(F.col(AMOUNT).cast(MONEY)).alias("amount"), F.count(AMOUNT).alias("n")
-    )
-    earliest = F.min("run_date").over(Window.partitionBy(DATE, CUSTOMER))
-    joins = F.col(CUSTOMER).isNotNull() & (F.col("run_date") == earliest)
-    gains = by_customer.withColumn("joins", joins.cast("long")).groupBy(DATE, "run_date").agg(
-        F.coalesce(F.sum("amount"), F.lit(0)).alias("amount"), F.sum("n").alias("n"), F.sum("joins").alias("joins")
+    arrived = raw.where(F.col(DATE).isNotNull()).select(*DEDUP_SUBSET, F.to_date(ARRIVAL).alias("run_date"))
+    repeats = Window.partitionBy(CUSTOMER, DATE, AMOUNT).orderBy(F.asc_nulls_last("run_date"))
+    first = arrived.repartition(CUSTOMER, DATE).withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
+    # Amounts tell a customer's transactions of one date apart, so just one of them is the earliest.
+    arrival = F.when(F.col("run_date").isNotNull(), F.struct("run_date", AMOUNT))
+    joins = F.col(CUSTOMER).isNotNull() & (arrival == F.min(arrival).over(Window.partitionBy(CUSTOMER, DATE)))
+    gains = first.withColumn("joins", joins.cast("long")).groupBy(DATE, "run_date").agg(
+        F.coalesce(F.sum(F.col(AMOUNT).cast(MONEY)), F.lit(0)).alias("amount"),
+        F.count(AMOUNT).alias("n"),
+        F.sum("joins").alias("joins"),
     )
     runs = Window.partitionBy(DATE).orderBy("run_date")
     so_far = runs.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -27,6 +27,13 @@ def test_revisions_equal_reruns(spark, request, folder):
     assert sorted(last.collect()) == sorted(daily.collect())
 
 
+def test_revisions_deal_transactions_out_before_gathering_them(spark, sf0001, capsys):
+    operators.daily_revisions(transactions.raw_transactions(spark, sf0001)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange hashpartitioning(customer_id") == 1
+    assert "keys=[customer_id" not in plan and "keys=[transaction_date#" in plan  # hash tables hold dates only
+
+
 @FOLDERS
 def test_lifecycle_equals_a_count_per_window(spark, request, folder):
     data = request.getfixturevalue(folder)
