@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.words import WordTable, by_bytes, kept_alone, text_bytes, word_spans
+from quarry.llm.words import WordTable, by_bytes, leaving_no_memory, text_bytes, word_spans
 from quarry.sources.tables import read_table
 
 #: Labelled texts drawn per language, about; lines drawn from each, and words drawn from a line.
@@ -252,16 +252,16 @@ def sample_lines(docs: DataFrame, train: Column) -> list[tuple[list[str], str]]:
     return [(r["words"], r["lang"]) for r in found]
 
 
-@kept_alone
-def _table(model: Field) -> WordTable:
-    return WordTable(model.scores, len(model.languages) + 2, REMEMBERED_WORDS)
+def label_texts(
+    model: Field, table: WordTable, texts: pa.Array
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Best language (an index) of each text, its share of the words, its fit, and whether it has letters.
 
-
-def label_texts(model: Field, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Best language (an index) of each text, its share of the words, its fit, and whether it has letters."""
+    ``table`` remembers the model's scores of words from one call to the next.
+    """
     raw, at = text_bytes(texts)
     hashes, firsts, ends = word_spans(raw, at)
-    rows = _table(model).rows(raw, hashes, firsts, ends)
+    rows = table.rows(raw, hashes, firsts, ends)
     scores, familiar, counted = rows[:, :-2], rows[:, -2], rows[:, -1]
     words_at = np.searchsorted(firsts, at)
     lines = np.searchsorted(firsts, np.flatnonzero(raw == 10))
@@ -299,13 +299,16 @@ def identify_languages(docs: DataFrame, held_out: Column) -> DataFrame:
     lines = sample_lines(docs, ~held_out)
     model = train_field(lines) if lines else None
 
+    @leaving_no_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # Every task has its own copy of the model, so no later one could use the table.
+        table = WordTable(model.scores, len(model.languages) + 2, REMEMBERED_WORDS) if model else None
         for batch in batches:
             for piece in by_bytes(batch, "text", SLICE_BYTES):
                 names = np.full(len(piece), UNDETERMINED, dtype=object)
                 scores, fits = np.zeros((2, len(piece)))
                 if model:
-                    best, share, fit, known = label_texts(model, piece.column("text"))
+                    best, share, fit, known = label_texts(model, table, piece.column("text"))
                     names[known] = np.array(model.languages, dtype=object)[best[known]]
                     scores[known], fits[known] = share[known], fit[known]
                 fits = pa.array(fits) if model else pa.nulls(len(piece), pa.float64())

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components
 from quarry.llm.storage import stored
-from quarry.llm.words import by_bytes, mix, shingle_sets
+from quarry.llm.words import by_bytes, leaving_no_memory, mix, shingle_sets
 from quarry.sources.tables import read_table
 
 #: Shingles in a tile, each document counting for DOCUMENT_WEIGHT more.
@@ -77,6 +77,7 @@ def key_counts(sizes: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]
 def _features(size: int, percent: int):
     """Size, hashes and keys of each text's set; of equal sets in a batch, one has the keys."""
 
+    @leaving_no_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for piece in by_bytes(batch, "text", BATCH_BYTES):
@@ -114,6 +115,7 @@ def _features(size: int, percent: int):
 def _arrays(size: int):
     """Sorted shingles of each node's text; a task gives those of repeated rows once."""
 
+    @leaving_no_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:

@@ -8,6 +8,7 @@ the Arrow batch it reads, and texts of any length pass through in slices.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -188,8 +189,32 @@ def kept_alone(make: Callable) -> Callable:
     return get
 
 
+def free_memory() -> None:
+    """Forget what ``kept_alone`` remembers, and hand what Arrow and numpy hold in reserve back to the system."""
+    _kept.clear()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
+
+
+def leaving_no_memory(run: Callable) -> Callable:
+    """``run``, a function for ``mapInArrow``, with ``free_memory`` before and after it.
+
+    Worker processes stay beside their executor when a task is done. What they hold would be missing there while
+    the executor joins, sorts and writes.
+    """
+
+    def tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_memory()
+        yield from run(batches)
+        free_memory()
+
+    return tidy
+
+
 class WordTable:
-    """Rows of numbers computed once per distinct word, remembered by hash while a process lives."""
+    """Rows of numbers computed once per distinct word and remembered by hash."""
 
     def __init__(self, compute: Callable[[list[str]], np.ndarray], width: int, limit: int) -> None:
         self.compute, self.limit = compute, limit

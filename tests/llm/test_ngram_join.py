@@ -3,9 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from quarry.llm import ngram_join
+from quarry.llm import ngram_join, words
 from tests.llm.samples import SCHEMA, documents, odd_rows, sentence
 
 
@@ -74,3 +75,12 @@ def test_texts_without_ids_are_linked(spark):
 def test_odd_rows_stand_alone(spark):
     found = ngram_join.near_groups(spark.createDataFrame(odd_rows(), SCHEMA))
     assert all(r.doc_id == r.component_id for r in found.collect())
+
+
+def test_worker_keeps_no_tables_of_earlier_jobs(monkeypatch):
+    monkeypatch.setattr(words, "_kept", {})
+    words.kept_alone(lambda: "a large table")()
+    assert words._kept
+    texts = pa.RecordBatch.from_pydict({"doc_id": [1], "row_key": [2], "text": [sentence(1)]})
+    assert [len(found) for found in ngram_join._features(5, 80)(iter([texts]))] == [1]
+    assert not words._kept
