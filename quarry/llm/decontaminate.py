@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.words import by_bytes, shingle_hashes, word_hashes
+from quarry.llm.words import by_bytes, leaving_no_memory, shingle_hashes, word_hashes
 from quarry.sources.tables import read_table
 
 #: Words of a shingle.
@@ -198,6 +198,7 @@ def benchmark_matches(docs: DataFrame, items: DataFrame, threshold: float = 0.8)
 def _search(part: pa.Table, threshold: float, shared: tuple[np.ndarray, np.ndarray]):
     part = part.combine_chunks()
 
+    @leaving_no_memory
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = part.column("text").combine_chunks()
         items = Items(part.column("item_id").to_pylist(), texts, threshold, shared)

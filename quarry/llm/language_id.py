@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.words import WordTable, by_bytes, leaving_no_memory, text_bytes, word_spans
+from quarry.llm.words import WordTable, by_bytes, free_reserves, leaving_no_memory, text_bytes, word_spans
 from quarry.sources.tables import read_table
 
 #: Labelled texts drawn per language, about; lines drawn from each, and words drawn from a line.
@@ -32,7 +32,8 @@ LEXICON_COUNT = 4
 STEPS, RATE, PENALTY = 30, 0.3, 1e-4
 #: A chain of words ends with its line, or after this many words.
 CHAIN_WORDS = 512
-SLICE_BYTES = 2_000_000
+#: Bytes of text labelled at a time; a task needs about 50 times as much for it.
+SLICE_BYTES = 500_000
 REMEMBERED_WORDS = 1_000_000
 UNDETERMINED = "und"
 #: Words of usual familiarity that are added to every text, so that a few odd words don't decide on a short one.
@@ -316,6 +317,7 @@ def identify_languages(docs: DataFrame, held_out: Column) -> DataFrame:
                     [piece.column("doc_id"), piece.column("held_out"), pa.array(names, pa.string()), pa.array(scores), fits],
                     names=["doc_id", "held_out", "lang_pred", "score", "fit"],
                 )
+                free_reserves()
 
     rows = docs.select(F.col("doc_id").cast("long"), held_out.alias("held_out"), F.col("text").cast("string"))
     return rows.mapInArrow(run, "doc_id long, held_out boolean, lang_pred string, score double, fit double")

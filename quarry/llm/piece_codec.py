@@ -15,6 +15,7 @@ import re
 import struct
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +24,16 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Regex, Tokenizer, decoders, models, normalizers, pre_tokenizers
 
-from quarry.llm.words import ONLY_SPACE, by_bytes, kept_alone, mix, text_bytes, word_spans
+from quarry.llm.words import ONLY_SPACE, by_bytes, free_reserves, kept_alone, mix, text_bytes, word_spans
 from quarry.sources.tables import read_table
 
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6
 #: Bytes of text encoded at a time in a task; one longer text is encoded by itself.
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 500_000
 #: New words that are encoded at a time; the tokenizer needs about 1 KB for each until it is done.
 WORDS_AT_ONCE = 20_000
-#: Words whose pieces a process remembers (about 60 bytes each); it starts anew beyond that.
+#: Words whose pieces a process remembers (about 50 bytes each); it starts anew beyond that.
 REMEMBERED_WORDS = 2_000_000
 
 
@@ -168,23 +169,29 @@ class Encoder:
 
     def _forget(self) -> None:
         """Start with no remembered words: sorted keys, each word's row, and the rows' columns."""
-        self.keys, self.rows = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.keys, self.rows = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+        self.starts, self.sizes = np.zeros(0, np.int64), np.zeros(0, np.int32)
         self.same, self.back = np.zeros(0, bool), np.zeros(0, bool)
         self.flat = np.zeros(0, np.int32)
 
-    def _remember(self, keys: np.ndarray, words: list[str]) -> None:
-        ids, same, back = self.encode(words)
-        sizes = np.array([len(x) for x in ids], dtype=np.int64)
-        flat = np.fromiter((i for x in ids for i in x), dtype=np.int32, count=int(sizes.sum()))
-        starts = len(self.flat) + np.cumsum(sizes) - sizes
-        rows = len(self.sizes) + np.arange(len(keys))
-        order = np.argsort(np.concatenate([self.keys, keys]))
-        self.keys = np.concatenate([self.keys, keys])[order]
-        self.rows = np.concatenate([self.rows, rows])[order]
-        self.starts, self.sizes = np.append(self.starts, starts), np.append(self.sizes, sizes)
-        self.same, self.back = np.append(self.same, same), np.append(self.back, back)
-        self.flat = np.append(self.flat, flat)
+    def _remember(self, keys: np.ndarray, places: np.ndarray, words: Iterator[list[str]]) -> None:
+        """Encode new words, given in groups, and put their sorted keys at ``places`` among the others.
+
+        All are added at once, since that copies what is remembered.
+        """
+        sizes, flat, same, back = [], [self.flat], [self.same], [self.back]
+        for group in words:
+            ids, agree, again = self.encode(group)
+            sizes.append(np.fromiter(map(len, ids), np.int32, len(ids)))
+            flat.append(np.fromiter(chain.from_iterable(ids), np.int32, int(sizes[-1].sum())))
+            same.append(agree)
+            back.append(again)
+        added = np.concatenate(sizes)
+        starts = len(self.flat) + np.cumsum(added, dtype=np.int64) - added
+        rows = np.arange(len(self.keys), len(self.keys) + len(keys), dtype=np.int32)
+        self.keys, self.rows = np.insert(self.keys, places, keys), np.insert(self.rows, places, rows)
+        self.starts, self.sizes = np.append(self.starts, starts), np.append(self.sizes, added)
+        self.same, self.back, self.flat = np.concatenate(same), np.concatenate(back), np.concatenate(flat)
 
     def encode(self, texts: list[str]) -> tuple[list[list[int]], np.ndarray, np.ndarray]:
         """Ids of each text, whether both libraries agree, and whether decoding gives it back."""
@@ -216,15 +223,16 @@ class Encoder:
         distinct, example, place = np.unique(keys, return_index=True, return_inverse=True)
         if len(self.keys) > REMEMBERED_WORDS:
             self._forget()
-        new = np.flatnonzero(~np.isin(distinct, self.keys, assume_unique=True))
-        data = raw.tobytes()
-        for k in range(0, len(new), WORDS_AT_ONCE):
-            some = new[k : k + WORDS_AT_ONCE]
-            words = [" " * int(before[i]) + data[firsts[i] : ends[i]].decode() for i in example[some]]
-            self._remember(distinct[some], words)
+        places = np.searchsorted(self.keys, distinct)
+        new = np.flatnonzero(places == np.searchsorted(self.keys, distinct, side="right"))
+        if len(new):
+            data = raw.tobytes()
+            groups = (example[new[k : k + WORDS_AT_ONCE]] for k in range(0, len(new), WORDS_AT_ONCE))
+            words = ([" " * int(before[i]) + data[firsts[i] : ends[i]].decode() for i in g] for g in groups)
+            self._remember(distinct[new], places[new], words)
         rows = self.rows[np.searchsorted(self.keys, distinct)][place]
         each = self.sizes[rows]
-        ids_at = np.concatenate([[0], np.cumsum(each)])
+        ids_at = np.concatenate([[0], np.cumsum(each, dtype=np.int64)])
         flat = self.flat[np.repeat(self.starts[rows] - ids_at[:-1], each) + np.arange(ids_at[-1])]
         ids_at = ids_at[words_at]
 
@@ -271,6 +279,8 @@ def encode_texts(docs: DataFrame, model_file: str, threads: int = 1) -> DataFram
                     [piece.column("doc_id"), ids, sizes, pa.array(same), pa.array(back)],
                     names=["doc_id", "piece_ids", "n_pieces", "backends_agree", "round_trip"],
                 )
+                del piece, ids, sizes, same, back
+                free_reserves()
 
     schema = "doc_id long, piece_ids array<int>, n_pieces long, backends_agree boolean, round_trip boolean"
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(

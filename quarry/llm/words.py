@@ -121,7 +121,7 @@ def word_spans(
 
 def by_bytes(batch: pa.RecordBatch, column: str, limit: int) -> Iterator[pa.RecordBatch]:
     """Cut a batch into slices of at most ``limit`` bytes of text; a longer text is alone in one."""
-    _, at = text_bytes(batch.column(column))
+    at = text_bytes(batch.column(column))[1]  # without the bytes, which may be a copy
     start = 0
     while start < len(batch):
         end = max(start + 1, int(np.searchsorted(at, at[start] + limit, side="right")) - 1)
@@ -189,15 +189,20 @@ def kept_alone(make: Callable) -> Callable:
     return get
 
 
-def free_memory() -> None:
-    """Forget what ``kept_alone`` remembers, and hand what Arrow and numpy hold in reserve back to the system."""
-    _kept.clear()
+def free_reserves() -> None:
+    """Hand what Arrow and numpy hold in reserve back to the system."""
     pa.default_memory_pool().release_unused()
     trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
     if trim:
         trim(0)
 
 
+def free_memory() -> None:
+    """Forget what ``kept_alone`` remembers, and free the reserves."""
+    _kept.clear()
+    free_reserves()
+
+
 def leaving_no_memory(run: Callable) -> Callable:
     """``run``, a function for ``mapInArrow``, with ``free_memory`` before and after it.
 
@@ -226,15 +231,14 @@ class WordTable:
         distinct, example, place = np.unique(hashes, return_index=True, return_inverse=True)
         if len(self.hashes) > self.limit:
             self.hashes, self.values = self.hashes[:0], self.values[:0]
-        new = np.flatnonzero(~np.isin(distinct, self.hashes, assume_unique=True))
+        places = np.searchsorted(self.hashes, distinct)
+        new = np.flatnonzero(places == np.searchsorted(self.hashes, distinct, side="right"))
         if len(new):
             data = raw.tobytes()
-            parts = [self.values]
+            parts = []
             for k in range(0, len(new), WORDS_AT_ONCE):
                 some = example[new[k : k + WORDS_AT_ONCE]]
                 parts.append(self.compute([data[firsts[i] : ends[i]].decode() for i in some]))
-            known = np.concatenate([self.hashes, distinct[new]])
-            order = np.argsort(known)
-            self.values = np.concatenate(parts)[order]
-            self.hashes = known[order]
+            self.values = np.insert(self.values, places[new], np.concatenate(parts), axis=0)
+            self.hashes = np.insert(self.hashes, places[new], distinct[new])
         return self.values[np.searchsorted(self.hashes, distinct)][place]

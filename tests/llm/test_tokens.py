@@ -2,13 +2,17 @@
 
 import os
 import struct
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from quarry.llm.piece_codec import SPACE, build_tokenizer, decode_pieces, encode_texts
+from quarry.llm.piece_codec import SPACE, Encoder, build_tokenizer, decode_pieces, encode_texts
 from quarry.llm.token_counts import count_tokens
+from quarry.llm.words import WordTable, text_bytes, word_spans
 from tests.llm.samples import documents, sentence
 
 TEXTS = [sentence(1), "don't  stop\n\nI'll", " x ", "a ", "<|endoftext|>x <|ENDOFTEXT|>", "日本語 🎉▁ x", "ΟΔΟΣ é", "  a  b", "\x00 <s>"]
@@ -40,6 +44,39 @@ def test_pieces_and_back(spark):
     assert back == {i: text.replace("▁", " ") for i, text in texts.items()}
 
 
+def most_memory(run) -> int:
+    """Bytes that ``run`` had at most, without what was there before."""
+    tracemalloc.start()
+    try:
+        run()
+        return tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+
+
+def test_encoder_finds_remembered_words_without_copying_them():
+    with open(tokenizer_file("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    encoder, reference = Encoder(model), SentencePieceProcessor(model_proto=model)
+    for start in (0, 20_000, 10_000):  # the last words are all known by then
+        texts = [" ".join(f"w{i * 7919 % 40_000}" for i in range(k, k + 100)) for k in range(start, start + 20_000, 100)]
+        found, same, back = encoder.encode_column(pa.array(texts))
+        assert found.to_pylist() == reference.encode(texts) and same.all() and back.all()
+    assert most_memory(lambda: encoder.encode_column(pa.array(["w1 w2"]))) < 200_000
+
+
+def test_word_table_finds_remembered_words_without_copying_them():
+    table = WordTable(lambda words: np.array([[float(w[1:])] for w in words]), 1, 1_000_000)
+
+    def numbers(words: list[int]) -> list[float]:
+        raw, at = text_bytes(pa.array([" ".join(f"w{i}" for i in words)]))
+        return table.rows(raw, *word_spans(raw, at))[:, 0].tolist()
+
+    for words in (range(0, 40_000, 2), range(40_000), [7, 7, 50_000, 3]):
+        assert numbers(words) == list(words)
+    assert most_memory(lambda: numbers([1, 2])) < 200_000
+
+
 def message(*fields: tuple[int, int | float | bytes]) -> bytes:
     """A protobuf message of small fields, each a number and a value."""
     out = b""
